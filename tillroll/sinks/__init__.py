@@ -1,0 +1 @@
+"""Table writers: replace, keyed upsert, create-once, snapshots and exports."""
