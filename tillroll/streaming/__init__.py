@@ -1,0 +1 @@
+"""Structured Streaming versions of the sales-line cleaning and revenue jobs."""
