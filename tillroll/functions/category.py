@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import strip_white_space
+
 # Known spellings of the standard categories, keyed by lower-cased text.
 CATEGORY_ALIASES = {
     "electronics": "Electronics",
@@ -11,9 +13,6 @@ CATEGORY_ALIASES = {
     "office_supplies": "Office Supplies",
 }
 
-# Leading or trailing white space, including tabs, no-break spaces and the
-# information separators that Python's str.strip() also removes.
-_OUTER_WHITE_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
 
 def _col(col):
@@ -38,7 +37,7 @@ def title_case(col: Column | str) -> Column:
 
 
 def strip_outer_white_space(col: Column | str) -> Column:
-    return F.regexp_replace(_col(col), _OUTER_WHITE_SPACE, "")
+    return strip_white_space(col)
 
 
 def normalize_category(col: Column | str, aliases: dict | None = None) -> Column:

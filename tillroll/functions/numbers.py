@@ -9,9 +9,19 @@ Casts are ``try_cast`` so a bad cell never fails a job under ANSI mode.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_TEXT = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-_OUTER_WHITE_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
-# Wide enough to parse any realistic amount exactly before rounding to cents.
+# Characters numeric text may consist of; the decimal cast then enforces the
+# grammar (sign, digits, point, exponent) and rejects anything else. Checking
+# the characters first keeps out non-ASCII digits, which the cast would accept.
+NUMERIC_CHARS = "0123456789eE.+-"
+# White space removed around numbers and categories: the characters Python's
+# str.strip() removes (ASCII white space, the information separators and the
+# Unicode space separators).
+WHITE_SPACE = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# Wide enough to hold any whole quantity written with a fraction or exponent.
 _EXACT = "decimal(38,18)"
 
 
@@ -20,21 +30,26 @@ def _col(col):
 
 
 def strip_white_space(col: Column | str) -> Column:
-    return F.regexp_replace(_col(col), _OUTER_WHITE_SPACE, "")
+    return F.btrim(_col(col), F.lit(WHITE_SPACE))
 
 
-def exact_decimal(col: Column | str) -> Column:
-    """The exact value of numeric text, NULL for anything else."""
-    s = strip_white_space(col)
-    return F.when(s.rlike(DECIMAL_TEXT), s.try_cast(_EXACT))
+def _numeric_chars_only(s: Column) -> Column:
+    return F.length(F.translate(s, NUMERIC_CHARS, "")) == 0
 
 
 def decimal_text_to_cents(col: Column | str, target: str = "decimal(10,2)") -> Column:
-    """Numeric text rounded half up to cents; NULL when not numeric or too big."""
-    return F.round(exact_decimal(col), 2).try_cast(target)
+    """Numeric text rounded half up to cents; NULL when not numeric or too big.
+
+    Casting text straight to a two-place decimal rounds half up from the
+    exact text, so there is no intermediate rounding.
+    """
+    s = strip_white_space(col)
+    return F.when(_numeric_chars_only(s), s.try_cast(target))
 
 
 def whole_number(col: Column | str) -> Column:
-    """A whole number as bigint ('2.0' gives 2); NULL when not whole or not numeric."""
-    v = exact_decimal(col)
-    return F.when(v == F.floor(v), v.try_cast("bigint"))
+    """A whole number as bigint ('2.0' and '1e1' too); NULL when not whole or not numeric."""
+    s = strip_white_space(col)
+    exact = s.try_cast(_EXACT)
+    via_decimal = F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    return F.when(_numeric_chars_only(s), F.coalesce(s.try_cast("bigint"), via_decimal))

@@ -117,29 +117,51 @@ def parse_transactions(raw: DataFrame) -> DataFrame:
     entry_ok is false when a present quantity is not a whole number or a
     present amount is not numeric text; the amount is rounded half up to
     cents on entry, before duplicates are compared.
+
+    Built as consecutive projections so that each text is parsed once: the
+    flags refer to the parsed columns instead of repeating their expressions.
     """
-    qty_text = null_if_token("quantity")
-    amount_text = null_if_token("amount")
-    quantity = whole_number(qty_text)
-    amount = decimal_text_to_cents(amount_text)
-    parsed = strict_ymd_date(null_if_token("transaction_date"))
-    entry_ok = ~((qty_text.isNotNull() & quantity.isNull()) | (amount_text.isNotNull() & amount.isNull()))
-    return raw.select(
+    texts = raw.select(
         F.col("transaction_id").cast("bigint").alias("transaction_id"),
         F.col("customer_id").cast("bigint").alias("customer_id"),
         F.col("product_id").cast("bigint").alias("product_id"),
-        parsed.alias("transaction_date"),
-        quantity.alias("quantity"),
-        amount.alias("amount"),
-        *LANDING,
         F.col("transaction_date").alias("raw_transaction_date"),
-        entry_ok.alias("entry_ok"),
-        parsed.isNotNull().alias("date_ok"),
+        null_if_token("quantity").alias("_qty_text"),
+        null_if_token("amount").alias("_amount_text"),
+        *LANDING,
+    )
+    typed = texts.select(
+        "*",
+        strict_ymd_date(null_if_token("raw_transaction_date")).alias("transaction_date"),
+        whole_number("_qty_text").alias("quantity"),
+        decimal_text_to_cents("_amount_text").alias("amount"),
+    )
+    bad_measure = (F.col("_qty_text").isNotNull() & F.col("quantity").isNull()) | (
+        F.col("_amount_text").isNotNull() & F.col("amount").isNull()
+    )
+    return typed.select(
+        *TRANSACTION_COLUMNS,
+        *LANDING,
+        "raw_transaction_date",
+        (~bad_measure).alias("entry_ok"),
+        F.col("transaction_date").isNotNull().alias("date_ok"),
     )
 
 
-def _first_in_file_order() -> Window:
-    return Window.partitionBy(*DUPLICATE_KEY).orderBy(*FILE_ORDER)
+def _candidate() -> F.Column:
+    return F.col("entry_ok") & F.col("date_ok")
+
+
+def _first_in_file_order() -> F.Column:
+    """1 for the first candidate line of each duplicate group in file order.
+
+    Ranking runs over all lines with the candidate flag as part of the window
+    key; the result is NULL for non-candidates. Filtering on this value (a
+    window output) keeps Spark from pushing the candidate test below the
+    parsing projection, which would parse every text twice.
+    """
+    w = Window.partitionBy(_candidate(), *DUPLICATE_KEY).orderBy(*FILE_ORDER)
+    return F.when(_candidate(), F.row_number().over(w))
 
 
 def _positive():
@@ -147,17 +169,9 @@ def _positive():
 
 
 def dedup_keep_first(raw: DataFrame) -> DataFrame:
-    """Date-valid, parseable lines, first of each duplicate group in file order.
-
-    Written as ``row_number() == 1`` directly so Spark can apply its
-    group-limit optimization on both sides of the shuffle.
-    """
-    parsed = parse_transactions(raw).filter(F.col("entry_ok") & F.col("date_ok"))
-    return (
-        parsed.withColumn("_rank", F.row_number().over(_first_in_file_order()))
-        .filter(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    """Date-valid, parseable lines, first of each duplicate group in file order."""
+    ranked = parse_transactions(raw).withColumn("_rank", _first_in_file_order())
+    return ranked.filter(F.col("_rank") == 1).drop("_rank")
 
 
 def clean_transactions(raw: DataFrame, with_landing: bool = False) -> DataFrame:
@@ -169,13 +183,7 @@ def clean_transactions(raw: DataFrame, with_landing: bool = False) -> DataFrame:
 
 def tag_transactions(raw: DataFrame) -> DataFrame:
     """Every raw sales line with its typed values and first failed rule."""
-    parsed = parse_transactions(raw)
-    candidate = F.col("entry_ok") & F.col("date_ok")
-    # Rank only among candidates: the flag is part of the window key.
-    ranked = parsed.withColumn(
-        "_rank",
-        F.row_number().over(Window.partitionBy(candidate, *DUPLICATE_KEY).orderBy(*FILE_ORDER)),
-    )
+    ranked = parse_transactions(raw).withColumn("_rank", _first_in_file_order())
     return ranked.select(
         *TRANSACTION_COLUMNS,
         *LANDING,

@@ -59,10 +59,23 @@ class BatchWindow:
 ALL_BATCHES = BatchWindow()
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Cleaning is CPU-heavy per row (text parsing); a landing table stored as
+    one file with one row group would otherwise be parsed by a single task.
+    Large inputs come as many files and splits, so this is then a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, data_dir: str, dataset: str, window: BatchWindow = ALL_BATCHES) -> DataFrame:
     """One landing table ('customers', 'products' or 'transactions')."""
     path = f"{data_dir.rstrip('/')}/{RAW_TABLES[dataset]}.parquet"
-    return window.apply(spark.read.parquet(path))
+    return spread_small_scan(window.apply(spark.read.parquet(path)))
 
 
 @dataclass(frozen=True)
