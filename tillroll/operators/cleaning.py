@@ -169,9 +169,21 @@ def _positive():
 
 
 def dedup_keep_first(raw: DataFrame) -> DataFrame:
-    """Date-valid, parseable lines, first of each duplicate group in file order."""
-    ranked = parse_transactions(raw).withColumn("_rank", _first_in_file_order())
-    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+    """Date-valid, parseable lines, first of each duplicate group in file order.
+
+    A ``min_by`` aggregate per duplicate key keeps the line with the smallest
+    file position. It aggregates map-side first, so even a duplicate group
+    holding a large share of all lines reaches the final aggregation as one
+    row per task. Lines that fail entry or date rules take part with a NULL
+    position, which ``min_by`` ignores; a group with no candidate yields NULL
+    and is dropped after the aggregate, so the candidate test is never pushed
+    below the parsing projection.
+    """
+    parsed = parse_transactions(raw)
+    carried = [c for c in parsed.columns if c not in DUPLICATE_KEY]
+    position = F.when(_candidate(), F.struct(*FILE_ORDER))
+    winners = parsed.groupBy(*DUPLICATE_KEY).agg(F.min_by(F.struct(*carried), position).alias("_first"))
+    return winners.filter(F.col("_first").isNotNull()).select(*DUPLICATE_KEY, "_first.*").select(*parsed.columns)
 
 
 def clean_transactions(raw: DataFrame, with_landing: bool = False) -> DataFrame:
