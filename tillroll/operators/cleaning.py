@@ -233,24 +233,68 @@ def rejected_rows(raw_customers: DataFrame, raw_products: DataFrame, raw_transac
     return out if with_batch_date else out.drop("batch_date")
 
 
+def _transaction_outcome_counts(raw_transactions: DataFrame) -> DataFrame:
+    """(reason, rows) for sales lines from counts alone, without ranking lines.
+
+    duplicates = candidate lines - duplicate groups; both counts come from
+    aggregates that combine map-side, so no duplicate group, however large,
+    is handled by a single task.
+    """
+    parsed = parse_transactions(raw_transactions)
+    stages = parsed.agg(
+        F.count(F.lit(1)).alias("input"),
+        F.count_if(~F.col("entry_ok")).alias("unparseable_measure"),
+        F.count_if(F.col("entry_ok") & ~F.col("date_ok")).alias("invalid_date"),
+        F.count_if(_candidate()).alias("candidates"),
+    )
+    firsts = dedup_keep_first(raw_transactions).agg(
+        F.count(F.lit(1)).alias("firsts"), F.count_if(~_positive()).alias("non_positive_measure")
+    )
+
+    def pairs(df, names):
+        return df.select(F.explode(F.array(*[F.struct(F.lit(n).alias("k"), F.col(n).cast("bigint").alias("v")) for n in names])).alias("p")).select("p.*")
+
+    stacked = pairs(stages, ["input", "unparseable_measure", "invalid_date", "candidates"]).unionByName(
+        pairs(firsts, ["firsts", "non_positive_measure"])
+    )
+    names = ["input", "unparseable_measure", "invalid_date", "candidates", "firsts", "non_positive_measure"]
+    row = stacked.agg(*[F.max(F.when(F.col("k") == n, F.col("v"))).alias(n) for n in names])
+    outcomes = [
+        ("input", F.col("input")),
+        ("unparseable_measure", F.col("unparseable_measure")),
+        ("invalid_date", F.col("invalid_date")),
+        ("duplicate", F.col("candidates") - F.col("firsts")),
+        ("non_positive_measure", F.col("non_positive_measure")),
+        ("kept", F.col("firsts") - F.col("non_positive_measure")),
+    ]
+    out = row.select(
+        F.explode(F.array(*[F.struct(F.lit(r).alias("reason"), v.alias("rows")) for r, v in outcomes])).alias("o")
+    ).select("o.*")
+    return out.filter(F.col("reason").isin("input", "kept") | (F.col("rows") > 0))
+
+
 def cleaning_audit(raw_customers: DataFrame, raw_products: DataFrame, raw_transactions: DataFrame) -> DataFrame:
     """Rows in ('input'), kept ('kept') and removed per reason, per table.
 
-    One pass per table: a rollup over (table_name, reason) yields the per-reason
-    counts and, as its subtotal, the input count.
+    Dimension rows are tagged row by row and rolled up over (table, reason),
+    the subtotal being the input count; sales lines are counted from
+    aggregates (see ``_transaction_outcome_counts``).
     """
     outcomes = (
         tag_customers(raw_customers).select(F.lit("customers").alias("table_name"), "reason")
         .unionByName(tag_products(raw_products).select(F.lit("products").alias("table_name"), "reason"))
-        .unionByName(tag_transactions(raw_transactions).select(F.lit("transactions").alias("table_name"), "reason"))
         .select("table_name", F.coalesce("reason", F.lit("kept")).alias("reason"))
     )
     rolled = outcomes.rollup("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
-    return rolled.filter(F.col("table_name").isNotNull()).select(
+    dims = rolled.filter(F.col("table_name").isNotNull()).select(
         "table_name",
         F.coalesce("reason", F.lit("input")).alias("reason"),
         F.col("rows").cast("bigint").alias("rows"),
     )
+    lines = _transaction_outcome_counts(raw_transactions).select(
+        F.lit("transactions").alias("table_name"), "reason", F.col("rows").cast("bigint").alias("rows")
+    )
+    return dims.unionByName(lines)
 
 
 # ---------------------------------------------------------------- single-rule views
