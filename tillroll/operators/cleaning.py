@@ -194,16 +194,44 @@ def clean_transactions(raw: DataFrame, with_landing: bool = False) -> DataFrame:
 
 
 def tag_transactions(raw: DataFrame) -> DataFrame:
-    """Every raw sales line with its typed values and first failed rule."""
-    ranked = parse_transactions(raw).withColumn("_rank", _first_in_file_order())
-    return ranked.select(
-        *TRANSACTION_COLUMNS,
-        *LANDING,
+    """Every raw sales line with its typed values and first failed rule.
+
+    Built without ranking lines, so no duplicate group or set of exact
+    copies is ever handled by one task:
+
+    1. exact copies (same file position, same content) collapse into one row
+       with a ``copies`` count (an aggregate that combines map-side);
+    2. the first file position of each duplicate key is another such
+       aggregate, over candidate lines only;
+    3. lines join their key's first position (a hot key is split by adaptive
+       skew handling) and each line expands back into ``copies`` rows: the
+       first line keeps its own outcome once, its extra copies and all later
+       lines are duplicates.
+    """
+    parsed = parse_transactions(raw)
+    per_line = parsed.groupBy(*parsed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    position = F.struct(*FILE_ORDER)
+    firsts = per_line.groupBy(*[F.col(k).alias(f"_k_{k}") for k in DUPLICATE_KEY]).agg(
+        F.min(F.when(_candidate(), position)).alias("_first")
+    )
+    joined = per_line.join(
+        firsts, [per_line[k].eqNullSafe(firsts[f"_k_{k}"]) for k in DUPLICATE_KEY], "left"
+    )
+    own = (
         F.when(~F.col("entry_ok"), F.lit("unparseable_measure"))
         .when(~F.col("date_ok"), F.lit("invalid_date"))
-        .when(F.col("_rank") > 1, F.lit("duplicate"))
+        .when(position != F.col("_first"), F.lit("duplicate"))
         .when(~_positive(), F.lit("non_positive_measure"))
-        .alias("reason"),
+    )
+    is_first = _candidate() & (position == F.col("_first"))
+    reasons = F.when(
+        is_first,
+        F.concat(F.array(own), F.array_repeat(F.lit("duplicate"), (F.col("_copies") - 1).cast("int"))),
+    ).otherwise(F.array_repeat(own, F.col("_copies").cast("int")))
+    return joined.select(
+        *TRANSACTION_COLUMNS,
+        *LANDING,
+        F.explode(reasons).alias("reason"),
         F.when(F.col("entry_ok") & ~F.col("date_ok"), F.col("raw_transaction_date")).alias("raw_value"),
     )
 
