@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import (
@@ -32,6 +32,7 @@ from tillroll.operators.cleaning import (
     TRANSACTION_COLUMNS,
     clean_customers,
     clean_products,
+    dedup_keep_first,
     parse_transactions,
 )
 from tillroll.session import work_location
@@ -93,20 +94,28 @@ def _null_safe_keys(left: DataFrame, right: DataFrame):
 
 
 def load_step(raw_step: DataFrame, earlier_keys: DataFrame | None) -> DataFrame:
-    """Candidate lines of a step with ``is_first`` (first of its key so far) and ``kept``."""
-    candidates = parse_transactions(raw_step).filter(F.col("entry_ok") & F.col("date_ok"))
+    """The first line of each duplicate key within a step, flagged ``is_first`` when
+    no earlier step holds the key, and ``kept`` when it is also positive.
+
+    Every key with a candidate line in a step has exactly one row in that
+    step's partitions, so later steps find all keys seen so far there.
+    """
+    firsts = dedup_keep_first(raw_step)
     if earlier_keys is not None:
         seen = earlier_keys.select(*DUPLICATE_KEY).distinct().withColumn("_seen", F.lit(True))
-        candidates = candidates.join(seen, _null_safe_keys(candidates, seen), "left").select(
-            *[candidates[c] for c in candidates.columns], F.coalesce(seen["_seen"], F.lit(False)).alias("_seen")
+        firsts = firsts.join(seen, _null_safe_keys(firsts, seen), "left").select(
+            *[firsts[c] for c in firsts.columns], F.coalesce(seen["_seen"], F.lit(False)).alias("_seen")
         )
     else:
-        candidates = candidates.withColumn("_seen", F.lit(False))
-    first = F.row_number().over(Window.partitionBy(*DUPLICATE_KEY).orderBy(*FILE_ORDER)) == 1
-    flagged = candidates.withColumn("is_first", ~F.col("_seen") & first)
+        firsts = firsts.withColumn("_seen", F.lit(False))
     positive = F.coalesce((F.col("quantity") > 0) & (F.col("amount") > 0), F.lit(False))
-    return flagged.withColumn("kept", F.col("is_first") & positive).select(
-        *TRANSACTION_COLUMNS, "batch_date", "source_file", "line_no", "is_first", "kept"
+    return firsts.select(
+        *TRANSACTION_COLUMNS,
+        "batch_date",
+        "source_file",
+        "line_no",
+        (~F.col("_seen")).alias("is_first"),
+        (~F.col("_seen") & positive).alias("kept"),
     )
 
 
@@ -117,7 +126,7 @@ def incremental_load(spark: SparkSession, data_dir: str, root: str, step: str =
     """
     raw = read_raw(spark, data_dir, "transactions")
     log = DayLog(spark, f"{root}/processed_days")
-    lines_path = f"{root}/candidate_lines"
+    lines_path = f"{root}/step_firsts"
     for i, days in enumerate(_pending(landing_days(raw), log, step)):
         if stop_after is not None and i >= stop_after:
             break
@@ -132,7 +141,7 @@ def incremental_load(spark: SparkSession, data_dir: str, root: str, step: str =
 
 
 def read_clean_load(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/candidate_lines"
+    path = f"{root}/step_firsts"
     if not child_names(spark, path):
         return spark.createDataFrame([], "transaction_id bigint, customer_id bigint, product_id bigint, transaction_date date, quantity bigint, amount decimal(10,2)")
     return read_table(spark, path).filter("kept").select(*TRANSACTION_COLUMNS)
@@ -153,10 +162,19 @@ def first_valid_day(clean_dim: DataFrame, key: str) -> DataFrame:
 
 def day_revenue(raw_tx: DataFrame, customers_from: DataFrame, products_from: DataFrame) -> DataFrame:
     """Per (customer, landing day): total and count of that day's valid lines."""
-    parsed = parse_transactions(raw_tx).filter(F.col("entry_ok") & F.col("date_ok"))
-    first_in_day = F.row_number().over(Window.partitionBy("batch_date", *DUPLICATE_KEY).orderBy(*FILE_ORDER)) == 1
+    parsed = parse_transactions(raw_tx)
+    candidate = F.col("entry_ok") & F.col("date_ok")
+    keys = ["batch_date", *DUPLICATE_KEY]
+    carried = [c for c in parsed.columns if c not in keys]
+    # First line per landing day and duplicate key, combined map-side.
+    firsts = (
+        parsed.groupBy(*keys)
+        .agg(F.min_by(F.struct(*carried), F.when(candidate, F.struct(*FILE_ORDER))).alias("_first"))
+        .filter(F.col("_first").isNotNull())
+        .select(*keys, "_first.*")
+    )
     positive = F.coalesce((F.col("quantity") > 0) & (F.col("amount") > 0), F.lit(False))
-    clean = parsed.withColumn("_first", first_in_day).filter(F.col("_first") & positive)
+    clean = firsts.filter(positive)
     valid = (
         clean.join(customers_from, "customer_id")
         .join(products_from, "product_id")
