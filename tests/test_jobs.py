@@ -83,7 +83,7 @@ def test_rerun_of_stopped_run_gives_same_outputs(spark, two_days, tmp_path):
     first = store.read("r1", "customer_revenue").collect()
     run_batch(spark, raw, store, "r1")
     assert_same(store.current("customer_revenue").collect(), first)
-    summary = spark.read.text(store.run_path("r1", "reports/pipeline_summary")).collect()
+    summary = spark.read.text(store.run_path("r1", "reports/summary_report")).collect()
     assert len(summary) == 10 and summary[1].value == "=" * 50
 
 

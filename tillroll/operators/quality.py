@@ -3,7 +3,7 @@
 Several one-row results combine counts from different tables. Each is built
 as a labelled union of small aggregates folded into one row, so Spark runs
 one job, reuses identical shuffles between branches, and never brings rows to
-the driver. Only the gate check collects its (few) result rows.
+Spark's driver. Only the gate check collects its (few) result rows.
 """
 
 from __future__ import annotations

@@ -126,7 +126,7 @@ def run_batch(
     summary = quality.data_summary(customers, products, valid, revenue)
     replace_table(summary, store.run_path(run_id, "data_summary"))
     summary = store.read(run_id, "data_summary")
-    write_summary_report(summary, store.run_path(run_id, "reports/pipeline_summary"), generated_at)
+    write_summary_report(summary, store.run_path(run_id, "reports/summary_report"), generated_at)
     replace_table(
         integrity.integrity_report(clean, customers, products),
         store.run_path(run_id, "integrity_report"),

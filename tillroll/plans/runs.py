@@ -76,7 +76,7 @@ def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue CSV and text summary of a batch run; returns the eight summary lines."""
     store = _store(spark, "report-files")
     run_batch(spark, read_raw_tables(spark, data_dir), store, "full", generated_at=report_time(SECOND_RUN_DATE), publish="always")
-    text = spark.read.text(store.run_path("full", "reports/pipeline_summary"))
+    text = spark.read.text(store.run_path("full", "reports/summary_report"))
     lines = text.filter(F.col("value").contains(": ") & ~F.col("value").startswith("ETL Pipeline Summary"))
     from tillroll.plans.batch import SUMMARY_KEYS
 
