@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -22,9 +21,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
-    # Tests use their own shared folder only when the cluster names none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tillroll-tests-"))
+    # Without spark.checkpoint.dir, tillroll.session gives a local session its own folder.
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

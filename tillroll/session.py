@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 SHARED_DIR_CONF = "spark.checkpoint.dir"
+# Session key recording the folder chosen for a single-machine session.
+LOCAL_DIR_CONF = "tillroll.local.shared.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Jobs write lineage cuts and intermediate tables there, never to a
-    machine-local temporary folder.
+    machine-local temporary folder. A single-machine session without the
+    setting gets a folder of its own (its one file system is shared by all
+    its executor threads); any other session must name one.
     """
-    d = spark.conf.get(SHARED_DIR_CONF, None)
+    d = spark.conf.get(SHARED_DIR_CONF, None) or spark.conf.get(LOCAL_DIR_CONF, None)
     if not d:
-        raise RuntimeError(f"{SHARED_DIR_CONF} is not set; point it at a folder all executors share")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{SHARED_DIR_CONF} is not set; point it at a folder all executors share")
+        d = tempfile.mkdtemp(prefix="tillroll-")
+        spark.conf.set(LOCAL_DIR_CONF, d)
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
