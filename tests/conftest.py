@@ -11,7 +11,7 @@ def data_root():
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     builder = (
         SparkSession.builder.master("local[*]")
         .appName("tillroll-tests")
@@ -19,9 +19,9 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
     )
     session = builder.getOrCreate()
-    # Without spark.checkpoint.dir, tillroll.session gives a local session its own folder.
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -2,32 +2,23 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_CONF = "spark.checkpoint.dir"
-# Session key recording the folder chosen for a single-machine session.
-LOCAL_DIR_CONF = "tillroll.local.shared.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Jobs write lineage cuts and intermediate tables there, never to a
-    machine-local temporary folder. A single-machine session without the
-    setting gets a folder of its own (its one file system is shared by all
-    its executor threads); any other session must name one.
+    machine-local temporary folder. Without the setting they use a folder
+    inside Spark's warehouse, which a cluster shares as well.
     """
-    d = spark.conf.get(SHARED_DIR_CONF, None) or spark.conf.get(LOCAL_DIR_CONF, None)
-    if not d:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"{SHARED_DIR_CONF} is not set; point it at a folder all executors share")
-        d = tempfile.mkdtemp(prefix="tillroll-")
-        spark.conf.set(LOCAL_DIR_CONF, d)
-        spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
+    d = spark.conf.get(SHARED_DIR_CONF, None)
+    return d.rstrip("/") if d else f"{spark.conf.get(WAREHOUSE_CONF).rstrip('/')}/_work"
 
 
 def work_location(spark: SparkSession, label: str) -> str:
@@ -35,6 +26,17 @@ def work_location(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tillroll/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    This runs its plan once, however often the result is used, and cuts the
+    lineage: a lost executor costs a reread, not a recomputation.
+    """
+    path = work_location(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` write to the shared folder."""
     sc = spark.sparkContext
