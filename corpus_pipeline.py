@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.domain_mixing import document_rates, domain_members, mix_documents
 from tillroll.llm.line_templates import drop_recurring_lines
-from tillroll.llm.queries import TARGET_SHARES, labelled_domains
+from tillroll.llm.queries import TARGET_SHARES, domains_of_labels
 from tillroll.llm.robust_outliers import quality_verdicts
 from tillroll.llm.segmentation_sampling import sample_segmentations
 from tillroll.llm.simhash_trees import near_duplicates
@@ -38,8 +38,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that tokens come near their target shares."""
-    labelled = labelled_domains(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    members = domain_members(docs, labelled, list(TARGET_SHARES))
+    labels = domains_of_labels(spark.read.parquet(f"{folder}/labels.parquet"))
+    members = domain_members(docs, labels, list(TARGET_SHARES))
     return mix_documents(docs, document_rates(members, list(TARGET_SHARES.values())))
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.labels import pick_labels, with_texts
+from tillroll.session import staged
+
 WINDOW_WORDS = 12
 ORDINARY_BYTES, TOXIC_BYTES = 110_000, 2_048
 # A trained dictionary starts with coding tables; only the text behind them is used.
@@ -82,19 +86,20 @@ def _logistic_fit(measures: np.ndarray, labels: np.ndarray, rounds: int = 30, ri
     return weights
 
 
-def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Learn from labelled texts (1 toxic, 0 ordinary; rows with a null text or label are passed over).
+def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """Learn from the texts of ``docs`` that ``labels`` marks as toxic (1) or ordinary (0).
 
-    A hash of the text picks a bounded number of texts, half of them for the
-    dictionaries and the others for the calibration, so no text serves both.
-    Without any labelled rows, every text scores one half.
+    Null labels and texts are passed over. A hash of the id picks a bounded
+    number of labels, half of them for the dictionaries and the others for the
+    calibration, so no text serves both. Without labelled texts every text
+    scores one half.
     """
-    text, toxic = F.col(text_col), F.col(label_col) == 1
-    usable = labelled.filter(text.isNotNull() & F.col(label_col).isNotNull()).select(text.alias("text"), toxic.alias("toxic"), F.xxhash64(text).alias("pick"))
-    short = usable.filter((F.length("text") <= TEXT_CHARACTERS) & (F.pmod("pick", F.lit(2)) == 0))
-    toxic_texts, ordinary_texts = (
-        [r.text for r in short.filter(wanted).orderBy("pick").limit(count).select("text").collect()] for wanted, count in ((F.col("toxic"), TOXIC_TEXTS), (~F.col("toxic"), ORDINARY_TEXTS))
-    )
+    known = labels.select(id_col, (F.col(label_col) == 1).alias("toxic"), (F.pmod(F.xxhash64(id_col), F.lit(2)) == 0).alias("for_words")).filter("toxic is not null")
+    parts = [("toxic and for_words", TOXIC_TEXTS), ("not toxic and for_words", ORDINARY_TEXTS), ("not for_words", CALIBRATION_TEXTS)]
+    picked = reduce(DataFrame.union, [pick_labels(known.filter(part), id_col, rows) for part, rows in parts])
+    labelled = staged(with_texts(picked, docs, id_col, text_col), "labelled-texts")
+    short = labelled.filter((F.length("text") <= TEXT_CHARACTERS) & F.col("for_words")).orderBy(F.xxhash64(id_col), id_col).select("toxic", "text").collect()
+    toxic_texts, ordinary_texts = ([r.text for r in short if r.toxic == toxic] for toxic in (True, False))
     ordinary_words = {w for t in ordinary_texts for w in t.encode().split()}
     own_words = [[w for w in t.encode().split() if w not in ordinary_words] for t in toxic_texts]
     repeated = Counter(w for words in own_words for w in set(words))
@@ -109,8 +114,7 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
         for batch in batches:
             yield pd.DataFrame({"toxic": batch["toxic"], "measures": list(model.measure(batch["text"]))})
 
-    rest = usable.filter(F.pmod("pick", F.lit(2)) == 1).orderBy("pick").limit(CALIBRATION_TEXTS).select("text", "toxic")
-    rows = rest.repartition("text").mapInPandas(measure, "toxic boolean, measures array<double>").toPandas()
+    rows = labelled.filter("not for_words").select("text", "toxic").mapInPandas(measure, "toxic boolean, measures array<double>").toPandas()
     weights = _logistic_fit(np.array(rows["measures"].tolist()).reshape(-1, 4), rows["toxic"].to_numpy(float))
     return ToxicityModel(model.ordinary, model.toxic, tuple(map(float, weights)))
 

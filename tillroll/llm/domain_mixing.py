@@ -14,11 +14,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.labels import pick_labels, with_texts
 from tillroll.session import staged
 
-WORD_BUCKETS = 1 << 16
+WORD_BUCKETS = 1 << 15
 # Upper bound of the labelled documents that the classifier is fitted on.
 LABELLED_ROWS = 20_000
+FIT_ROUNDS = 15
 MOST_COPIES = 4.0
 ROUNDS = 25
 TOLERANCE = 1e-4
@@ -31,16 +33,17 @@ def _word_vectors(docs: DataFrame) -> DataFrame:
     return Normalizer(inputCol="counts", outputCol="features").transform(counted).withColumn("tokens", F.size("words")).drop("words", "counts", "text")
 
 
-def domain_members(docs: DataFrame, labelled: DataFrame, domains: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def domain_members(docs: DataFrame, labels: DataFrame, domains: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``tokens`` and ``membership``, the chance of each of the ``domains`` in their order.
 
-    ``labelled`` has the columns ``text`` and ``domain``. Rows of other domains
-    or without a text are passed over, and a hash of the text picks at most
-    ``LABELLED_ROWS`` of them. At least two domains need labelled rows.
+    ``labels`` gives the ``domain`` of some documents. Other domains and null
+    texts are passed over, and a hash of the id picks at most ``LABELLED_ROWS``
+    of them. At least two domains need labelled texts.
     """
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
-    sample = labelled.filter(F.col("text").isNotNull()).select("text", number.cast("double").alias("domain")).filter("domain >= 0").orderBy(F.xxhash64("text")).limit(LABELLED_ROWS)
-    model = LogisticRegression(labelCol="domain", family="multinomial", regParam=1e-4, maxIter=40).fit(staged(_word_vectors(sample), "labelled-words"))
+    picked = pick_labels(labels.select(id_col, number.cast("double").alias("domain")).filter("domain >= 0"), id_col, LABELLED_ROWS)
+    sample = with_texts(picked, docs, id_col, text_col).select("text", "domain")
+    model = LogisticRegression(labelCol="domain", family="multinomial", regParam=1e-4, maxIter=FIT_ROUNDS).fit(staged(_word_vectors(sample), "labelled-words"))
     vectors = model.transform(_word_vectors(docs.select(F.col(id_col), F.col(text_col).alias("text"))))
     # A domain behind the last labelled one has no chance of its own in the model.
     padded = F.transform(F.sequence(F.lit(0), F.lit(len(domains) - 1)), lambda i: F.coalesce(F.get(vector_to_array(vectors["probability"]), i), F.lit(0.0)))

@@ -23,10 +23,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def labelled_domains(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The labelled texts with their domain: toxic, or else good or poor by their quality."""
+def domains_of_labels(labels: DataFrame) -> DataFrame:
+    """The domain of each labelled document: toxic, or else good or poor by its quality."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").when(F.col("quality") == 0, "poor")
-    return documents.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id").select("text", "domain")
+    return labels.select("doc_id", domain.alias("domain"))
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,8 +41,8 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = _table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labelled = documents.filter(~held_out).join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-    scores = toxicity_scores(documents, train_toxicity(labelled))
+    model = train_toxicity(documents, _table(spark, folder, "labels").filter(~held_out))
+    scores = toxicity_scores(documents, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
 
 
@@ -54,7 +54,7 @@ def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataF
 def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document is to appear for the target token shares, and its chances per domain."""
     documents = _table(spark, folder, "documents")
-    members = domain_members(documents, labelled_domains(documents, _table(spark, folder, "labels")), list(TARGET_SHARES))
+    members = domain_members(documents, domains_of_labels(_table(spark, folder, "labels")), list(TARGET_SHARES))
     return document_rates(members, list(TARGET_SHARES.values())).withColumn("copies", copies(F.col("rate"), F.col("doc_id")))
 
 
