@@ -38,7 +38,8 @@ def domain_members(docs: DataFrame, labels: DataFrame, domains: list[str], id_co
 
     ``labels`` gives the ``domain`` of some documents. Other domains and null
     texts are passed over, and a hash of the id picks at most ``LABELLED_ROWS``
-    of them. At least two domains need labelled texts.
+    of them. At least two domains need labelled texts. The result is stored, as
+    its users read it several times and every text costs a classification.
     """
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     picked = pick_labels(labels.select(id_col, number.cast("double").alias("domain")).filter("domain >= 0"), id_col, LABELLED_ROWS)
@@ -47,7 +48,7 @@ def domain_members(docs: DataFrame, labels: DataFrame, domains: list[str], id_co
     vectors = model.transform(_word_vectors(docs.select(F.col(id_col), F.col(text_col).alias("text"))))
     # A domain behind the last labelled one has no chance of its own in the model.
     padded = F.transform(F.sequence(F.lit(0), F.lit(len(domains) - 1)), lambda i: F.coalesce(F.get(vector_to_array(vectors["probability"]), i), F.lit(0.0)))
-    return vectors.select(id_col, "tokens", padded.alias("membership"))
+    return staged(vectors.select(id_col, "tokens", padded.alias("membership")), "domain-members")
 
 
 def _rate(steps: list[np.ndarray]) -> Column:
