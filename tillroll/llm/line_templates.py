@@ -27,36 +27,46 @@ def _leaf(words: Column, leading_words: int) -> Column:
     return F.xxhash64(F.size(words), F.regexp_replace(leading, "[^ ]*[0-9][^ ]*", WILDCARD))
 
 
+def _mixed_leaf_templates(docs: DataFrame, lines: DataFrame, min_docs: int, min_constant: float) -> DataFrame:
+    """``line`` and ``template`` of those ``lines`` (line, leaf, docs, and where it is seen) that mostly have constant words.
+
+    Each line's words are read from one document that holds it. A word at its
+    place in a leaf is one number, so that comparing words moves no text.
+    """
+    places = lines.groupBy("seen.doc").agg(F.collect_list(F.struct("seen.line_no", "leaf", "line", "docs")).alias("places"))
+    texts = docs.join(places, "doc").select("doc", F.split("text", "\n", -1).alias("lines"), F.explode("places").alias("p"))
+    read = texts.select("doc", "p.*", _words(F.get("lines", F.col("p.line_no"))).alias("words")).filter(F.xxhash64("words") == F.col("line"))
+    word_at = F.transform("words", lambda word, at: F.xxhash64("leaf", at, F.when(word.rlike("[0-9]"), WILDCARD).otherwise(word)))
+    # Repeated rows of one document give a line's words several times.
+    held = staged(read.select("doc", "line", "docs", word_at.alias("words")).groupBy("doc", "line").agg(F.any_value("docs").alias("docs"), F.any_value("words").alias("words")), "line-words")
+
+    constant = held.select("docs", F.explode("words").alias("word")).groupBy("word").agg(F.sum("docs").alias("holders")).filter(F.col("holders") >= min_docs)
+    found = held.select("line", F.explode("words").alias("word")).join(constant.select("word"), "word").groupBy("line").agg(F.count(F.lit(1)).alias("constants"), F.bit_xor("word").alias("template"))
+    return found.join(held.select("line", F.size("words").alias("size")), "line").filter(F.col("constants") >= min_constant * F.col("size")).select("line", "template")
+
+
 def line_templates(docs: DataFrame, leading_words: int = 3, min_docs: int = 3, min_constant: float = 0.8) -> DataFrame:
     """The lines of ``docs`` (columns ``doc`` and ``text``) whose template at least ``min_docs`` documents hold.
 
     Columns: ``doc``, ``line_no`` (from 0), ``template``, ``docs`` (how many
     hold it) and ``first_doc``. At least ``min_constant`` of a template's words
-    are constant. Only a leaf with lines of two documents can hold a recurring
-    template, so words are compared in such leaves alone. Counts combine before
-    each shuffle: a line that a third of all documents hold costs each task a
-    row, and the joins on it have their long side split.
+    are constant. A leaf that fewer documents reach holds no such template, and
+    where all lines of a leaf are equal, they are the template. Words are
+    compared in the other leaves alone, once per distinct line. Counts combine
+    before each shuffle: a line that a third of all documents hold costs each
+    task a row, and the joins on it have their long side split.
     """
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).select("doc", "line_no", _words(F.col("line")).alias("words"))
-    leaves = lines.filter(F.size("words") > 0).select("doc", "line_no", _leaf(F.col("words"), leading_words).alias("leaf"))
-    shared = leaves.groupBy("leaf").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).filter("low < high").select("leaf")
-    places = leaves.join(shared, "leaf").groupBy("doc").agg(F.collect_set("line_no").alias("line_nos"))
-    candidates = docs.join(places, "doc").select("doc", F.split("text", "\n", -1).alias("lines"), F.explode("line_nos").alias("line_no"))
-    candidates = candidates.select("doc", "line_no", _words(F.get("lines", F.col("line_no"))).alias("words"))
-    held = staged(candidates.select("doc", "line_no", _leaf(F.col("words"), leading_words).alias("leaf"), F.xxhash64("words").alias("line"), "words"), "shared-lines")
-
-    # Equal lines are compared as one line with a number of documents.
-    distinct = held.groupBy("leaf", "line").agg(F.any_value("words").alias("words"), F.count_distinct("doc").alias("docs"))
-    words = distinct.select("leaf", "line", "docs", F.posexplode("words").alias("at", "word")).withColumn("word", F.when(F.col("word").rlike("[0-9]"), WILDCARD).otherwise(F.col("word")))
-    constant = words.groupBy("leaf", "at", "word").agg(F.sum("docs").alias("holders")).filter(F.col("holders") >= min_docs).select("leaf", "at", "word", F.lit(1).alias("constant"))
-    templates = (
-        words.join(constant, ["leaf", "at", "word"], "left")
-        .groupBy("leaf", "line")
-        .agg(F.count("constant").alias("constants"), F.count(F.lit(1)).alias("size"), F.bit_xor(F.when(F.col("constant") == 1, F.xxhash64("at", "word"))).alias("template"))
-        .filter(F.col("constants") >= min_constant * F.col("size"))
-        .select("leaf", "line", F.xxhash64("leaf", "template").alias("template"))
-    )
-    found = held.drop("words").join(templates, ["leaf", "line"]).select("doc", "line_no", "template")
+    split = docs.filter("doc is not null").select("doc", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+    words = split.select("doc", "line_no", _words(F.col("line")).alias("words")).filter(F.size("words") > 0)
+    lines = staged(words.select("doc", "line_no", F.xxhash64("words").alias("line"), _leaf(F.col("words"), leading_words).alias("leaf")), "lines")
+
+    once = lines.groupBy("leaf", "line", "doc").agg(F.min("line_no").alias("line_no"))
+    distinct = staged(once.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("docs"), F.min(F.struct("doc", "line_no")).alias("seen")), "distinct-lines")
+    leaves = distinct.groupBy("leaf").agg(F.count(F.lit(1)).alias("lines"), F.sum("docs").alias("reached")).filter(F.col("reached") >= min_docs)
+    reached = distinct.join(leaves, "leaf")
+    templates = reached.filter("lines = 1").select("line", F.col("leaf").alias("template")).union(_mixed_leaf_templates(docs, reached.filter("lines > 1"), min_docs, min_constant))
+
+    found = staged(lines.select("doc", "line_no", "line").join(templates, "line"), "templates").drop("line")
     recurring = found.groupBy("template").agg(F.count_distinct("doc").alias("docs"), F.min("doc").alias("first_doc")).filter(F.col("docs") >= min_docs)
     return found.join(recurring, "template")
 
