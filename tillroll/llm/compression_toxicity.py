@@ -25,8 +25,8 @@ from tillroll.session import staged
 
 WINDOW_WORDS = 12
 ORDINARY_BYTES, TOXIC_BYTES = 110_000, 2_048
-# A trained dictionary starts with coding tables; only the text behind them is used.
-TABLE_BYTES = 1_024
+# A trained dictionary starts with coding tables, which end with the offsets 1, 4 and 8. Only the text behind them is used.
+TABLES_END = b"".join(offset.to_bytes(4, "little") for offset in (1, 4, 8))
 LEVEL = 9
 CLEAR_SAVING = 2
 # A word of toxic texts counts as repeated in at least two of them, and in this share.
@@ -44,7 +44,7 @@ def windows(text: str | None) -> list[bytes]:
 def _trained(size: int, samples: list[bytes], segment: int, match: int) -> bytes:
     """The text of a zstandard dictionary; all samples as they are if they are too few to train on."""
     try:
-        return zstandard.train_dictionary(size, samples, k=segment, d=match).as_bytes()[TABLE_BYTES if size > 4 * TABLE_BYTES else TABLE_BYTES // 2 :]
+        return zstandard.train_dictionary(size, samples, k=segment, d=match).as_bytes().partition(TABLES_END)[2]
     except zstandard.ZstdError:
         return b"".join(samples)[-size:]
 

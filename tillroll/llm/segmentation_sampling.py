@@ -172,7 +172,7 @@ class PieceLattice:
         left = np.repeat(ends, lengths) - np.arange(len(codes))
         start, length, piece, weight = self._find_arcs(codes, left)
         # Nodes are numbered by their distance to the stretch's end, so that arcs lead to smaller numbers.
-        order = np.argsort(left[start] * len(codes) + start)
+        order = np.argsort(left[start] * len(codes) + start, kind="stable")
         start, length, piece, weight = start[order], length[order], piece[order], weight[order]
         first = np.flatnonzero(np.r_[True, start[1:] != start[:-1]])
         sizes = np.diff(np.r_[first, len(start)])
@@ -309,8 +309,8 @@ def sample_segmentations(docs: DataFrame, id_col: str, text_col: str, samples: i
     the noise of the others. For a text with fewer segmentations than asked
     for, all are returned with log_inclusion 0. Null and empty texts have the
     single empty segmentation. Draws depend on ``seed`` and the row's id only,
-    so repeated rows and reruns give the same samples; a null id has a seed of
-    its own. Other columns are ignored. The model must keep texts as they are
+    so repeated rows and reruns give the same samples, with the same numbers up
+    to rounding; a null id has a seed of its own. Other columns are ignored. The model must keep texts as they are
     (no Unicode normalization), and begin them with a space.
     """
     with open(model_file or default_model(), "rb") as f:
