@@ -29,7 +29,7 @@ ORDINARY_BYTES, TOXIC_BYTES = 110_000, 2_048
 TABLES_END = b"".join(offset.to_bytes(4, "little") for offset in (1, 4, 8))
 LEVEL = 9
 CLEAR_SAVING = 2
-# A word of toxic texts counts as repeated in at least two of them, and in this share.
+# A word of toxic texts counts as repeated in at least three of them, and in this share.
 REPEATED_SHARE = 0.002
 # Bounds of what is learned from: texts per class for the dictionaries, their length, and texts for the calibration.
 TOXIC_TEXTS, ORDINARY_TEXTS, TEXT_CHARACTERS, CALIBRATION_TEXTS = 1_500, 4_000, 20_000, 20_000
@@ -103,7 +103,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     ordinary_words = {w for t in ordinary_texts for w in t.encode().split()}
     own_words = [[w for w in t.encode().split() if w not in ordinary_words] for t in toxic_texts]
     repeated = Counter(w for words in own_words for w in set(words))
-    least = max(2, round(REPEATED_SHARE * len(toxic_texts)))
+    least = max(3, round(REPEATED_SHARE * len(toxic_texts)))
     samples = [b" %b " % b" ".join(w for w in words if repeated[w] >= least) for words in own_words]
     model = ToxicityModel(
         _trained(ORDINARY_BYTES, [w for t in ordinary_texts for w in windows(t)], 64, 8),
