@@ -287,3 +287,26 @@ def test_batch_plans_have_no_python_udfs(spark, data_root):
     for name in ["customer_revenue", "rejected_rows", "category_revenue", "customer_profile", "data_summary"]:
         plan = getattr(reports, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_quantity_with_a_tiny_fraction_is_not_whole(spark):
+    texts = {"2.0000000000000000001": None, "1e-19": None, "2.0": 2, "20e-1": 2, "15e-1": None, "1.5e1": 15, "0.0e-3": 0, "1e1": 10, "-3.00": -3, "2.5": None, ".": None, "": None}
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", whole_number("t").alias("n")).collect()
+    assert {r.t: r.n for r in got} == texts
+
+
+def test_audit_counts_tables_that_keep_nothing(spark):
+    none = b.customers(spark, [(1, "A", "B", "no-address", "2020-01-01")])
+    audit = cleaning.cleaning_audit(none, b.products(spark, []), b.transactions(spark, [])).collect()
+    got = {(r.table_name, r.reason): r.rows for r in audit}
+    assert got == {
+        ("customers", "input"): 1, ("customers", "kept"): 0, ("customers", "invalid_email"): 1,
+        ("products", "input"): 0, ("products", "kept"): 0, ("transactions", "input"): 0, ("transactions", "kept"): 0,
+    }
+
+
+def test_customer_revenue_does_not_read_arrival_times(spark, data_root):
+    from tillroll.plans import reports
+
+    plan = reports.customer_revenue(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "ingested_at" not in plan

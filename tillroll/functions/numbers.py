@@ -47,9 +47,21 @@ def decimal_text_to_cents(col: Column | str, target: str = "decimal(10,2)") -> C
     return F.when(_numeric_chars_only(s), s.try_cast(target))
 
 
+def _has_fraction(s: Column) -> Column:
+    """Whether numeric text has a digit other than 0 after the decimal point, once its exponent has moved it.
+
+    This looks at the text, since a decimal holds only so many places.
+    """
+    whole = F.regexp_extract(s, r"^[+-]?(\d*)", 1)
+    places = F.length(F.rtrim(F.regexp_extract(s, r"\.(\d*)", 1), F.lit("0")))
+    end_zeros = F.length(whole) - F.length(F.rtrim(whole, F.lit("0")))
+    shift = F.coalesce(F.regexp_extract(s, r"[eE]([+-]?\d+)$", 1).try_cast("int"), F.lit(0))
+    all_zeros = end_zeros == F.length(whole)
+    return F.when(places > 0, places > shift).otherwise(~all_zeros & (-shift > end_zeros))
+
+
 def whole_number(col: Column | str) -> Column:
     """A whole number as bigint ('2.0' and '1e1' too); NULL when not whole or not numeric."""
     s = strip_white_space(col)
-    exact = s.try_cast(_EXACT)
-    via_decimal = F.when(exact == F.floor(exact), exact.try_cast("bigint"))
+    via_decimal = F.when(~_has_fraction(s), s.try_cast(_EXACT).try_cast("bigint"))
     return F.when(_numeric_chars_only(s), F.coalesce(s.try_cast("bigint"), via_decimal))

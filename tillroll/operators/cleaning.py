@@ -20,7 +20,7 @@ partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import (
@@ -152,25 +152,15 @@ def _candidate() -> F.Column:
     return F.col("entry_ok") & F.col("date_ok")
 
 
-def _first_in_file_order() -> F.Column:
-    """1 for the first candidate line of each duplicate group in file order.
-
-    Ranking runs over all lines with the candidate flag as part of the window
-    key; the result is NULL for non-candidates. Filtering on this value (a
-    window output) keeps Spark from pushing the candidate test below the
-    parsing projection, which would parse every text twice.
-    """
-    w = Window.partitionBy(_candidate(), *DUPLICATE_KEY).orderBy(*FILE_ORDER)
-    return F.when(_candidate(), F.row_number().over(w))
-
-
 def _positive():
     return F.coalesce((F.col("quantity") > 0) & (F.col("amount") > 0), F.lit(False))
 
 
-def dedup_keep_first(raw: DataFrame) -> DataFrame:
+def dedup_keep_first(raw: DataFrame, columns: list[str] = TRANSACTION_COLUMNS + LANDING) -> DataFrame:
     """Date-valid, parseable lines, first of each duplicate group in file order.
 
+    Only the ``columns`` asked for are read and shuffled with the key.
+
     A ``min_by`` aggregate per duplicate key keeps the line with the smallest
     file position. It aggregates map-side first, so even a duplicate group
     holding a large share of all lines reaches the final aggregation as one
@@ -180,17 +170,15 @@ def dedup_keep_first(raw: DataFrame) -> DataFrame:
     below the parsing projection.
     """
     parsed = parse_transactions(raw)
-    carried = [c for c in parsed.columns if c not in DUPLICATE_KEY]
+    carried = [c for c in columns if c not in DUPLICATE_KEY]
     position = F.when(_candidate(), F.struct(*FILE_ORDER))
     winners = parsed.groupBy(*DUPLICATE_KEY).agg(F.min_by(F.struct(*carried), position).alias("_first"))
-    return winners.filter(F.col("_first").isNotNull()).select(*DUPLICATE_KEY, "_first.*").select(*parsed.columns)
+    return winners.filter(F.col("_first").isNotNull()).select(*DUPLICATE_KEY, "_first.*").select(*columns)
 
 
 def clean_transactions(raw: DataFrame, with_landing: bool = False) -> DataFrame:
     """Date filter, keep-first duplicate removal, then positive quantity and amount."""
-    kept = dedup_keep_first(raw).filter(_positive())
-    cols = TRANSACTION_COLUMNS + (LANDING if with_landing else [])
-    return kept.select(*cols)
+    return dedup_keep_first(raw, TRANSACTION_COLUMNS + (LANDING if with_landing else [])).filter(_positive())
 
 
 def tag_transactions(raw: DataFrame) -> DataFrame:
@@ -275,7 +263,7 @@ def _transaction_outcome_counts(raw_transactions: DataFrame) -> DataFrame:
         F.count_if(F.col("entry_ok") & ~F.col("date_ok")).alias("invalid_date"),
         F.count_if(_candidate()).alias("candidates"),
     )
-    firsts = dedup_keep_first(raw_transactions).agg(
+    firsts = dedup_keep_first(raw_transactions, [*DUPLICATE_KEY, "quantity"]).agg(
         F.count(F.lit(1)).alias("firsts"), F.count_if(~_positive()).alias("non_positive_measure")
     )
 
@@ -301,28 +289,24 @@ def _transaction_outcome_counts(raw_transactions: DataFrame) -> DataFrame:
     return out.filter(F.col("reason").isin("input", "kept") | (F.col("rows") > 0))
 
 
-def cleaning_audit(raw_customers: DataFrame, raw_products: DataFrame, raw_transactions: DataFrame) -> DataFrame:
-    """Rows in ('input'), kept ('kept') and removed per reason, per table.
-
-    Dimension rows are tagged row by row and rolled up over (table, reason),
-    the subtotal being the input count; sales lines are counted from
-    aggregates (see ``_transaction_outcome_counts``).
-    """
-    outcomes = (
-        tag_customers(raw_customers).select(F.lit("customers").alias("table_name"), "reason")
-        .unionByName(tag_products(raw_products).select(F.lit("products").alias("table_name"), "reason"))
-        .select("table_name", F.coalesce("reason", F.lit("kept")).alias("reason"))
-    )
-    rolled = outcomes.rollup("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
-    dims = rolled.filter(F.col("table_name").isNotNull()).select(
-        "table_name",
-        F.coalesce("reason", F.lit("input")).alias("reason"),
-        F.col("rows").cast("bigint").alias("rows"),
-    )
-    lines = _transaction_outcome_counts(raw_transactions).select(
-        F.lit("transactions").alias("table_name"), "reason", F.col("rows").cast("bigint").alias("rows")
+def _dimension_outcome_counts(tagged: DataFrame, reasons: tuple[str, ...]) -> DataFrame:
+    """(reason, rows) of a tagged dimension; 'input' and 'kept' are there for an empty one too."""
+    counts = tagged.agg(
+        F.count(F.lit(1)).alias("input"), F.count_if(F.col("reason").isNull()).alias("kept"), *(F.count_if(F.col("reason") == r).alias(r) for r in reasons)
     )
-    return dims.unionByName(lines)
+    outcomes = F.array(*(F.struct(F.lit(r).alias("reason"), F.col(r).alias("rows")) for r in ("input", "kept", *reasons)))
+    return counts.select(F.inline(outcomes)).filter(F.col("reason").isin("input", "kept") | (F.col("rows") > 0))
+
+
+def cleaning_audit(raw_customers: DataFrame, raw_products: DataFrame, raw_transactions: DataFrame) -> DataFrame:
+    """Rows in ('input'), kept ('kept') and removed per reason, per table."""
+    counts = {
+        "customers": _dimension_outcome_counts(tag_customers(raw_customers), CUSTOMER_REASONS),
+        "products": _dimension_outcome_counts(tag_products(raw_products), PRODUCT_REASONS),
+        "transactions": _transaction_outcome_counts(raw_transactions),
+    }
+    named = [df.select(F.lit(name).alias("table_name"), "reason", F.col("rows").cast("bigint").alias("rows")) for name, df in counts.items()]
+    return named[0].unionByName(named[1]).unionByName(named[2])
 
 
 # ---------------------------------------------------------------- single-rule views

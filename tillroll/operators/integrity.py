@@ -39,16 +39,18 @@ def product_orphans(transactions: DataFrame, products: DataFrame) -> DataFrame:
     return transactions.join(_keys(products, "product_id"), "product_id", "left_anti").select(*transactions.columns)
 
 
-def flag_membership(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines with ``has_customer`` and ``has_product`` flags, in one pass.
+def _flagged_pairs(transactions: DataFrame, customers: DataFrame, products: DataFrame, *measures: F.Column) -> DataFrame:
+    """Per (customer, product): ``lines``, the ``measures`` and whether each of the two is known.
 
-    Dimension keys are made distinct first, so the left joins keep exactly one
-    output row per line.
+    Lines are summed up before the joins, so a heavily used customer brings at
+    most one row per product to them. Dimension keys are made distinct, so the
+    left joins keep each pair once.
     """
+    pairs = transactions.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("lines"), *measures)
     cust = _keys(customers, "customer_id").distinct().withColumn("has_customer", F.lit(True))
     prod = _keys(products, "product_id").distinct().withColumn("has_product", F.lit(True))
     return (
-        transactions.join(cust, "customer_id", "left")
+        pairs.join(cust, "customer_id", "left")
         .join(prod, "product_id", "left")
         .withColumn("has_customer", F.coalesce("has_customer", F.lit(False)))
         .withColumn("has_product", F.coalesce("has_product", F.lit(False)))
@@ -57,26 +59,29 @@ def flag_membership(transactions: DataFrame, customers: DataFrame, products: Dat
 
 def integrity_report(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Orphan, valid and total counts; a line orphaned both ways counts twice."""
-    flagged = flag_membership(transactions.select("customer_id", "product_id"), customers, products)
-    return flagged.agg(
-        F.count_if(~F.col("has_customer")).alias("orphaned_customer_transactions"),
-        F.count_if(~F.col("has_product")).alias("orphaned_product_transactions"),
-        F.count_if(F.col("has_customer") & F.col("has_product")).alias("valid_transactions"),
-        F.count(F.lit(1)).alias("total_transactions"),
+
+    def lines(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("lines"))), F.lit(0))
+
+    return _flagged_pairs(transactions, customers, products).agg(
+        lines(~F.col("has_customer")).alias("orphaned_customer_transactions"),
+        lines(~F.col("has_product")).alias("orphaned_product_transactions"),
+        lines(F.col("has_customer") & F.col("has_product")).alias("valid_transactions"),
+        lines(F.lit(True)).alias("total_transactions"),
     )
 
 
 def orphan_revenue_loss(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Lines and amount lost per orphan kind: 'customer', 'product' or 'both'."""
-    flagged = flag_membership(transactions.select("customer_id", "product_id", "amount"), customers, products)
+    flagged = _flagged_pairs(transactions, customers, products, F.sum("amount").alias("amount"))
     kind = (
         F.when(~F.col("has_customer") & ~F.col("has_product"), F.lit("both"))
         .when(~F.col("has_customer"), F.lit("customer"))
         .when(~F.col("has_product"), F.lit("product"))
     )
-    lost = flagged.select(kind.alias("kind"), "amount").filter(F.col("kind").isNotNull())
+    lost = flagged.select(kind.alias("kind"), "lines", "amount").filter(F.col("kind").isNotNull())
     per_kind = lost.groupBy("kind").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("amount").cast("decimal(20,2)").alias("amount")
+        F.sum("lines").alias("lines"), F.sum("amount").cast("decimal(20,2)").alias("amount")
     )
     spark = transactions.sparkSession
     kinds = spark.createDataFrame([("customer",), ("product",), ("both",)], "kind string")

@@ -8,7 +8,7 @@ very active customer costs one partial row per task, not one hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import half_up_mean, month_label, value_segment
@@ -133,22 +133,17 @@ def customer_category_revenue(valid: DataFrame, products: DataFrame) -> DataFram
 def cohort_monthly_revenue(valid: DataFrame) -> DataFrame:
     """Revenue by first-purchase month (cohort) and activity month.
 
-    The cohort is a per-customer aggregate joined back on customer_id; both
-    sides are partitioned by customer_id, so the join reuses that shuffle.
+    Lines are summed up by customer and month first, so that finding a
+    customer's first month takes one row per month, however much they buy.
     """
-    lines = valid.select("customer_id", "transaction_date", "amount")
-    cohorts = lines.groupBy("customer_id").agg(
-        month_label(F.min("transaction_date")).alias("cohort_month")
+    monthly = valid.groupBy("customer_id", month_label("transaction_date").alias("month")).agg(
+        _money_sum().alias("amount"), F.count(F.lit(1)).alias("lines")
     )
+    first_month = F.min("month").over(Window.partitionBy("customer_id"))
     return (
-        lines.join(cohorts, "customer_id")
-        .withColumn("month", month_label("transaction_date"))
+        monthly.withColumn("cohort_month", first_month)
         .groupBy("cohort_month", "month")
-        .agg(
-            F.count_distinct("customer_id").alias("customers"),
-            _money_sum().alias("revenue"),
-            F.count(F.lit(1)).alias("transaction_count"),
-        )
+        .agg(F.count(F.lit(1)).alias("customers"), _money_sum().alias("revenue"), F.sum("lines").alias("transaction_count"))
     )
 
 
@@ -166,7 +161,7 @@ def days_to_first_purchase(customers: DataFrame, valid: DataFrame) -> DataFrame:
 def inactive_customers(customers: DataFrame, valid: DataFrame) -> DataFrame:
     """Clean customers with no valid line, newest registration first."""
     return (
-        customers.join(valid.select("customer_id"), "customer_id", "left_anti")
+        customers.join(valid.select("customer_id").distinct(), "customer_id", "left_anti")
         .select("customer_id", "first_name", "last_name", "email", "registration_date")
         .orderBy(F.desc("registration_date"), "customer_id")
     )

@@ -93,14 +93,14 @@ def write_json_document(df: DataFrame, path: str) -> None:
 def write_clustered(df: DataFrame, path: str, partition_col: str, sort_cols: list[str], partitions: int | None = None) -> None:
     """Partition by ``partition_col`` and order rows within files by ``sort_cols``.
 
-    Range partitioning on (partition_col, first sort key) spreads a large
-    partition value over many tasks instead of one, and each task writes
+    Range partitioning on all these columns spreads a large partition value,
+    and a heavily used first sort key, over many tasks, and each task writes
     sorted files for only a few partition values.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartitionByRange(n, F.col(partition_col), F.col(sort_cols[0]))
+        df.repartitionByRange(n, partition_col, *sort_cols)
         .sortWithinPartitions(partition_col, *sort_cols)
         .write.mode("overwrite")
         .partitionBy(partition_col)
