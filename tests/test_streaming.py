@@ -48,11 +48,11 @@ def test_revenue_stream_retracts_displaced_lines(spark, tmp_path):
     customers = clean_customers(b.customers(spark, [(1, "A", "B", "a@x.com", "2020-01-01"), (2, "C", "D", "c@x.com", "2020-01-01")]))
     products = clean_products(b.products(spark, [(100, "P", "toys", "5.00")]))
     late_shard.coalesce(1).write.mode("append").parquet(landing)
-    st.stream_customer_revenue(spark, landing, customers, products, table, ckpt)
+    st.stream_clean_transactions(spark, landing, table, ckpt)
     early_shard.coalesce(1).write.mode("append").parquet(landing)
-    st.stream_customer_revenue(spark, landing, customers, products, table, ckpt)
+    st.stream_clean_transactions(spark, landing, table, ckpt)
     batch = customer_revenue(valid_transactions(clean_transactions(late_shard.unionByName(early_shard)), customers, products))
-    assert_same(st.read_revenue_table(spark, table).collect(), batch.collect())
+    assert_same(st.read_customer_revenue(spark, table, customers, products).collect(), batch.collect())
 
 
 def test_redelivered_lines_dropped(spark, tmp_path):
@@ -63,3 +63,13 @@ def test_redelivered_lines_dropped(spark, tmp_path):
     st.stream_redelivery_dedup(spark, landing, table, ckpt, files_per_trigger=1)
     got = st.read_lines_table(spark, table).collect()
     assert len(got) == 6 and len({(r.source_file, r.line_no) for r in got}) == 6
+
+
+def test_new_line_that_lands_days_late_is_kept(spark, tmp_path):
+    landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "lines", "ckpt"))
+    for day in (dt.date(2024, 1, 11), DAY):  # the older day's file arrives nine days late, then once more
+        b.transactions(spark, [(day.day, 1, 100, "2024-01-01", "1", "5.00")], day=day).coalesce(1).write.mode("append").parquet(landing)
+        st.stream_redelivery_dedup(spark, landing, table, ckpt)
+    b.transactions(spark, [(DAY.day, 1, 100, "2024-01-01", "1", "5.00")], day=DAY).coalesce(1).write.mode("append").parquet(landing)
+    st.stream_redelivery_dedup(spark, landing, table, ckpt)
+    assert sorted(r.transaction_id for r in st.read_lines_table(spark, table).collect()) == [2, 11]

@@ -1,40 +1,38 @@
 """Streaming cleaning, revenue and redelivery handling for raw sales lines.
 
 Sales lines arrive as a stream of landed files. Arrival order is not file
-order (shards of one landing day interleave), yet duplicates must keep the
-line that is *first in file order*, and the positivity filter applies after
-duplicate removal. So the stream keeps, per duplicate key, the current
-winner in Spark's state store and emits change events: ``op = +1`` for a new
-winner and ``op = -1`` for the winner it displaced. Every sink below is an
-append-only table partitioned by micro-batch id and written idempotently (a
-replayed batch overwrites its own partition), so a restart from the
-checkpoint neither loses nor double-counts rows. Reading a sink nets the
-events out.
+order (shards of one landing day interleave), yet duplicates must keep the line
+that is *first in file order*, and the positivity filter applies after
+duplicate removal. So a streaming aggregate holds the first line so far of each
+duplicate key, and every micro-batch stores the keys whose first line it
+changed or touched. Readers take the first stored line of each key, and revenue
+is summed up from those lines.
+
+Stored tables are partitioned by micro-batch id and a replayed batch overwrites
+its own partitions, so a restart from the checkpoint neither loses nor
+double-counts rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillroll.functions import month_label
-from tillroll.operators.cleaning import DUPLICATE_KEY, TRANSACTION_COLUMNS, parse_transactions
+from tillroll.operators.cleaning import DUPLICATE_KEY, FILE_ORDER, TRANSACTION_COLUMNS, parse_transactions
+from tillroll.operators.integrity import valid_transactions
+from tillroll.operators.revenue import customer_revenue
+from tillroll.sinks.files import child_names
 from tillroll.sinks.tables import overwrite_partitions
 
 RAW_TRANSACTION_SCHEMA = (
     "transaction_id bigint, customer_id bigint, product_id bigint, transaction_date string, quantity string, "
     "amount string, batch_date date, source_file string, line_no bigint, ingested_at timestamp"
 )
-WINNER_STATE = "source_file string, line_no bigint, transaction_id bigint, quantity bigint, batch_date date"
-EVENT_SCHEMA = (
-    "op int, transaction_id bigint, customer_id bigint, product_id bigint, transaction_date date, "
-    "quantity bigint, amount decimal(10,2), batch_date date, source_file string, line_no bigint"
+FIRST_LINE_SCHEMA = (
+    "customer_id bigint, product_id bigint, transaction_date date, amount decimal(10,2), "
+    "first struct<source_file: string, line_no: bigint, transaction_id: bigint, quantity: bigint, batch_date: date>, batch_id bigint"
 )
-_EVENT_COLUMNS = [c.split()[0] for c in EVENT_SCHEMA.split(", ")]
 
 
 def read_landing_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -45,72 +43,11 @@ def read_landing_stream(spark: SparkSession, path: str, files_per_trigger: int |
     return reader.parquet(path)
 
 
-def _track_winner(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the first line in file order for one duplicate key; emit changes."""
-    best = None
-    for pdf in batches:
-        first = pdf.sort_values(["source_file", "line_no"], kind="stable").iloc[0]
-        if best is None or (first["source_file"], first["line_no"]) < (best["source_file"], best["line_no"]):
-            best = first
-    old = state.get if state.exists else None
-    if best is None or (old is not None and (old[0], old[1]) <= (best["source_file"], best["line_no"])):
-        return
-    customer_id, product_id, transaction_date, amount = key
-    rows = []
-    if old is not None:
-        rows.append((-1, old[2], customer_id, product_id, transaction_date, old[3], amount, old[4], old[0], old[1]))
-    rows.append(
-        (
-            1,
-            best["transaction_id"],
-            customer_id,
-            product_id,
-            transaction_date,
-            None if pd.isna(best["quantity"]) else int(best["quantity"]),
-            amount,
-            best["batch_date"],
-            best["source_file"],
-            int(best["line_no"]),
-        )
-    )
-    state.update(
-        (best["source_file"], int(best["line_no"]), int(best["transaction_id"]),
-         None if pd.isna(best["quantity"]) else int(best["quantity"]), best["batch_date"])
-    )
-    yield pd.DataFrame(rows, columns=_EVENT_COLUMNS)
-
-
-def winner_changes(raw_stream: DataFrame) -> DataFrame:
-    """Change events of the keep-first winner per duplicate key.
-
-    Only lines that pass the entry and date rules compete, as in batch
-    cleaning. State holds one small row per duplicate key.
-    """
-    candidates = parse_transactions(raw_stream).filter(F.col("entry_ok") & F.col("date_ok"))
-    return (
-        candidates.select(*TRANSACTION_COLUMNS, "batch_date", "source_file", "line_no")
-        .groupBy(*DUPLICATE_KEY)
-        .applyInPandasWithState(_track_winner, EVENT_SCHEMA, WINNER_STATE, "append", GroupStateTimeout.NoTimeout)
-    )
-
-
-def positive_events(events: DataFrame) -> DataFrame:
-    """Events of winners that pass the positivity rule (it depends on the row only)."""
-    return events.filter(F.coalesce((F.col("quantity") > 0) & (F.col("amount") > 0), F.lit(False)))
-
-
-def _batch_partition_writer(path: str, shape=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch if shape is None else shape(batch)
-        overwrite_partitions(out.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"])
-
-    return write
-
-
 def _run(stream: DataFrame, sink_writer, checkpoint: str, name: str) -> None:
     query = (
         stream.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
+        .outputMode("update")
         .trigger(availableNow=True)
         .foreachBatch(sink_writer)
         .start()
@@ -123,128 +60,83 @@ def _run(stream: DataFrame, sink_writer, checkpoint: str, name: str) -> None:
 # ---------------------------------------------------------------- clean lines
 
 
+def first_lines(raw_stream: DataFrame) -> DataFrame:
+    """The first line in file order of each duplicate key.
+
+    Only lines that pass the entry and date rules compete, as in batch
+    cleaning. State holds one small row per duplicate key. The file position
+    leads the struct, so its minimum is the first line.
+    """
+    candidates = parse_transactions(raw_stream).filter(F.col("entry_ok") & F.col("date_ok"))
+    return candidates.groupBy(*DUPLICATE_KEY).agg(F.min(F.struct(*FILE_ORDER, "transaction_id", "quantity", "batch_date")).alias("first"))
+
+
 def stream_clean_transactions(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
-    """Clean landed lines into ``table`` (change events), restartable from ``checkpoint``."""
-    events = positive_events(winner_changes(read_landing_stream(spark, landing, files_per_trigger)))
-    _run(events, _batch_partition_writer(table), checkpoint, "clean_transactions")
+    """Clean landed lines into ``table``, restartable from ``checkpoint``."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, ["batch_id"])
+
+    _run(first_lines(read_landing_stream(spark, landing, files_per_trigger)), write, checkpoint, "clean_transactions")
 
-def read_clean_table(spark: SparkSession, table: str) -> DataFrame:
-    """The clean lines held by a change-event table: rows whose events net to +1."""
-    events = spark.read.schema(EVENT_SCHEMA + ", batch_id bigint").parquet(table)
-    net = events.groupBy("source_file", "line_no").agg(
-        F.sum("op").alias("_net"), F.max_by(F.struct(*TRANSACTION_COLUMNS), F.col("op")).alias("_row")
-    )
-    return net.filter(F.col("_net") > 0).select("_row.*")
+
+def read_clean_table(spark: SparkSession, table: str, with_landing_day: bool = False) -> DataFrame:
+    """The clean lines in a table that ``stream_clean_transactions`` keeps."""
+    stored = spark.read.schema(FIRST_LINE_SCHEMA).parquet(table)
+    lines = stored.groupBy(*DUPLICATE_KEY).agg(F.min("first").alias("first")).select(*DUPLICATE_KEY, "first.*")
+    return lines.filter((F.col("quantity") > 0) & (F.col("amount") > 0)).select(*TRANSACTION_COLUMNS, *(["batch_date"] if with_landing_day else []))
 
 
 # ---------------------------------------------------------------- revenue
 
 
-def _valid_events(events: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Events of lines whose customer and product are among the static clean tables."""
-    return (
-        positive_events(events)
-        .join(customers.select("customer_id").filter(F.col("customer_id").isNotNull()), "customer_id", "left_semi")
-        .join(products.select("product_id").filter(F.col("product_id").isNotNull()), "product_id", "left_semi")
-    )
+def read_customer_revenue(spark: SparkSession, table: str, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per customer from the lines cleaned so far."""
+    return customer_revenue(valid_transactions(read_clean_table(spark, table), customers, products))
 
 
-def stream_customer_revenue(
-    spark: SparkSession,
-    landing: str,
-    customers: DataFrame,
-    products: DataFrame,
-    table: str,
-    checkpoint: str,
-    files_per_trigger: int | None = None,
-) -> None:
-    """Running revenue per customer: per micro-batch deltas, netted on read."""
-    events = _valid_events(winner_changes(read_landing_stream(spark, landing, files_per_trigger)), customers, products)
-
-    def deltas(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("customer_id").agg(
-            F.sum(F.col("op") * F.col("amount")).cast("decimal(20,2)").alias("amount_delta"),
-            F.sum("op").cast("bigint").alias("count_delta"),
-        )
-
-    _run(events, _batch_partition_writer(table, deltas), checkpoint, "customer_revenue")
-
-
-def read_revenue_table(spark: SparkSession, table: str) -> DataFrame:
-    deltas = spark.read.schema("customer_id bigint, amount_delta decimal(20,2), count_delta bigint, batch_id bigint").parquet(table)
-    totals = deltas.groupBy("customer_id").agg(
-        F.sum("amount_delta").cast("decimal(20,2)").alias("total_amount"),
-        F.sum("count_delta").cast("bigint").alias("transaction_count"),
-    )
-    return totals.filter(F.col("transaction_count") > 0)
-
-
-# ---------------------------------------------------------------- monthly revenue with a lateness cut-off
-
-
-def stream_monthly_revenue(
-    spark: SparkSession,
-    landing: str,
-    customers: DataFrame,
-    products: DataFrame,
-    table: str,
-    checkpoint: str,
-    late_after_days: int = 30,
-    files_per_trigger: int | None = None,
-) -> None:
-    """Monthly revenue by sale month; lines landing over ``late_after_days`` after the sale
-    are left out of revenue and counted in ``late_lines`` (the side output)."""
-    events = _valid_events(winner_changes(read_landing_stream(spark, landing, files_per_trigger)), customers, products)
-
-    def deltas(batch: DataFrame) -> DataFrame:
-        late = F.datediff("batch_date", "transaction_date") > late_after_days
-        return batch.groupBy(month_label("transaction_date").alias("month")).agg(
-            F.sum(F.when(~late, F.col("op") * F.col("amount")).otherwise(0)).cast("decimal(20,2)").alias("revenue_delta"),
-            F.sum(F.when(~late, F.col("op")).otherwise(0)).cast("bigint").alias("count_delta"),
-            F.sum(F.when(late, F.col("op")).otherwise(0)).cast("bigint").alias("late_delta"),
-        )
-
-    _run(events, _batch_partition_writer(table, deltas), checkpoint, "monthly_revenue")
-
-
-def read_monthly_table(spark: SparkSession, table: str) -> DataFrame:
-    deltas = spark.read.schema(
-        "month string, revenue_delta decimal(20,2), count_delta bigint, late_delta bigint, batch_id bigint"
-    ).parquet(table)
-    months = deltas.groupBy("month").agg(
-        F.sum("revenue_delta").cast("decimal(20,2)").alias("monthly_revenue"),
-        F.sum("count_delta").cast("bigint").alias("transaction_count"),
-        F.sum("late_delta").cast("bigint").alias("late_lines"),
+def read_monthly_revenue(spark: SparkSession, table: str, customers: DataFrame, products: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Monthly revenue by sale month from the lines cleaned so far.
+
+    Lines that landed over ``late_after_days`` after the sale are left out of
+    revenue and counted in ``late_lines``.
+    """
+    valid = valid_transactions(read_clean_table(spark, table, with_landing_day=True), customers, products)
+    late = F.datediff("batch_date", "transaction_date") > late_after_days
+    return valid.groupBy(month_label("transaction_date").alias("month")).agg(
+        F.sum(F.when(late, F.lit(0)).otherwise(F.col("amount"))).cast("decimal(20,2)").alias("monthly_revenue"),
+        F.count_if(~late).alias("transaction_count"),
+        F.count_if(late).alias("late_lines"),
     )
-    return months.filter((F.col("transaction_count") > 0) | (F.col("late_lines") > 0))
 
 
 # ---------------------------------------------------------------- redelivered lines
 
 
-def stream_redelivery_dedup(
-    spark: SparkSession,
-    landing: str,
-    table: str,
-    checkpoint: str,
-    redelivery_window: str = "2 days",
-    files_per_trigger: int | None = None,
-) -> None:
-    """Drop lines delivered twice (same source_file and line_no).
+def stream_redelivery_dedup(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
+    """Drop lines delivered twice (same source_file and line_no), however late either copy arrives.
 
-    A redelivered line is an exact copy, so it carries the original's
-    ``ingested_at``; state for a line is kept until the event-time watermark
-    passes ``ingested_at`` plus ``redelivery_window``, which bounds it.
+    A copy belongs to the same landing day as its original, so the lines
+    already stored for a micro-batch's landing days are all that it needs to
+    be compared with. No state is held between micro-batches.
     """
-    lines = (
-        read_landing_stream(spark, landing, files_per_trigger)
-        .withWatermark("ingested_at", redelivery_window)
-        .dropDuplicatesWithinWatermark(["source_file", "line_no"])
-    )
-    _run(lines, _batch_partition_writer(table), checkpoint, "redelivery_dedup")
+    line = ["batch_date", *FILE_ORDER]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(line)
+        if child_names(spark, table):
+            days = [r["batch_date"] for r in batch.select("batch_date").distinct().collect()]
+            stored = _stored_lines(spark, table).filter(F.col("batch_date").isin(days) & (F.col("batch_id") < batch_id))
+            new = new.join(stored.select(*line), line, "left_anti")
+        overwrite_partitions(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, ["batch_date", "batch_id"])
+
+    _run(read_landing_stream(spark, landing, files_per_trigger), write, checkpoint, "redelivery_dedup")
+
+
+def _stored_lines(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.schema(RAW_TRANSACTION_SCHEMA + ", batch_id bigint").parquet(table)
 
 
 def read_lines_table(spark: SparkSession, table: str) -> DataFrame:
-    cols = [c.split()[0] for c in RAW_TRANSACTION_SCHEMA.split(", ")]
-    return spark.read.schema(RAW_TRANSACTION_SCHEMA + ", batch_id bigint").parquet(table).select(*cols)
+    """The lines in a table that ``stream_redelivery_dedup`` keeps."""
+    return _stored_lines(spark, table).select(*(c.split()[0] for c in RAW_TRANSACTION_SCHEMA.split(", ")))
