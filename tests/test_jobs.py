@@ -10,8 +10,8 @@ import builders as b
 from helpers import assert_same
 from tillroll.operators import quality
 from tillroll.operators.cleaning import clean_transactions
-from tillroll.plans import incremental
-from tillroll.plans.batch import run_batch
+from tillroll.plans import daily, incremental
+from tillroll.plans.batch import run_batch, run_csv_batch
 from tillroll.sinks.store import RunStore
 from tillroll.sinks.tables import create_if_absent, read_table
 from tillroll.sources.raw import BatchWindow, read_raw_tables
@@ -97,7 +97,7 @@ def test_create_if_absent_never_replaces(spark, tmp_path):
 def test_snapshot_same_date_overwrites(spark, two_days, tmp_path):
     store = RunStore(spark, str(tmp_path / "s"))
     assert store.archive(["customer_revenue"], D2) == []  # nothing before the first run
-    run_batch(spark, read_raw_tables(spark, two_days, BatchWindow.through(D1)), store, "r1")
+    run_batch(spark, read_raw_tables(spark, two_days, BatchWindow.through(D1)), store, "r1", run_date=D1)
     store.archive(["customer_revenue"], D2)
     store.archive(["customer_revenue"], D2)
     snap = store.read_archive("customer_revenue")
@@ -123,3 +123,96 @@ def test_backfill_keeps_last_day_values(spark, two_days, tmp_path):
     incremental.replay(spark, two_days, root, stop_after=1)
     out = {r.customer_id: (r.total_amount, r.transaction_count, r.last_batch_date) for r in incremental.replay(spark, two_days, root).collect()}
     assert out == {1: (Decimal("10.00"), 1, D1), 2: (Decimal("7.00"), 1, D2)}
+
+
+def _day(spark, day, *rows):
+    return b.transactions(spark, list(rows), day=day)
+
+
+def _add_lines(lines, landing):
+    lines.write.mode("append").parquet(f"{landing}/raw_transactions.parquet")
+
+
+@pytest.mark.parametrize("step", ["day", "month"])
+def test_day_that_lands_late_is_loaded_and_later_days_redone(spark, two_days, tmp_path, step):
+    load, replay = str(tmp_path / "load"), str(tmp_path / "replay")
+    incremental.incremental_load(spark, two_days, load, step)
+    incremental.replay(spark, two_days, replay, step)
+    # Line 9 comes before line 3 in file order and has the same key, so it takes its place.
+    _add_lines(_day(spark, dt.date(2024, 6, 20), (9, 2, 100, "2024-06-30", "1", "7.00"), (10, 1, 100, "2024-06-19", "1", "3.00")), two_days)
+    got = incremental.incremental_load(spark, two_days, load, step)
+    assert sorted(r.transaction_id for r in got.collect()) == [1, 2, 9, 10]
+    assert_same(got.collect(), clean_transactions(read_raw_tables(spark, two_days).transactions).collect())
+    assert _revenue(incremental.replay(spark, two_days, replay, step)) == {1: (Decimal("3.00"), 1), 2: (Decimal("7.00"), 1)}
+
+
+def test_stop_between_write_and_log_changes_nothing(spark, two_days, tmp_path, monkeypatch):
+    jobs = {str(tmp_path / "load"): incremental.incremental_load, str(tmp_path / "replay"): incremental.replay}
+    for root, job in jobs.items():
+        before = job(spark, two_days, root, stop_after=1).collect()
+        with monkeypatch.context() as stopped:
+            stopped.setattr(incremental.DayLog, "record", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+            with pytest.raises(RuntimeError, match="stopped"):
+                job(spark, two_days, root)
+        assert_same(job(spark, two_days, root, stop_after=0).collect(), before)
+        assert_same(job(spark, two_days, root).collect(), job(spark, two_days, root + "-anew").collect())
+
+
+def test_logged_day_can_be_redone(spark, two_days, tmp_path):
+    root = str(tmp_path / "load")
+    incremental.incremental_load(spark, two_days, root)
+    _add_lines(b.transactions(spark, [(9, 1, 100, "2024-05-29", "1", "4.00")], day=D1, source=f"dt={D1}/transactions-001.csv"), two_days)
+    assert incremental.incremental_load(spark, two_days, root).count() == 3
+    assert incremental.incremental_load(spark, two_days, root, redo_from=D1).count() == 4
+
+
+def test_daily_run_for_an_earlier_date_ignores_later_ones(spark, two_days, tmp_path):
+    store = RunStore(spark, str(tmp_path / "s"))
+    daily.daily_run(spark, two_days, store, D2)
+    row = daily.daily_run(spark, two_days, store, D1).first()
+    assert (row.revenue_records_count, row.total_revenue) == (2, Decimal("30.00"))
+    assert _revenue(store.current("customer_revenue")) == {1: (Decimal("10.00"), 1), 2: (Decimal("27.00"), 2)}
+
+
+def test_rerun_of_a_date_archives_the_run_before_it_and_may_fail(spark, two_days, tmp_path):
+    store = RunStore(spark, str(tmp_path / "s"))
+    for date in (D1, D2, D2):
+        daily.daily_run(spark, two_days, store, date)
+    snapshot = _revenue(store.read_archive("customer_revenue"))
+    assert snapshot == {1: (Decimal("10.00"), 1), 2: (Decimal("20.00"), 1)}
+    current = store.current_run()
+    no_email = str(tmp_path / "bad")  # no customer passes, so the gates fail
+    raw = read_raw_tables(spark, two_days)
+    b.write_landing(raw.customers.withColumn("email", F.lit("none")), raw.products, raw.transactions, no_email)
+    with pytest.raises(quality.QualityGateError):
+        daily.daily_run(spark, no_email, store, D2)
+    assert store.current_run() == current and _revenue(store.current("customer_revenue"))[2] == (Decimal("27.00"), 2)
+
+
+def test_published_run_is_never_written_again(spark, two_days, tmp_path):
+    store = RunStore(spark, str(tmp_path / "s"))
+    run_batch(spark, read_raw_tables(spark, two_days), store, "r1")
+    with pytest.raises(ValueError, match="published"):
+        run_batch(spark, read_raw_tables(spark, two_days), store, "r1")
+
+
+def test_batch_job_from_csv_files(spark, tmp_path):
+    texts = {
+        "customers": "customer_id,first_name,last_name,email,registration_date\n1,A,B,a@x.com,2020-01-01\n2,C,D,none,2020-01-01\n",
+        "products": "product_id,product_name,category,price\n100,P,toys,5.00\n",
+        "transactions": "amount,transaction_id,customer_id,product_id,transaction_date,quantity\n"
+        "10.00,1,1,100,2024-05-30,1\n2.50,2,1,100,2024-05-30,2\n9.00,3,2,100,2024-05-30,1\n1,4,1,100,bad,1\n1,5,1,100,2024-05-30,1,extra\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / f"{name}.csv").write_text(text)
+    store = RunStore(spark, str(tmp_path / "s"))
+    run = run_csv_batch(spark, {n: str(tmp_path / n) for n in texts}, store, "r1", dt.datetime(2024, 6, 1, 6))
+    assert _revenue(run.revenue) == {1: (Decimal("12.50"), 2)}
+    csv = spark.read.text(store.run_path("r1", "exports/customer_revenue_csv"))
+    assert {r.value for r in csv.collect()} == {"customer_id,total_amount,transaction_count", "1,12.50,2"}
+    assert [(r.table_name, r.line_no) for r in run.table("csv_rejects").collect()] == [("transactions", 6)]
+    rejects = {(r.table_name, r.record_id, r.reason) for r in run.table("rejects").collect()}
+    assert rejects == {("customers", 2, "invalid_email"), ("transactions", 4, "invalid_date")}
+    for table, kept, rows in (("customers", "customers", 2), ("products", "products", 1), ("transactions", "clean_transactions", 4)):
+        assert run.table(kept).count() + run.table("rejects").filter(F.col("table_name") == table).count() == rows

@@ -4,8 +4,8 @@ One run:
 
 1. clean customers, products and sales lines; keep lines valid against both
    clean dimensions;
-2. replace-load ``customers``, ``products`` and ``transactions`` into the
-   run's own folder, then continue from the *stored* tables (a lineage cut:
+2. replace-load ``customers``, ``products``, ``transactions`` and the
+   ``rejects`` (every dropped row and why) into the run's own folder, then continue from the *stored* tables (a lineage cut:
    later steps survive lost executors without recomputing the cleaning);
 3. compute per-customer revenue and merge it with the previous current run's
    revenue table (``upsert``: new totals replace old ones by customer, other
@@ -15,7 +15,8 @@ One run:
 5. publish the run (optionally only after the quality gates pass).
 
 Every step is deterministic and writes only inside the run's folder, so a
-stopped run can simply be rerun with the same id.
+stopped run can simply be rerun with the same id. A published run can't: its
+outputs may be current.
 """
 
 from __future__ import annotations
@@ -27,15 +28,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import integrity, quality
+from tillroll.operators.cleaning import rejected_rows
 from tillroll.operators.revenue import REVENUE_COLUMNS, customer_revenue
 from tillroll.plans.star import Star
 from tillroll.sinks.store import RunStore
 from tillroll.sinks.tables import export_csv, replace_table, upsert_by_key, write_text_lines
+from tillroll.sources.csv_extract import landing_tables, read_extracts
 from tillroll.sources.raw import RawTables
 
 STAR_TABLES = ("customers", "products", "transactions", "customer_revenue")
 # Title of the text summary; the run timestamp follows the dash.
-SUMMARY_TITLE = "ETL Pipeline Summary - "
+SUMMARY_TITLE = "Sales batch run - "
 SUMMARY_RULE = "=" * 50
 SUMMARY_KEYS = (
     "customers_count",
@@ -87,6 +90,15 @@ def write_summary_report(summary: DataFrame, path: str, generated_at: dt.datetim
     return lines
 
 
+def store_clean_tables(raw: RawTables, store: RunStore, run_id: str) -> None:
+    """Write the clean tables of a run and, beside them, the rows that cleaning dropped."""
+    star = Star(raw)
+    replace_table(star.customers, store.run_path(run_id, "customers"))
+    replace_table(star.products, store.run_path(run_id, "products"))
+    replace_table(star.transactions, store.run_path(run_id, "clean_transactions"))
+    replace_table(rejected_rows(raw.customers, raw.products, raw.transactions), store.run_path(run_id, "rejects"))
+
+
 def run_batch(
     spark: SparkSession,
     raw: RawTables,
@@ -95,26 +107,28 @@ def run_batch(
     mode: str = "upsert",
     generated_at: dt.datetime | None = None,
     publish: str = "after_gates",
+    run_date: dt.date | None = None,
 ) -> BatchRun:
     """Run the batch job into ``store`` under ``run_id``.
 
     ``publish`` is 'after_gates' (default: raise ``QualityGateError`` and
     leave the previous run current when a gate fails), 'always' or 'never'.
+    Revenue is merged onto the current run's or, with a ``run_date``, onto the
+    latest run dated before it.
     """
     if mode not in ("upsert", "replace"):
         raise ValueError("mode must be 'upsert' or 'replace'")
+    if store.is_published(run_id):
+        raise ValueError(f"run {run_id} is published; use a new run id")
     generated_at = generated_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    star = Star(raw)
 
-    replace_table(star.customers, store.run_path(run_id, "customers"))
-    replace_table(star.products, store.run_path(run_id, "products"))
-    replace_table(star.transactions, store.run_path(run_id, "clean_transactions"))
+    store_clean_tables(raw, store, run_id)
     customers, products, clean = (store.read(run_id, t) for t in ("customers", "products", "clean_transactions"))
     replace_table(integrity.valid_transactions(clean, customers, products), store.run_path(run_id, "transactions"))
     valid = store.read(run_id, "transactions")
 
     new_revenue = customer_revenue(valid)
-    previous = store.current_run(excluding=run_id)
+    previous = store.current_run(before=run_date)
     if mode == "upsert" and previous is not None and store.has(previous, "customer_revenue"):
         revenue = upsert_by_key(store.read(previous, "customer_revenue").select(*REVENUE_COLUMNS), new_revenue, "customer_id")
     else:
@@ -122,7 +136,7 @@ def run_batch(
     replace_table(revenue, store.run_path(run_id, "customer_revenue"))
     revenue = store.read(run_id, "customer_revenue")
 
-    export_csv(revenue.orderBy("customer_id"), store.run_path(run_id, "exports/customer_revenue_csv"))
+    export_csv(revenue, store.run_path(run_id, "exports/customer_revenue_csv"))
     summary = quality.data_summary(customers, products, valid, revenue)
     replace_table(summary, store.run_path(run_id, "data_summary"))
     summary = store.read(run_id, "data_summary")
@@ -137,7 +151,20 @@ def run_batch(
 
     if publish == "after_gates":
         quality.enforce_gates(gates)
-        store.publish(run_id)
+        store.publish(run_id, run_date)
     elif publish == "always":
-        store.publish(run_id)
+        store.publish(run_id, run_date)
     return BatchRun(store, run_id, store.read(run_id, "integrity_report"), summary, gates)
+
+
+def run_csv_batch(spark: SparkSession, folders: dict[str, str], store: RunStore, run_id: str, landed_at: dt.datetime, **options) -> BatchRun:
+    """The batch job from headed CSV files.
+
+    ``folders`` names the folder of 'customers', 'products' and
+    'transactions'. Lines that don't fit their header are stored as the run's
+    ``csv_rejects``. ``options`` are those of ``run_batch``.
+    """
+    extracts = read_extracts(spark, folders)
+    if not store.is_published(run_id):
+        replace_table(extracts.rejects, store.run_path(run_id, "csv_rejects"))
+    return run_batch(spark, landing_tables(extracts.rows, landed_at), store, run_id, **options)

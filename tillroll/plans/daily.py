@@ -4,13 +4,16 @@ Steps, in order: check that all three extracts have landed rows by D (fail
 naming every missing one, before anything is written); archive the current
 outputs under D; run the batch job on rows landed by D into the run's own
 folder; apply the quality gates (a failure stops here and the previous run
-stays current); publish; write the JSON quality report. A rerun of a date
-replaces that date's archive partition and run folder.
+stays current); publish; write the JSON quality report. Each attempt has a
+folder of its own. "Current" and "previous" outputs are those of the latest
+run dated before D, so a rerun of a date replaces its archive partition with
+the same content, and a run for an earlier date sees nothing of later ones.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,8 +66,8 @@ def daily_run(spark: SparkSession, data_dir: str, store: RunStore, run_date: dt.
     raw = raw_through(spark, data_dir, run_date)
     check_inputs(landed_inputs(raw))
     store.archive(list(STAR_TABLES), run_date)
-    run_id = f"run-{run_date.isoformat()}"
-    run = run_batch(spark, raw, store, run_id, generated_at=generated_at, publish="after_gates")
+    run_id = f"run-{run_date.isoformat()}-{uuid.uuid4().hex[:12]}"
+    run = run_batch(spark, raw, store, run_id, generated_at=generated_at, run_date=run_date)
     report = quality.quality_report(run.summary, run_date, generated_at)
     write_json_document(report, store.run_path(run_id, "reports/quality_report_json"))
     return run.summary.select(F.lit(run_date).cast("date").alias("execution_date"), *run.summary.columns)
@@ -78,8 +81,7 @@ def input_presence_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scheduled runs for the mid-year and year-end dates; one summary row per run."""
+    """The scheduled run of the year-end date, after the mid-year one; its summary row."""
     store = RunStore(spark, work_location(spark, "scheduled"))
-    first = daily_run(spark, data_dir, store, FIRST_RUN_DATE)
-    second = daily_run(spark, data_dir, store, SECOND_RUN_DATE)
-    return first.unionByName(second)
+    daily_run(spark, data_dir, store, FIRST_RUN_DATE)
+    return daily_run(spark, data_dir, store, SECOND_RUN_DATE)

@@ -31,7 +31,5 @@ SCHEDULED_DAILY_RUN_SQL = (
     "WITH " + run_star("r1", _R1, _R1) + ",\n" + run_star("r2", _R2, _R2) + """,
 up AS (SELECT * FROM r2_customer_revenue UNION ALL SELECT * FROM r1_customer_revenue o
        WHERE NOT EXISTS (SELECT 1 FROM r2_customer_revenue n WHERE n.customer_id = o.customer_id))"""
-    + _summary("r1", "2024-06-30", "r1_customer_revenue")
-    + "\nUNION ALL"
     + _summary("r2", "2024-12-31", "up")
 )

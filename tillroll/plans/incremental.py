@@ -1,27 +1,30 @@
 """Restartable day-by-day jobs over the landing days of the extracts.
 
-Both jobs walk the landing days in ascending order and commit a *step* (one
-day by default, or every day of one calendar month) as one Spark write, then
-append the step's days to a processed-days log. A restart reads the log and
-resumes at the first unprocessed day; redoing a step overwrites exactly its
-own day partitions, so nothing is added twice. Results are defined per day,
-so they do not depend on the step size.
-
-``incremental_daily_load`` cleans each day's sales lines into the stored
-clean table. Duplicate removal sees every earlier day: landing files sort
-by landing day, so all earlier days precede the current one in file order,
-and a line is first in its duplicate group exactly when no earlier day holds
-its key and it is first within its own day.
-
-``backfill_replay`` replays the daily revenue upsert: each day's lines are
-cleaned on their own, checked against the dimensions as they stood that day
-(a customer or product counts from the first day a clean row of it landed),
-and each customer's total and count for that day replace the stored ones.
+Both jobs walk the landing days in ascending order in *steps* (one day by
+default, or the days of one calendar month). Each attempt at a step writes a
+folder of its own, and one entry per day in the log then makes it current. A
+stop before that entry leaves the stored result as it was, and no attempt ever
+writes where another one reads.
+
+A day counts as done when the log holds it and no earlier day was committed
+after it. So a day that lands late is loaded when it appears, and the days
+after it, which may depend on it, are redone.
+
+``incremental_load`` cleans each day's sales lines into the stored clean
+table. Duplicate removal sees every earlier day: landing files sort by landing
+day, so a line is first in its duplicate group exactly when no earlier day
+holds its key and it is first within its own day.
+
+``replay`` replays the daily revenue upsert: each day's lines are cleaned on
+their own, checked against the dimensions as they stood that day (a customer
+or product counts from the first day a clean row of it landed), and each
+customer's total and count for that day replace the stored ones.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,17 +33,22 @@ from tillroll.operators.cleaning import (
     DUPLICATE_KEY,
     FILE_ORDER,
     TRANSACTION_COLUMNS,
-    clean_customers,
-    clean_products,
     dedup_keep_first,
     parse_transactions,
+    tag_customers,
+    tag_products,
 )
-from tillroll.session import work_location
+from tillroll.session import staged, work_location
 from tillroll.sinks.files import child_names
-from tillroll.sinks.tables import overwrite_partitions, read_table, replace_table, upsert_by_key
+from tillroll.sinks.tables import read_table, replace_table, upsert_by_key
 from tillroll.sources.raw import BatchWindow, read_raw
 
-LOG_SCHEMA = "batch_date date, step string, committed_at timestamp"
+LOG_SCHEMA = "batch_date date, attempt string, position bigint"
+FIRSTS_SCHEMA = (
+    "transaction_id bigint, customer_id bigint, product_id bigint, transaction_date date, quantity bigint, "
+    "amount decimal(10,2), source_file string, line_no bigint, is_first boolean, kept boolean, attempt string, batch_date date"
+)
+REVENUE_SCHEMA = "customer_id bigint, total_amount decimal(20,2), transaction_count bigint, last_batch_date date"
 
 
 def landing_days(raw: DataFrame) -> list[dt.date]:
@@ -60,30 +68,47 @@ def plan_steps(days: list[dt.date], step: str = "day") -> list[list[dt.date]]:
 
 
 class DayLog:
-    """Append-only log of processed landing days."""
+    """Append-only log of landing days and the attempt that holds each one's current result."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def processed(self) -> set[dt.date]:
+    def current(self) -> DataFrame:
+        """The latest entry of each landing day."""
         if not child_names(self.spark, self.path):
-            return set()
-        return {r[0] for r in self.spark.read.schema(LOG_SCHEMA).parquet(self.path).select("batch_date").distinct().collect()}
-
-    def record(self, days: list[dt.date], step: str) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = self.spark.createDataFrame([(d, step, now) for d in days], LOG_SCHEMA)
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        entries = self.spark.read.schema(LOG_SCHEMA).parquet(self.path)
+        latest = entries.groupBy("batch_date").agg(F.max(F.struct("position", "attempt")).alias("e"))
+        return latest.select("batch_date", "e.attempt", "e.position")
+
+    def attempts(self) -> dict[dt.date, tuple[int, str]]:
+        """Position and attempt by landing day (one small row per day)."""
+        return {r["batch_date"]: (r["position"], r["attempt"]) for r in self.current().collect()}
+
+    def record(self, days: list[dt.date], attempt: str) -> None:
+        position = max((p for p, _ in self.attempts().values()), default=0) + 1
+        rows = self.spark.createDataFrame([(d, attempt, position) for d in days], LOG_SCHEMA)
         rows.coalesce(1).write.mode("append").parquet(self.path)
 
+    def pending(self, days: list[dt.date], redo_from: dt.date | None = None) -> list[dt.date]:
+        """The days from the first one that is not done, or from ``redo_from`` if that is earlier.
+
+        A step whose days lie on both sides of that point is redone whole,
+        because its result can't be taken apart.
+        """
+        done, newest, start = self.attempts(), 1, len(days)
+        for i, day in enumerate(days):
+            position = done.get(day, (0, ""))[0]
+            if position < newest or (redo_from is not None and day >= redo_from):
+                start = i
+                break
+            newest = position
+        split = {done[d][1] for d in days[start:] if d in done}
+        return days[next((i for i, d in enumerate(days[:start]) if done[d][1] in split), start) :]
 
-def _pending(all_days, log: DayLog, step: str):
-    done = log.processed()
-    todo = [d for d in all_days if d not in done]
-    if done and todo:
-        # Resume strictly after the last processed day; earlier gaps cannot exist.
-        last = max(done)
-        todo = [d for d in todo if d > last]
-    return plan_steps(todo, step)
+
+def new_attempt() -> str:
+    return f"attempt-{uuid.uuid4().hex}"
 
 
 # ---------------------------------------------------------------- incremental clean load
@@ -119,32 +144,41 @@ def load_step(raw_step: DataFrame, earlier_keys: DataFrame | None) -> DataFrame:
     )
 
 
-def incremental_load(spark: SparkSession, data_dir: str, root: str, step: str = "day", stop_after: int | None = None) -> DataFrame:
-    """Load landing days not yet processed into ``root``; returns the stored clean table.
+def incremental_load(
+    spark: SparkSession, data_dir: str, root: str, step: str = "day", stop_after: int | None = None, redo_from: dt.date | None = None
+) -> DataFrame:
+    """Load landing days that are not done into ``root``; returns the stored clean table.
 
     ``stop_after`` ends the run after that many steps (to resume later).
+    ``redo_from`` also redoes the days from that one on, for a day whose files
+    were delivered anew.
     """
     raw = read_raw(spark, data_dir, "transactions")
     log = DayLog(spark, f"{root}/processed_days")
-    lines_path = f"{root}/step_firsts"
-    for i, days in enumerate(_pending(landing_days(raw), log, step)):
-        if stop_after is not None and i >= stop_after:
-            break
-        first_day, last_day = days[0], days[-1]
-        step_raw = BatchWindow.between(first_day, last_day).apply(raw)
-        earlier = None
-        if child_names(spark, lines_path):
-            earlier = read_table(spark, lines_path).filter(F.col("batch_date") < F.lit(first_day))
-        overwrite_partitions(load_step(step_raw, earlier), lines_path, ["batch_date"])
-        log.record(days, f"{first_day}..{last_day}")
+    for days in plan_steps(log.pending(landing_days(raw), redo_from), step)[:stop_after]:
+        earlier = _current_firsts(spark, root, log)
+        if earlier is not None:
+            earlier = earlier.filter(F.col("batch_date") < F.lit(days[0]))
+        attempt = new_attempt()
+        firsts = load_step(BatchWindow.between(days[0], days[-1]).apply(raw), earlier)
+        firsts.write.partitionBy("batch_date").parquet(f"{root}/step_firsts/attempt={attempt}")
+        log.record(days, attempt)
     return read_clean_load(spark, root)
 
 
+def _current_firsts(spark: SparkSession, root: str, log: DayLog) -> DataFrame | None:
+    """The first lines of every done day, from the attempts that the log names."""
+    current = log.current()
+    if current.isEmpty():
+        return None
+    stored = read_table(spark, f"{root}/step_firsts", FIRSTS_SCHEMA)
+    return stored.join(current, ["attempt", "batch_date"], "left_semi")
+
+
 def read_clean_load(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/step_firsts"
-    if not child_names(spark, path):
-        return spark.createDataFrame([], "transaction_id bigint, customer_id bigint, product_id bigint, transaction_date date, quantity bigint, amount decimal(10,2)")
-    return read_table(spark, path).filter("kept").select(*TRANSACTION_COLUMNS)
+    firsts = _current_firsts(spark, root, DayLog(spark, f"{root}/processed_days"))
+    firsts = spark.createDataFrame([], FIRSTS_SCHEMA) if firsts is None else firsts
+    return firsts.filter("kept").select(*TRANSACTION_COLUMNS)
 
 
 def incremental_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,11 +189,6 @@ def incremental_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- backfill replay
 
 
-def first_valid_day(clean_dim: DataFrame, key: str) -> DataFrame:
-    """Per key, the first landing day on which a clean row of it existed."""
-    return clean_dim.groupBy(key).agg(F.min("batch_date").alias(f"{key}_from"))
-
-
 def day_revenue(raw_tx: DataFrame, customers_from: DataFrame, products_from: DataFrame) -> DataFrame:
     """Per (customer, landing day): total and count of that day's valid lines."""
     parsed = parse_transactions(raw_tx)
@@ -185,18 +214,23 @@ def day_revenue(raw_tx: DataFrame, customers_from: DataFrame, products_from: Dat
     )
 
 
-def replay(spark: SparkSession, data_dir: str, root: str, step: str = "day", stop_after: int | None = None) -> DataFrame:
-    """Replay daily upserts into ``root``; returns the stored revenue table."""
+def replay(
+    spark: SparkSession, data_dir: str, root: str, step: str = "day", stop_after: int | None = None, redo_from: dt.date | None = None
+) -> DataFrame:
+    """Replay daily upserts into ``root``; returns the stored revenue table.
+
+    ``stop_after`` and ``redo_from`` work as in ``incremental_load``. Each step
+    upserts onto the revenue as it stood after the day before it.
+    """
     raw_tx = read_raw(spark, data_dir, "transactions")
     log = DayLog(spark, f"{root}/processed_days")
-    for i, days in enumerate(_pending(landing_days(raw_tx), log, step)):
-        if stop_after is not None and i >= stop_after:
-            break
-        first_day, last_day = days[0], days[-1]
-        dims = BatchWindow.through(last_day)
-        customers = _first_valid_customers(read_raw(spark, data_dir, "customers", dims))
-        products = _first_valid_products(read_raw(spark, data_dir, "products", dims))
-        per_day = day_revenue(BatchWindow.between(first_day, last_day).apply(raw_tx), customers, products)
+    all_days = landing_days(raw_tx)
+    steps = plan_steps(log.pending(all_days, redo_from), step)[:stop_after]
+    if steps:
+        customers = staged(_first_clean_day(tag_customers(read_raw(spark, data_dir, "customers")), "customer_id"), "customers-from")
+        products = staged(_first_clean_day(tag_products(read_raw(spark, data_dir, "products")), "product_id"), "products-from")
+    for days in steps:
+        per_day = day_revenue(BatchWindow.between(days[0], days[-1]).apply(raw_tx), customers, products)
         latest = per_day.groupBy("customer_id").agg(
             F.max_by(F.struct("total_amount", "transaction_count", "batch_date"), "batch_date").alias("r")
         ).select(
@@ -205,40 +239,25 @@ def replay(spark: SparkSession, data_dir: str, root: str, step: str = "day", sto
             F.col("r.transaction_count").alias("transaction_count"),
             F.col("r.batch_date").alias("last_batch_date"),
         )
-        current = _current_revenue(spark, root)
-        merged = latest if current is None else upsert_by_key(current, latest, "customer_id")
-        replace_table(merged, f"{root}/revenue/through={last_day.isoformat()}")
-        log.record(days, f"{first_day}..{last_day}")
-    current = _current_revenue(spark, root)
-    if current is None:
-        return spark.createDataFrame([], "customer_id bigint, total_amount decimal(20,2), transaction_count bigint, last_batch_date date")
-    return current
-
-
-def _first_valid_customers(raw: DataFrame) -> DataFrame:
-    clean = _keep_landing_day(raw, clean_customers, "customer_id")
-    return first_valid_day(clean, "customer_id")
-
+        before = _revenue_after(spark, root, log, [d for d in all_days if d < days[0]])
+        attempt = new_attempt()
+        replace_table(upsert_by_key(before, latest, "customer_id"), f"{root}/revenue/{attempt}")
+        log.record(days, attempt)
+    return _revenue_after(spark, root, log, all_days)
 
-def _first_valid_products(raw: DataFrame) -> DataFrame:
-    clean = _keep_landing_day(raw, clean_products, "product_id")
-    return first_valid_day(clean, "product_id")
 
-
-def _keep_landing_day(raw: DataFrame, cleaner, key: str) -> DataFrame:
-    """Clean rows with the landing day of the raw row each came from."""
-    from tillroll.operators.cleaning import tag_customers, tag_products
-
-    tag = tag_customers if cleaner is clean_customers else tag_products
-    return tag(raw).filter(F.col("reason").isNull()).select(key, "batch_date")
+def _first_clean_day(tagged: DataFrame, key: str) -> DataFrame:
+    """Per key, the first landing day on which a clean row of it existed."""
+    return tagged.filter(F.col("reason").isNull()).groupBy(key).agg(F.min("batch_date").alias(f"{key}_from"))
 
 
-def _current_revenue(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = [n for n in child_names(spark, f"{root}/revenue") if n.startswith("through=")]
-    committed = [n for n in versions if "_SUCCESS" in child_names(spark, f"{root}/revenue/{n}")]
-    if not committed:
-        return None
-    return read_table(spark, f"{root}/revenue/{max(committed)}")
+def _revenue_after(spark: SparkSession, root: str, log: DayLog, days: list[dt.date]) -> DataFrame:
+    """The revenue table as the last done day of ``days`` left it."""
+    done = log.attempts()
+    last = max((d for d in days if d in done), default=None)
+    if last is None:
+        return spark.createDataFrame([], REVENUE_SCHEMA)
+    return read_table(spark, f"{root}/revenue/{done[last][1]}", REVENUE_SCHEMA)
 
 
 def backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:

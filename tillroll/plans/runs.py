@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import quality
 from tillroll.operators.revenue import REVENUE_COLUMNS, customer_profile
-from tillroll.plans.batch import run_batch
+from tillroll.plans.batch import SUMMARY_KEYS, SUMMARY_TITLE, run_batch, store_clean_tables
 from tillroll.plans.star import Star, star_from
 from tillroll.session import work_location
 from tillroll.sinks.store import RunStore
@@ -59,6 +59,13 @@ def etl_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.revenue
 
 
+def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that cleaning drops and why, stored beside the clean tables and read back."""
+    store = _store(spark, "rejected-rows")
+    store_clean_tables(read_raw_tables(spark, data_dir), store, "full")
+    return store.read("full", "rejects")
+
+
 def load_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace-load the three clean tables; returns their stored row counts."""
     location = work_location(spark, "star-tables")
@@ -77,9 +84,7 @@ def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "report-files")
     run_batch(spark, read_raw_tables(spark, data_dir), store, "full", generated_at=report_time(SECOND_RUN_DATE), publish="always")
     text = spark.read.text(store.run_path("full", "reports/summary_report"))
-    lines = text.filter(F.col("value").contains(": ") & ~F.col("value").startswith("ETL Pipeline Summary"))
-    from tillroll.plans.batch import SUMMARY_KEYS
-
+    lines = text.filter(F.col("value").contains(": ") & ~F.col("value").startswith(SUMMARY_TITLE))
     order = F.create_map(*[x for i, k in enumerate(SUMMARY_KEYS) for x in (F.lit(k), F.lit(i + 1))])
     return lines.select(
         order[F.substring_index("value", ": ", 1)].cast("bigint").alias("line_no"), F.col("value").alias("text")
@@ -143,10 +148,10 @@ def customer_revenue_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 def dated_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive run 1's revenue under the second run date before running it."""
     store = _store(spark, "dated-snapshot")
-    run_batch(spark, _first_run(spark, data_dir), store, f"run-{FIRST_RUN_DATE}", publish="always")
+    run_batch(spark, _first_run(spark, data_dir), store, f"run-{FIRST_RUN_DATE}", publish="always", run_date=FIRST_RUN_DATE)
     second = read_raw_tables(spark, data_dir, BatchWindow.through(SECOND_RUN_DATE))
     store.archive(["customer_revenue"], SECOND_RUN_DATE)
-    run_batch(spark, second, store, f"run-{SECOND_RUN_DATE}", publish="always")
+    run_batch(spark, second, store, f"run-{SECOND_RUN_DATE}", publish="always", run_date=SECOND_RUN_DATE)
     schema = "customer_id bigint, total_amount decimal(20,2), transaction_count bigint, snapshot_date date"
     return store.read_archive("customer_revenue", schema).select("snapshot_date", *REVENUE_COLUMNS)
 

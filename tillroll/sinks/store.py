@@ -3,14 +3,14 @@
 Layout under ``root``::
 
     runs/<run_id>/<table>/          every output of one run
-    published/                      append-only log: (run_id, published_at)
+    published/                      append-only log: (run_id, run_date, published_at)
     archive/<table>/snapshot_date=D dated copies of earlier outputs
 
 A run becomes current only when it is published, which happens after its
 quality gates pass. A failed or stopped run is never published, so readers
-keep seeing the previous run; rerunning it rewrites its own folder from the
-start. No table is ever overwritten while it is being read: each run reads
-the *previous* current run and writes into its own folder.
+keep seeing the previous run. A published run is never written again: a rerun
+of its date takes a new run id. Of dated runs the latest date is current, so a
+run for an earlier date, made later, doesn't displace newer outputs.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillroll.sinks.files import child_names, is_committed_table
 from tillroll.sinks.tables import overwrite_partitions
 
-PUBLISH_LOG_SCHEMA = "run_id string, published_at timestamp"
+PUBLISH_LOG_SCHEMA = "run_id string, run_date date, published_at timestamp"
 
 
 @dataclass(frozen=True)
@@ -42,20 +42,29 @@ class RunStore:
     def archive_path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/archive/{table}"
 
-    def publish(self, run_id: str, at: dt.datetime | None = None) -> None:
-        """Record ``run_id`` as current (append-only; the latest entry wins)."""
-        at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = self.spark.createDataFrame([(run_id, at)], PUBLISH_LOG_SCHEMA)
+    def _published(self) -> DataFrame:
+        if not child_names(self.spark, self._log_path()):
+            return self.spark.createDataFrame([], PUBLISH_LOG_SCHEMA)
+        return self.spark.read.schema(PUBLISH_LOG_SCHEMA).parquet(self._log_path())
+
+    def publish(self, run_id: str, run_date: dt.date | None = None) -> None:
+        """Make ``run_id`` available as current (append-only)."""
+        at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        row = self.spark.createDataFrame([(run_id, run_date, at)], PUBLISH_LOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self._log_path())
 
-    def current_run(self, excluding: str | None = None) -> str | None:
-        """The most recently published run, optionally ignoring one run id."""
-        if not child_names(self.spark, self._log_path()):
-            return None
-        log = self.spark.read.schema(PUBLISH_LOG_SCHEMA).parquet(self._log_path())
-        if excluding is not None:
-            log = log.filter(F.col("run_id") != excluding)
-        latest = log.orderBy(F.desc("published_at"), F.desc("run_id")).select("run_id").take(1)
+    def is_published(self, run_id: str) -> bool:
+        return not self._published().filter(F.col("run_id") == run_id).isEmpty()
+
+    def current_run(self, before: dt.date | None = None) -> str | None:
+        """The published run of the latest date, the last published one of several.
+
+        With ``before``, only runs dated before that day count.
+        """
+        log = self._published()
+        if before is not None:
+            log = log.filter(F.col("run_date") < F.lit(before))
+        latest = log.orderBy(F.desc_nulls_last("run_date"), F.desc("published_at")).select("run_id").take(1)
         return latest[0]["run_id"] if latest else None
 
     def read(self, run_id: str, table: str) -> DataFrame:
@@ -68,14 +77,14 @@ class RunStore:
         run = self.current_run()
         return None if run is None else self.read(run, table)
 
-    def archive(self, tables: list[str], snapshot_date, source_run: str | None = None) -> list[str]:
-        """Copy tables of the current (or given) run under ``snapshot_date``.
+    def archive(self, tables: list[str], snapshot_date: dt.date) -> list[str]:
+        """Copy the tables of the latest run dated before ``snapshot_date`` under that date.
 
         Only that date's partition is replaced, so a rerun for the same date
-        overwrites its own snapshot and never duplicates it. Returns the
-        archived table names (none before the first published run).
+        archives the same earlier run again and never its own outputs. Returns
+        the archived table names (none before the first published run).
         """
-        run = source_run or self.current_run()
+        run = self.current_run(before=snapshot_date)
         if run is None:
             return []
         done = []

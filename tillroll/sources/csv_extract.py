@@ -16,6 +16,7 @@ return inside a field stays in the field.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.nulls import NULL_TOKENS
 from tillroll.session import ensure_checkpoint_dir
 from tillroll.sinks.files import exists
+from tillroll.sources.raw import BUSINESS_COLUMNS, RawTables
 
 # Stands for "no NULL marker" so that empty fields stay empty text until token mapping.
 _NO_NULL_MARKER = "\u0000\u0001no-null\u0001\u0000"
@@ -130,3 +132,20 @@ def read_extracts(spark: SparkSession, folders: dict[str, str], tokens=NULL_TOKE
     for p in parts[1:]:
         rows, rejects = rows.unionByName(p.rows), rejects.unionByName(p.rejects)
     return CsvExtract(rows, rejects)
+
+
+def landing_tables(rows: DataFrame, landed_at: dt.datetime) -> RawTables:
+    """The rows of the three extracts as landing tables, the input of every job here.
+
+    A file's landing day is the date in its ``dt=`` folder, or else that of
+    ``landed_at``. Ids that aren't whole numbers become NULL.
+    """
+    day = F.regexp_extract("source_file", r"(?:^|/)dt=(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
+
+    def table(name: str) -> DataFrame:
+        values = [F.col("col_values")[c].alias(c) for c in BUSINESS_COLUMNS[name]]
+        fields = [v.try_cast("bigint").alias(c) if c.endswith("_id") else v for c, v in zip(BUSINESS_COLUMNS[name], values)]
+        landing = [F.coalesce(day, F.lit(landed_at.date())).alias("batch_date"), "source_file", "line_no", F.lit(landed_at).alias("ingested_at")]
+        return rows.filter(F.col("table_name") == name).select(*fields, *landing)
+
+    return RawTables(table("customers"), table("products"), table("transactions"))
