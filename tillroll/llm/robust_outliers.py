@@ -145,13 +145,14 @@ def quality_verdicts(
     rows = measured.filter("not base_failed").select("_id", *group, "x")
     # Start from medians, which a minority of junk can't move far, and the least spread.
     medians = rows.groupBy(*group).agg(*(F.percentile_approx(F.col("x")[i], 0.5).alias(f"m{i}") for i in range(size)))
-    estimates = medians.select("*", *(F.lit(LEAST_SPREAD[i] ** 2 if i == j else 0.0).alias(f"c{i}{j}") for i in range(size) for j in range(i + 1)))
+    # What is known of each group is stored before it joins the texts: Spark then sees its size, and a group with many texts isn't dealt to one task.
+    estimates = staged(medians.select("*", *(F.lit(LEAST_SPREAD[i] ** 2 if i == j else 0.0).alias(f"c{i}{j}") for i in range(size) for j in range(i + 1))), "estimates")
     for _ in range(ROUNDS):
         distant = _with_distance(rows, estimates, group, size)
-        limits = distant.groupBy(*group).agg(F.percentile_approx("distance", CENTRAL_SHARE, 1000).alias("limit"))
+        limits = staged(distant.groupBy(*group).agg(F.percentile_approx("distance", CENTRAL_SHARE, 1000).alias("limit")), "limits")
         estimates = staged(_moments(distant.join(limits, group).filter("distance <= limit"), group, size), "estimates")
     distant = _with_distance(rows, estimates, group, size)
-    scale = distant.groupBy(*group).agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / NORMAL_MEDIAN, F.lit(1.0)).alias("scale"))
+    scale = staged(distant.groupBy(*group).agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / NORMAL_MEDIAN, F.lit(1.0)).alias("scale")), "scales")
     verdicts = distant.join(scale, group).select("_id", (F.col("distance") / F.col("scale")).alias("distance"))
     kept = ~F.col("base_failed") & (F.col("distance") <= max_distance)
     return measured.join(verdicts, "_id", "left").select(F.col("_id").alias(id_col), *STATISTICS, "base_failed", "distance", F.coalesce(kept, F.lit(False)).alias("kept"))
