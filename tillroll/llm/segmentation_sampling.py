@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # No piece holds a space after another character, so a lattice never crosses the border of two stretches.
 STRETCHES = re.compile(" *[^ ]+| +")
-CHARACTERS_AT_ONCE = 1 << 22
-MAX_NODES = 1 << 22
+# Both bound the memory of a Python worker: about 0.4 GB with these.
+CHARACTERS_AT_ONCE = 1 << 18
+MAX_NODES = 1 << 20
 BYTES_WEIGHT = -23.0  # log-weight of a character spelled in bytes, less than any piece's
 SAMPLES = "array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>"
 
@@ -319,22 +320,22 @@ def sample_segmentations(docs: DataFrame, id_col: str, text_col: str, samples: i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = PieceLattice(model, temperature)
         for batch in batches:
-            keys, texts = batch.column(1).to_pylist(), batch.column(2)
-            ids, lengths, log_p, log_inclusion, counts = [], [], [], [], []
             # Texts are taken together up to a number of characters; a longer one is taken alone.
-            sums = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy()) // CHARACTERS_AT_ONCE
-            for part in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(sums)) + 1):
-                part_texts = [t or "" for t in texts.take(pa.array(part)).to_pylist()]
-                for drawn in lattice.sample(part_texts, [(keys[i] ^ seed) % (1 << 64) for i in part], samples) if len(part) else []:
-                    counts.append(len(drawn))
-                    for pieces, p, inclusion in drawn:
-                        ids.append(pieces), lengths.append(len(pieces)), log_p.append(p), log_inclusion.append(inclusion)
-            offsets = lambda n: pa.array(np.r_[0, np.cumsum(n)], pa.int32())
-            flat = pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(offsets(lengths), pa.array(np.concatenate([np.empty(0, np.int32), *ids]))), pa.array(log_p, pa.float64()), pa.array(log_inclusion, pa.float64())],
-                ["ids", "log_probability", "log_inclusion"],
-            )
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets(counts), flat)], ["id", "samples"])
+            sums = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(2)), 0).to_numpy()) // CHARACTERS_AT_ONCE
+            borders = [0, *(np.flatnonzero(np.diff(sums)) + 1).tolist(), len(sums)]
+            for start, end in zip(borders[:-1], borders[1:]):
+                if end > start:
+                    yield encode_together(lattice, batch.slice(start, end - start))
+
+    def encode_together(lattice: PieceLattice, rows: pa.RecordBatch) -> pa.RecordBatch:
+        texts = [t or "" for t in rows.column(2).to_pylist()]
+        drawn = lattice.sample(texts, [(key ^ seed) % (1 << 64) for key in rows.column(1).to_pylist()], samples)
+        found = [sample for of_text in drawn for sample in of_text]
+        offsets = lambda lists: pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())
+        ids = pa.ListArray.from_arrays(offsets([ids for ids, _, _ in found]), pa.array(np.concatenate([np.empty(0, np.int32), *(ids for ids, _, _ in found)])))
+        numbers = [pa.array([sample[i] for sample in found], pa.float64()) for i in (1, 2)]
+        flat = pa.StructArray.from_arrays([ids, *numbers], ["ids", "log_probability", "log_inclusion"])
+        return pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(offsets(drawn), flat)], ["id", "samples"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("key"), F.col(text_col).alias("text"))
     return rows.mapInArrow(encode, f"id {dict(docs.dtypes)[id_col]}, samples {SAMPLES}").withColumnRenamed("id", id_col)
