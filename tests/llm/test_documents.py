@@ -113,6 +113,14 @@ def test_quality_counts_words_and_rejects_outliers(spark, odd):
     assert quality_verdicts(odd.limit(0)).count() == 0
 
 
+def test_quality_judges_each_row_when_ids_are_null_or_repeat(spark):
+    rng = random.Random(7)
+    ids = [*range(50), *[50] * 20, *[None] * 20]
+    docs = spark.createDataFrame([(i, sentence(rng), "en", "web") for i in ids], "doc_id long, text string, lang string, source string")
+    got = quality_verdicts(docs).collect()
+    assert Counter(r.doc_id for r in got) == Counter(ids) and all(r.kept for r in got)
+
+
 def test_samples_are_distinct_and_spell_the_text(spark, odd):
     texts = ["Hello world, hello  sea", "日本 text \U0001f600 \n tab\t", "a"]
     docs = table(spark, texts, 100).union(odd)

@@ -133,7 +133,8 @@ def quality_verdicts(
     and kept up to the squared Mahalanobis distance ``max_distance``, on a
     scale where the middle text is as far out as in a normal distribution.
     Nulls in ``group_cols`` form groups of their own; a null text has no words
-    and fails. ``distance`` is null for texts that fail the base rules.
+    and fails. ``distance`` is null for texts that fail the base rules. Each
+    row is judged by itself, also where ids are null or repeat.
     """
     group = [f"_group{i}" for i in range(len(group_cols))]
     named = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text_in"), *(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")).alias(g) for c, g in zip(group_cols, group)))
@@ -142,7 +143,7 @@ def quality_verdicts(
     size = len(measures)
     measured = staged(text_statistics(named, "_id", "_text_in", group).withColumns({"base_failed": failed, "x": F.array(*measures)}), "text-statistics")
 
-    rows = measured.filter("not base_failed").select("_id", *group, "x")
+    rows = measured.filter("not base_failed")
     # Start from medians, which a minority of junk can't move far, and the least spread.
     medians = rows.groupBy(*group).agg(*(F.percentile_approx(F.col("x")[i], 0.5).alias(f"m{i}") for i in range(size)))
     # What is known of each group is stored before it joins the texts: Spark then sees its size, and a group with many texts isn't dealt to one task.
@@ -153,6 +154,6 @@ def quality_verdicts(
         estimates = staged(_moments(distant.join(limits, group).filter("distance <= limit"), group, size), "estimates")
     distant = _with_distance(rows, estimates, group, size)
     scale = staged(distant.groupBy(*group).agg(F.greatest(F.percentile_approx("distance", 0.5, 1000) / NORMAL_MEDIAN, F.lit(1.0)).alias("scale")), "scales")
-    verdicts = distant.join(scale, group).select("_id", (F.col("distance") / F.col("scale")).alias("distance"))
-    kept = ~F.col("base_failed") & (F.col("distance") <= max_distance)
-    return measured.join(verdicts, "_id", "left").select(F.col("_id").alias(id_col), *STATISTICS, "base_failed", "distance", F.coalesce(kept, F.lit(False)).alias("kept"))
+    judged = distant.join(scale, group).withColumn("distance", F.col("distance") / F.col("scale"))
+    verdicts = judged.unionByName(measured.filter("base_failed"), allowMissingColumns=True)
+    return verdicts.select(F.col("_id").alias(id_col), *STATISTICS, "base_failed", "distance", F.coalesce(F.col("distance") <= max_distance, F.lit(False)).alias("kept"))
