@@ -75,6 +75,14 @@ def test_recurring_lines_stay_in_the_first_document_only(spark, odd):
     assert drop_recurring_lines(odd.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [30, 900])
+def test_common_field_values_stay_variable_in_tables_of_any_size(spark, size):
+    line = "Read more stories by {} from {} on our site"
+    texts = [f"{sentence(random.Random(i))}\n{line.format(WORDS[i % 10], WORDS[20 + i // 10 % 10])}" for i in range(size)]
+    got = drop_recurring_lines(table(spark, texts)).agg(F.sum("dropped_lines")).first()[0]
+    assert got == size - 1
+
+
 def test_shards_are_gapless_and_growth_moves_rows_only_into_the_new_shard(spark, odd):
     rows = spark.range(5000).withColumn("shard", F.lit("own"))
     old = {r.id: r for r in assign_shards(rows.select("id"), "id", 24).collect()}

@@ -2,9 +2,10 @@
 
 As in log parsing, a tree of fixed depth sorts lines by their number of words
 and then by their leading words. Lines in one leaf differ in variable fields: a
-word with digits, or one that few documents have at its place, becomes a
-wildcard. What is left is the line's template. A template that several
-documents hold stays in the first of them and is dropped from the others.
+word with digits, or one that fewer documents have at its place than the line's
+other words, becomes a wildcard. What is left is the line's template. A template
+that several documents hold stays in the first of them and is dropped from the
+others.
 """
 
 from __future__ import annotations
@@ -28,10 +29,14 @@ def _leaf(words: Column, leading_words: int) -> Column:
 
 
 def _mixed_leaf_templates(docs: DataFrame, lines: DataFrame, min_docs: int, min_constant: float) -> DataFrame:
-    """``line`` and ``template`` of those ``lines`` (line, leaf, docs, and where it is seen) that mostly have constant words.
-
-    Each line's words are read from one document that holds it. A word at its
-    place in a leaf is one number, so that comparing words moves no text.
+    """``line`` and ``template`` of those ``lines`` (line, leaf, docs, and where it is seen) whose constant words ``min_docs`` documents have.
+
+    A line's constant words are the share ``min_constant`` of them that most
+    documents have at their place in the leaf. Every line of a template has its
+    constant words, and only some have each value of a field, so a value ranks
+    behind them however many documents there are. Each line's words are read
+    from one document that holds it. A word at its place in a leaf is one
+    number, so that comparing words moves no text.
     """
     places = lines.groupBy("seen.doc").agg(F.collect_list(F.struct("seen.line_no", "leaf", "line", "docs")).alias("places"))
     texts = docs.join(places, "doc").select("doc", F.split("text", "\n", -1).alias("lines"), F.explode("places").alias("p"))
@@ -40,9 +45,11 @@ def _mixed_leaf_templates(docs: DataFrame, lines: DataFrame, min_docs: int, min_
     # Repeated rows of one document give a line's words several times.
     held = staged(read.select("doc", "line", "docs", word_at.alias("words")).groupBy("doc", "line").agg(F.any_value("docs").alias("docs"), F.any_value("words").alias("words")), "line-words")
 
-    constant = held.select("docs", F.explode("words").alias("word")).groupBy("word").agg(F.sum("docs").alias("holders")).filter(F.col("holders") >= min_docs)
-    found = held.select("line", F.explode("words").alias("word")).join(constant.select("word"), "word").groupBy("line").agg(F.count(F.lit(1)).alias("constants"), F.bit_xor("word").alias("template"))
-    return found.join(held.select("line", F.size("words").alias("size")), "line").filter(F.col("constants") >= min_constant * F.col("size")).select("line", "template")
+    common = held.select("docs", F.explode("words").alias("word")).groupBy("word").agg(F.sum("docs").alias("holders")).filter(F.col("holders") >= min_docs)
+    words = held.select("line", F.ceil(min_constant * F.size("words")).cast("int").alias("constants"), F.explode("words").alias("word"))
+    ranked = F.sort_array(F.collect_list(F.struct("holders", "word")), asc=False)
+    found = words.join(common, "word").groupBy("line", "constants").agg(ranked.alias("ranked")).filter(F.size("ranked") >= F.col("constants"))
+    return found.select("line", F.xxhash64(F.slice("ranked.word", F.lit(1), F.col("constants"))).alias("template"))
 
 
 def line_templates(docs: DataFrame, leading_words: int = 3, min_docs: int = 3, min_constant: float = 0.8) -> DataFrame:
