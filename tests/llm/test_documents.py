@@ -83,6 +83,13 @@ def test_common_field_values_stay_variable_in_tables_of_any_size(spark, size):
     assert got == size - 1
 
 
+def test_long_lines_of_two_documents_stay_in_the_first(spark):
+    rng = random.Random(8)
+    long, short = sentence(rng, 50), sentence(rng, 49)
+    got = drop_recurring_lines(table(spark, [f"{own}\n{long}\n{short}" for own in ("one", "two")])).orderBy("doc_id").collect()
+    assert [(r.text, r.dropped_lines) for r in got] == [(f"one\n{long}\n{short}", 0), (f"two\n{short}", 1)]
+
+
 def test_shards_are_gapless_and_growth_moves_rows_only_into_the_new_shard(spark, odd):
     rows = spark.range(5000).withColumn("shard", F.lit("own"))
     old = {r.id: r for r in assign_shards(rows.select("id"), "id", 24).collect()}

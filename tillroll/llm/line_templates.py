@@ -5,7 +5,8 @@ and then by their leading words. Lines in one leaf differ in variable fields: a
 word with digits, or one that fewer documents have at its place than the line's
 other words, becomes a wildcard. What is left is the line's template. A template
 that several documents hold stays in the first of them and is dropped from the
-others.
+others. A long line hardly recurs by chance, so two documents with equal ones
+are enough.
 """
 
 from __future__ import annotations
@@ -52,11 +53,13 @@ def _mixed_leaf_templates(docs: DataFrame, lines: DataFrame, min_docs: int, min_
     return found.select("line", F.xxhash64(F.slice("ranked.word", F.lit(1), F.col("constants"))).alias("template"))
 
 
-def line_templates(docs: DataFrame, leading_words: int = 3, min_docs: int = 3, min_constant: float = 0.8) -> DataFrame:
-    """The lines of ``docs`` (columns ``doc`` and ``text``) whose template at least ``min_docs`` documents hold.
+def line_templates(docs: DataFrame, leading_words: int = 3, min_docs: int = 3, min_constant: float = 0.8, long_words: int = 50) -> DataFrame:
+    """The lines of ``docs`` (columns ``doc`` and ``text``) whose template at least ``min_docs`` documents hold, and long ones that recur.
 
     Columns: ``doc``, ``line_no`` (from 0), ``template``, ``docs`` (how many
-    hold it) and ``first_doc``. At least ``min_constant`` of a template's words
+    hold it) and ``first_doc``. A line of at least ``long_words`` words that
+    several documents hold is a template of its own too, so it can have two
+    rows. At least ``min_constant`` of a template's words
     are constant. A leaf that fewer documents reach holds no such template, and
     where all lines of a leaf are equal, they are the template. Words are
     compared in the other leaves alone, once per distinct line. Counts combine
@@ -65,17 +68,19 @@ def line_templates(docs: DataFrame, leading_words: int = 3, min_docs: int = 3, m
     """
     split = docs.filter("doc is not null").select("doc", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
     words = split.select("doc", "line_no", _words(F.col("line")).alias("words")).filter(F.size("words") > 0)
-    lines = staged(words.select("doc", "line_no", F.xxhash64("words").alias("line"), _leaf(F.col("words"), leading_words).alias("leaf")), "lines")
+    lines = staged(words.select("doc", "line_no", F.xxhash64("words").alias("line"), (F.size("words") >= long_words).alias("long"), _leaf(F.col("words"), leading_words).alias("leaf")), "lines")
 
-    once = lines.groupBy("leaf", "line", "doc").agg(F.min("line_no").alias("line_no"))
-    distinct = staged(once.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("docs"), F.min(F.struct("doc", "line_no")).alias("seen")), "distinct-lines")
+    once = lines.groupBy("leaf", "line", "long", "doc").agg(F.min("line_no").alias("line_no"))
+    distinct = staged(once.groupBy("leaf", "line", "long").agg(F.count(F.lit(1)).alias("docs"), F.min(F.struct("doc", "line_no")).alias("seen")), "distinct-lines")
     leaves = distinct.groupBy("leaf").agg(F.count(F.lit(1)).alias("lines"), F.sum("docs").alias("reached")).filter(F.col("reached") >= min_docs)
     reached = distinct.join(leaves, "leaf")
     templates = reached.filter("lines = 1").select("line", F.col("leaf").alias("template")).union(_mixed_leaf_templates(docs, reached.filter("lines > 1"), min_docs, min_constant))
 
     found = staged(lines.select("doc", "line_no", "line").join(templates, "line"), "templates").drop("line")
     recurring = found.groupBy("template").agg(F.count_distinct("doc").alias("docs"), F.min("doc").alias("first_doc")).filter(F.col("docs") >= min_docs)
-    return found.join(recurring, "template")
+    equal = distinct.filter("long and docs > 1").select("line", "docs", F.col("seen.doc").alias("first_doc"))
+    repeated = lines.filter("long").join(equal, "line").withColumnRenamed("line", "template")
+    return found.join(recurring, "template").unionByName(repeated.select("doc", "line_no", "template", "docs", "first_doc"))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
