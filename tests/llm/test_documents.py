@@ -153,10 +153,13 @@ def test_samples_are_distinct_and_spell_the_text(spark, odd):
     assert again.select("doc_id", ids).exceptAll(samples.select("doc_id", ids)).count() == 0
 
 
-def test_toxicity_separates_held_out_texts(spark, odd):
+@pytest.mark.parametrize("quoting", [0, 1])
+def test_toxicity_separates_held_out_texts(spark, odd, quoting):
+    """Also where a few ordinary texts quote every insult once."""
     rng = random.Random(5)
     insults = ["zorgwit", "blarnfool", "quxidiot", "vexscum"]  # made-up insults
     texts = [" ".join(rng.choice(insults) if toxic and rng.random() < 0.2 else w for w in sentence(rng).split()) for i in range(600) for toxic in [i % 3 == 0]]
+    texts = [" ".join([t, *insults]) if quoting and i % 120 == 1 and i < 400 else t for i, t in enumerate(texts)]
     docs = table(spark, texts)
     labels = docs.select("doc_id", F.when(F.col("doc_id") < 400, (F.col("doc_id") % 3 == 0).cast("int")).alias("toxic"))
     model = train_toxicity(docs, labels)

@@ -1,7 +1,7 @@
 """Toxicity of texts by compression distance.
 
-Two zstandard dictionaries are trained: one on ordinary text, one on what toxic
-texts repeat and ordinary ones lack. Each window of a text is compressed with
+There are two zstandard dictionaries: one trained on ordinary text, one of the
+words that are far more frequent in toxic texts than in ordinary ones. Each window of a text is compressed with
 the ordinary dictionary alone and with both. A window with toxic wording gets
 shorter with both; any other hardly changes. A small calibration turns a text's
 savings into a score between 0 and 1.
@@ -24,13 +24,13 @@ from tillroll.llm.labels import pick_labels, with_texts
 from tillroll.session import staged
 
 WINDOW_WORDS = 12
-ORDINARY_BYTES, TOXIC_BYTES = 110_000, 2_048
+ORDINARY_BYTES, TOXIC_BYTES = 110_000, 768
 # A trained dictionary starts with coding tables, which end with the offsets 1, 4 and 8. Only the text behind them is used.
 TABLES_END = b"".join(offset.to_bytes(4, "little") for offset in (1, 4, 8))
 LEVEL = 9
 CLEAR_SAVING = 2
-# A word of toxic texts counts as repeated in at least three of them, and in this share.
-REPEATED_SHARE = 0.002
+# A telling word is in so many toxic texts at least, and so many times as frequent there as in ordinary ones.
+LEAST_TEXTS, LEAST_RATIO = 3, 10.0
 # Bounds of what is learned from: texts per class for the dictionaries, their length, and texts for the calibration.
 TOXIC_TEXTS, ORDINARY_TEXTS, TEXT_CHARACTERS, CALIBRATION_TEXTS = 1_500, 4_000, 20_000, 20_000
 
@@ -49,6 +49,19 @@ def _trained(size: int, samples: list[bytes], segment: int, match: int) -> bytes
         return b"".join(samples)[-size:]
 
 
+def _telling_words(size: int, toxic_texts: list[str], ordinary_texts: list[str]) -> bytes:
+    """The words that tell toxic texts from ordinary ones best, up to ``size`` bytes, the best ones last.
+
+    A word weighs more the more toxic texts hold it and the rarer it is in
+    ordinary ones. Some ordinary uses lower its weight but don't exclude it.
+    """
+    toxic, ordinary = (Counter(w for t in texts for w in set(t.encode().split())) for texts in (toxic_texts, ordinary_texts))
+    ratio = {w: n / len(toxic_texts) * (len(ordinary_texts) + 1) / (ordinary[w] + 0.5) for w, n in toxic.items() if n >= LEAST_TEXTS}
+    telling = sorted((w for w in ratio if ratio[w] >= LEAST_RATIO), key=lambda w: (toxic[w] * np.log(ratio[w]), w))
+    words = b"".join(b" " + w for w in telling) + b" "
+    return words if len(words) <= size else words[words.find(b" ", len(words) - size) :]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     ordinary: bytes
@@ -100,14 +113,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     labelled = staged(with_texts(picked, docs, id_col, text_col), "labelled-texts")
     short = labelled.filter((F.length("text") <= TEXT_CHARACTERS) & F.col("for_words")).orderBy(F.xxhash64(id_col), id_col).select("toxic", "text").collect()
     toxic_texts, ordinary_texts = ([r.text for r in short if r.toxic == toxic] for toxic in (True, False))
-    ordinary_words = {w for t in ordinary_texts for w in t.encode().split()}
-    own_words = [[w for w in t.encode().split() if w not in ordinary_words] for t in toxic_texts]
-    repeated = Counter(w for words in own_words for w in set(words))
-    least = max(3, round(REPEATED_SHARE * len(toxic_texts)))
-    samples = [b" %b " % b" ".join(w for w in words if repeated[w] >= least) for words in own_words]
+    toxic = _telling_words(TOXIC_BYTES, toxic_texts, ordinary_texts)
+    telling = set(toxic.split())
+    # Ordinary windows that hold a telling word would teach it to the ordinary dictionary, and it would save nothing.
     model = ToxicityModel(
-        _trained(ORDINARY_BYTES, [w for t in ordinary_texts for w in windows(t)], 64, 8),
-        _trained(TOXIC_BYTES, [s for s in samples if s.strip()], 16, 6),
+        _trained(ORDINARY_BYTES, [w for t in ordinary_texts for w in windows(t) if telling.isdisjoint(w.split())], 64, 8),
+        toxic,
     )
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
