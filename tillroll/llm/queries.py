@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.benchmark_overlap import find_overlaps
 from tillroll.llm.compression_toxicity import toxicity_scores, train_toxicity
 from tillroll.llm.domain_mixing import copies, document_rates, domain_members
 from tillroll.llm.jump_shards import assign_shards
 from tillroll.llm.lattice_neighbours import similar_vectors
 from tillroll.llm.line_templates import drop_recurring_lines
 from tillroll.llm.main_text import extract_main_text
+from tillroll.llm.ranked_search import best_texts
 from tillroll.llm.robust_outliers import quality_verdicts
 from tillroll.llm.segmentation_sampling import sample_segmentations
 from tillroll.llm.simhash_trees import near_duplicates
+from tillroll.llm.token_alignment import align_tokens
 
 # Token shares wanted in the training mixture, by what the labelled documents are like.
 TARGET_SHARES = {"good": 0.98, "poor": 0.01, "toxic": 0.01}
@@ -83,3 +86,23 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def vector_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's number of near-duplicates of its label, and its group of them."""
     return similar_vectors(_table(spark, folder, "embeddings"), threshold=0.98).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def item_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best documents for every benchmark item."""
+    return best_texts(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's words inside passages of ten words that a benchmark item holds too."""
+    found = find_overlaps(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    ids = F.array_join(F.array_sort(F.col("overlap.items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id", "overlap.n_words", "overlap.n_hit", F.size("overlap.items").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"), (F.col("overlap.n_hit") > 0).alias("contaminated")
+    )
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    aligned = align_tokens(_table(spark, folder, "documents"))
+    return aligned.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
