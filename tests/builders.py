@@ -38,3 +38,14 @@ def write_landing(customers_df, products_df, transactions_df, folder):
     products_df.write.mode("overwrite").parquet(f"{folder}/raw_products.parquet")
     transactions_df.write.mode("overwrite").parquet(f"{folder}/raw_transactions.parquet")
     return folder
+
+
+RAW_RETURN = (
+    "return_id bigint, transaction_id bigint, return_date string, quantity string, amount string, reason string, "
+    "batch_date date, source_file string, line_no bigint, ingested_at timestamp"
+)
+
+
+def returns(spark, rows, day=dt.date(2024, 1, 2)):
+    """rows: (return_id, transaction_id, return_date, quantity, amount, reason)."""
+    return spark.createDataFrame([(*r, day, f"dt={day}/returns-000.csv", i + 2, dt.datetime.combine(day, dt.time(3))) for i, r in enumerate(rows)], RAW_RETURN)

@@ -30,7 +30,7 @@ def multiset(rows):
     return collections.Counter(tuple(norm(x) for x in r) for r in rows)
 
 
-def duck(data_dir, tables=("raw_customers", "raw_products", "raw_transactions")):
+def duck(data_dir, tables=("raw_customers", "raw_products", "raw_transactions", "raw_returns")):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in tables:

@@ -181,6 +181,23 @@ def clean_transactions(raw: DataFrame, with_landing: bool = False) -> DataFrame:
     return dedup_keep_first(raw, TRANSACTION_COLUMNS + (LANDING if with_landing else [])).filter(_positive())
 
 
+def duplicate_groups(raw: DataFrame) -> DataFrame:
+    """Each group of two or more duplicate lines: the line kept, and the ids of those dropped in file order.
+
+    Only places and ids are gathered per group, never whole lines. A repeated
+    copy of a line is a dropped line too.
+    """
+    line = F.struct(*FILE_ORDER, "transaction_id")
+    groups = parse_transactions(raw).groupBy(*DUPLICATE_KEY).agg(F.sort_array(F.collect_list(F.when(_candidate(), line))).alias("lines"))
+    kept, dropped = F.get("lines", F.lit(0)), F.slice("lines", 2, F.size("lines"))
+    return groups.filter(F.size("lines") > 1).select(
+        *DUPLICATE_KEY,
+        *(kept[c].alias(f"kept_{c}") for c in ("transaction_id", *FILE_ORDER)),
+        F.transform(dropped, lambda d: d["transaction_id"]).alias("dropped_transaction_ids"),
+        (F.size("lines") - 1).cast("bigint").alias("dropped_rows"),
+    )
+
+
 def tag_transactions(raw: DataFrame) -> DataFrame:
     """Every raw sales line with its typed values and first failed rule.
 

@@ -144,6 +144,17 @@ def enforce_gates(gates: DataFrame) -> list:
     return rows
 
 
+class ConstraintError(RuntimeError):
+    """Loaded tables break declared constraints; they must not replace the current ones."""
+
+
+def enforce_constraints(violations: DataFrame, only_reported: tuple[str, ...] = ()) -> None:
+    """Raise ``ConstraintError`` naming every violated check but the ``only_reported`` ones."""
+    broken = violations.filter((F.col("violations") > 0) & ~F.col("check_name").isin(*only_reported)).collect()
+    if broken:
+        raise ConstraintError("constraints violated: " + ", ".join(sorted(f"{r['table_name']}.{r['check_name']} ({r['violations']})" for r in broken)))
+
+
 def _not_null_checks(df: DataFrame, table: str, columns) -> list:
     return [(table, f"not_null_{c}", F.count_if(F.col(c).isNull())) for c in columns]
 
@@ -267,10 +278,12 @@ def late_arrival_profile(raw_transactions: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "ConstraintError",
     "QualityGateError",
     "constraint_violations",
     "data_summary",
     "duplicate_keys",
+    "enforce_constraints",
     "enforce_gates",
     "late_arrival_profile",
     "load_check_counts",

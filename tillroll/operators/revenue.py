@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import half_up_mean, month_label, value_segment
 from tillroll.functions.money import HIGH_VALUE_MIN, MEDIUM_VALUE_MIN, MONEY
+from tillroll.operators.versions import value_as_of
 
 REVENUE_COLUMNS = ["customer_id", "total_amount", "transaction_count"]
 
@@ -124,6 +125,16 @@ def category_monthly_revenue(valid: DataFrame, products: DataFrame) -> DataFrame
     return out.withColumn("avg_transaction_amount", half_up_mean("revenue", "transaction_count"))
 
 
+def category_revenue_daily_trend(valid: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per category and sale date, and over the seven calendar days up to it.
+
+    The window runs over daily sums, so a category has one row per day in it.
+    """
+    daily = _with_category(valid, products).groupBy("category", "transaction_date").agg(_money_sum().alias("revenue"))
+    week = Window.partitionBy("category").orderBy(F.unix_date("transaction_date")).rangeBetween(-6, 0)
+    return daily.withColumn("revenue_7_days", F.sum("revenue").over(week).cast(MONEY))
+
+
 def customer_category_revenue(valid: DataFrame, products: DataFrame) -> DataFrame:
     return _with_category(valid, products).groupBy("customer_id", "category").agg(
         _money_sum().alias("revenue"), F.count(F.lit(1)).alias("transaction_count")
@@ -147,6 +158,29 @@ def cohort_monthly_revenue(valid: DataFrame) -> DataFrame:
     )
 
 
+def customer_repeat_rate(valid: DataFrame) -> DataFrame:
+    """Share of customers who bought in two or more months, by the month of their first purchase."""
+    months = valid.groupBy("customer_id").agg(
+        month_label(F.min("transaction_date")).alias("cohort_month"), (month_label(F.min("transaction_date")) != month_label(F.max("transaction_date"))).alias("repeats")
+    )
+    return (
+        months.groupBy("cohort_month")
+        .agg(F.count(F.lit(1)).alias("customers"), F.count_if("repeats").alias("repeat_customers"))
+        .withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers"))
+    )
+
+
+def sales_with_list_price(valid: DataFrame, prices: DataFrame) -> DataFrame:
+    """Valid lines with the list price in force on the sale date and the discount given.
+
+    ``prices`` has one row per product with its dated ``versions``, so the join
+    never multiplies lines, and adaptive execution may split a best-seller's
+    lines over several tasks.
+    """
+    priced = valid.join(prices, "product_id", "left").withColumn("list_price", value_as_of("transaction_date"))
+    return priced.select(*valid.columns, "list_price", (F.col("quantity") * F.col("list_price") - F.col("amount")).cast(MONEY).alias("discount"))
+
+
 def days_to_first_purchase(customers: DataFrame, valid: DataFrame) -> DataFrame:
     first = valid.groupBy("customer_id").agg(F.min("transaction_date").alias("first_transaction_date"))
     registered = customers.groupBy("customer_id").agg(F.min("registration_date").alias("registration_date"))

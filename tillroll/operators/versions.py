@@ -9,7 +9,7 @@ reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FILE_ORDER = ["source_file", "line_no"]
@@ -30,6 +30,23 @@ def merge_latest(stored: DataFrame | None, incoming: DataFrame, key: str, order:
     return latest_by_key(both, key, order)
 
 
+def versions_by_day(df: DataFrame, key: str, value: str, since: str = "batch_date", order: list[str] = FILE_ORDER) -> DataFrame:
+    """One row per ``key`` with its ``versions``: the value in force from each day on, by day.
+
+    In force is the value of the row last in ``order`` among those up to that
+    day. A key has at most one version per day, however many rows it has.
+    """
+    newest = df.groupBy(key, since).agg(F.max(F.struct(*order, F.col(value).alias("value"))).alias("row"))
+    so_far = F.max("row").over(Window.partitionBy(key).orderBy(since))
+    version = F.struct(F.col(since).alias("since"), so_far["value"].alias("value"))
+    return newest.select(key, version.alias("version")).groupBy(key).agg(F.array_sort(F.collect_list("version")).alias("versions"))
+
+
+def value_as_of(day: str) -> Column:
+    """The value of ``versions`` in force on a day; NULL before the first one."""
+    return F.try_element_at(F.filter("versions", lambda v: v["since"] <= F.col(day)), F.lit(-1))["value"]
+
+
 def change_history(df: DataFrame, key: str, tracked: list[str], since: str = "batch_date", order: list[str] = FILE_ORDER) -> DataFrame:
     """Type-2 history: one row per version of each key.
 

@@ -12,7 +12,8 @@ One run:
    customers keep theirs) or replace it (``replace``);
 4. export the revenue table as headed CSV, write the text summary and the
    integrity report;
-5. publish the run (optionally only after the quality gates pass).
+5. publish the run (optionally only after the quality gates pass, and the
+   declared table constraints hold).
 
 Every step is deterministic and writes only inside the run's folder, so a
 stopped run can simply be rerun with the same id. A published run can't: its
@@ -108,11 +109,14 @@ def run_batch(
     generated_at: dt.datetime | None = None,
     publish: str = "after_gates",
     run_date: dt.date | None = None,
+    with_constraints: bool = False,
 ) -> BatchRun:
     """Run the batch job into ``store`` under ``run_id``.
 
     ``publish`` is 'after_gates' (default: raise ``QualityGateError`` and
     leave the previous run current when a gate fails), 'always' or 'never'.
+    ``with_constraints`` also raises ``ConstraintError``, in the same way, when
+    a declared constraint is broken; shared email addresses are only reported.
     Revenue is merged onto the current run's or, with a ``run_date``, onto the
     latest run dated before it.
     """
@@ -149,6 +153,10 @@ def run_batch(
     replace_table(gates, store.run_path(run_id, "quality_gates"))
     gates = store.read(run_id, "quality_gates")
 
+    if with_constraints:
+        checked = store.run_path(run_id, "constraints")
+        replace_table(quality.constraint_violations(customers, products, valid, revenue), checked)
+        quality.enforce_constraints(spark.read.parquet(checked), only_reported=("unique_email",))
     if publish == "after_gates":
         quality.enforce_gates(gates)
         store.publish(run_id, run_date)

@@ -8,10 +8,14 @@ scheduler or notebook calls; the logic lives in ``tillroll.operators``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, integrity, quality, revenue
+from tillroll.functions import email_is_valid, null_if_token
+from tillroll.operators import cleaning, integrity, profile, quality, ranking, returns, revenue
+from tillroll.operators.components import connected_components
+from tillroll.operators.versions import change_history, versions_by_day
 from tillroll.plans.star import star_from
-from tillroll.sources.raw import read_raw, read_raw_tables
+from tillroll.sources.raw import read_extracts_and_columns, read_raw, read_raw_tables, read_returns
 
 
 # ---------------------------------------------------------------- single rules
@@ -208,3 +212,70 @@ def output_quality_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     gates = quality.output_quality_gates(*star_from(spark, data_dir).loaded())
     rows = quality.enforce_gates(gates)
     return spark.createDataFrame(rows, gates.schema)
+
+
+# ---------------------------------------------------------------- trends, prices and returns
+
+
+def category_revenue_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = star_from(spark, data_dir)
+    return revenue.category_revenue_daily_trend(s.valid, s.products)
+
+
+def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.customer_repeat_rate(star_from(spark, data_dir).valid)
+
+
+def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ranking.product_revenue_classes(star_from(spark, data_dir).valid)
+
+
+def _kept_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.tag_products(read_raw(spark, data_dir, "products")).filter("reason is null")
+
+
+def sales_with_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    prices = versions_by_day(_kept_prices(spark, data_dir), "product_id", "price")
+    return revenue.sales_with_list_price(star_from(spark, data_dir).valid, prices)
+
+
+def price_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of each product's price; rows without a usable price end no version."""
+    return change_history(_kept_prices(spark, data_dir), "product_id", ["price"])
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    sold = star_from(spark, data_dir).valid_with_landing
+    return returns.product_return_rates(sold, returns.assign_returns(returns.counted_returns(read_returns(spark, data_dir)), sold))
+
+
+# ---------------------------------------------------------------- audits of the landed extracts
+
+
+def duplicate_groups_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.duplicate_groups(read_raw(spark, data_dir, "transactions"))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = read_extracts_and_columns(spark, data_dir)
+    return profile.stacked([profile.column_profile(df, name, columns) for name, (df, columns) in tables.items()])
+
+
+def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = read_extracts_and_columns(spark, data_dir)
+    return profile.stacked([profile.landing_file_audit(df, name) for name, (df, _) in tables.items()])
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids that shared a valid email address at some time, directly or over others.
+
+    Each address links its customers to the smallest id among them, so an
+    address that very many share brings one link each.
+    """
+    rows = read_raw(spark, data_dir, "customers").select("customer_id", null_if_token("email").alias("email"))
+    addresses = rows.filter(email_is_valid(F.col("email"))).distinct()
+    first = addresses.groupBy("email").agg(F.min("customer_id").alias("first_id"))
+    found = connected_components(addresses.join(first, "email"), "customer_id", "first_id")
+    grouped = rows.select("customer_id").distinct().join(found, F.col("customer_id") == F.col("node"), "left").select("customer_id", F.coalesce("component", "customer_id").alias("group_id"))
+    sizes = grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return grouped.join(sizes, "group_id").select("customer_id", "group_id", "group_size")

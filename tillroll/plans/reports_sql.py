@@ -8,6 +8,7 @@ spelled out once in ``CLEAN_STAR`` and every report selects from it.
 """
 
 from tillroll.functions.nulls import NULL_TOKENS
+from tillroll.sources.raw import BUSINESS_COLUMNS, RETURNS_COLUMNS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 # Characters Python's str.strip() removes, spelled out for RE2.
@@ -345,3 +346,86 @@ UNION ALL SELECT 'transactions', 'positive_amount', count(*) FILTER (WHERE amoun
 UNION ALL SELECT 'transactions', 'fk_customer', count(*) FROM valid_transactions v WHERE NOT EXISTS (SELECT 1 FROM clean_customers c WHERE c.customer_id = v.customer_id)
 UNION ALL SELECT 'transactions', 'fk_product', count(*) FROM valid_transactions v WHERE NOT EXISTS (SELECT 1 FROM clean_products p WHERE p.product_id = v.product_id)
 UNION ALL SELECT 'customer_revenue', 'fk_customer', count(*) FROM customer_revenue r WHERE NOT EXISTS (SELECT 1 FROM clean_customers c WHERE c.customer_id = r.customer_id)"""
+
+
+CATEGORY_REVENUE_DAILY_TREND_SQL = CLEAN_STAR + """
+, daily AS (SELECT category, transaction_date, sum(amount) AS revenue FROM with_category GROUP BY ALL)
+SELECT d.category, d.transaction_date, CAST(any_value(d.revenue) AS DECIMAL(20,2)) AS revenue, CAST(sum(e.revenue) AS DECIMAL(20,2)) AS revenue_7_days
+FROM daily d JOIN daily e ON e.category = d.category AND e.transaction_date BETWEEN d.transaction_date - 6 AND d.transaction_date
+GROUP BY d.category, d.transaction_date"""
+
+CUSTOMER_REPEAT_RATE_SQL = CLEAN_STAR + """
+, months AS (
+  SELECT customer_id, strftime(min(transaction_date), '%Y-%m') AS cohort_month, count(DISTINCT strftime(transaction_date, '%Y-%m')) AS n
+  FROM valid_transactions GROUP BY customer_id)
+SELECT cohort_month, count(*) AS customers, count(*) FILTER (WHERE n > 1) AS repeat_customers, count(*) FILTER (WHERE n > 1) / count(*) AS repeat_rate
+FROM months GROUP BY cohort_month"""
+
+PRODUCT_REVENUE_CLASSES_SQL = CLEAN_STAR + """
+, ranked AS (
+  SELECT product_id, sum(amount) AS revenue, row_number() OVER w AS revenue_rank, sum(sum(amount)) OVER (w ROWS UNBOUNDED PRECEDING) AS running, sum(sum(amount)) OVER () AS total
+  FROM valid_transactions GROUP BY product_id WINDOW w AS (ORDER BY sum(amount) DESC, product_id))
+SELECT product_id, CAST(revenue AS DECIMAL(20,2)), revenue_rank, CAST(running AS DECIMAL(20,2)) AS running_revenue,
+       CASE WHEN (running - revenue) * 100 < total * 80 THEN 'A' WHEN (running - revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END AS revenue_class
+FROM ranked"""
+
+SALES_WITH_LIST_PRICE_SQL = CLEAN_STAR + f"""
+, priced AS (
+  SELECT {_T6}, (SELECT p.price FROM tag_p2 p WHERE p.reason IS NULL AND p.product_id = v.product_id AND p.batch_date <= v.transaction_date
+                 ORDER BY p.source_file DESC, p.line_no DESC LIMIT 1) AS list_price
+  FROM valid_transactions v)
+SELECT *, CAST(quantity * list_price - amount AS DECIMAL(20,2)) AS discount FROM priced"""
+
+PRICE_HISTORY_SCD2_SQL = CLEAN_STAR + """
+, rows_ AS (SELECT *, lag(price) OVER w AS before FROM tag_p2 WHERE reason IS NULL WINDOW w AS (PARTITION BY product_id ORDER BY source_file, line_no)),
+versions AS (SELECT * FROM rows_ WHERE before IS DISTINCT FROM price)
+SELECT product_id, price, batch_date AS valid_from, lead(batch_date) OVER w AS valid_to, lead(1) OVER w IS NULL AS is_current
+FROM versions WINDOW w AS (PARTITION BY product_id ORDER BY source_file, line_no)"""
+
+# The returns that count, each with the valid sales line it belongs to.
+ASSIGNED_RETURNS = f"""
+, latest_returns AS (
+  SELECT return_id, transaction_id, {_strict_date(_tok('return_date'))} AS return_date, {_exact(_tok('quantity'))} AS quantity, {_cents(_tok('amount'))} AS amount
+  FROM raw_returns QUALIFY row_number() OVER (PARTITION BY return_id ORDER BY source_file DESC, line_no DESC) = 1),
+counted_returns AS (SELECT * FROM latest_returns WHERE return_date IS NOT NULL AND quantity > 0 AND quantity = floor(quantity) AND amount > 0),
+returnable AS (
+  SELECT transaction_id, customer_id, product_id FROM tag_t t
+  WHERE reason IS NULL AND customer_id IN (SELECT customer_id FROM clean_customers) AND product_id IN (SELECT product_id FROM clean_products)
+  QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY source_file DESC, line_no DESC) = 1),
+assigned AS (SELECT r.*, l.customer_id, l.product_id FROM counted_returns r JOIN returnable l USING (transaction_id))"""
+
+PRODUCT_RETURN_RATES_SQL = CLEAN_STAR + ASSIGNED_RETURNS + """
+, back AS (SELECT product_id, count(DISTINCT transaction_id) AS n, sum(amount) AS refund FROM assigned GROUP BY product_id)
+SELECT product_id, count(*) AS sold_lines, coalesce(any_value(n), 0) AS returned_lines, coalesce(any_value(n), 0) / count(*) AS return_rate,
+       CAST(coalesce(any_value(refund), 0) AS DECIMAL(20,2)) AS refund_amount
+FROM valid_transactions LEFT JOIN back USING (product_id) GROUP BY product_id"""
+
+DUPLICATE_GROUPS_REPORT_SQL = CLEAN_STAR + """
+SELECT customer_id, product_id, transaction_date, amount, (list(transaction_id ORDER BY source_file, line_no))[1] AS kept_transaction_id,
+       (list(source_file ORDER BY source_file, line_no))[1] AS kept_source_file, (list(line_no ORDER BY source_file, line_no))[1] AS kept_line_no,
+       (list(transaction_id ORDER BY source_file, line_no))[2:] AS dropped_transaction_ids, count(*) - 1 AS dropped_rows
+FROM flag_t WHERE entry_ok AND date_ok GROUP BY customer_id, product_id, transaction_date, amount HAVING count(*) > 1"""
+
+
+def _profile(name: str, column: str) -> str:
+    value = f"CAST({column} AS VARCHAR)"
+    present = f"SELECT {value} AS v, count(*) AS n FROM raw_{name} WHERE {_tok(value)} IS NOT NULL GROUP BY 1"
+    return f"""SELECT '{name}', '{column}', (SELECT count(*) FROM raw_{name}), (SELECT count(*) FROM raw_{name} WHERE {_tok(value)} IS NULL), count(*),
+       coalesce(max(length(v)), 0), (SELECT v FROM ({present}) ORDER BY n DESC, v LIMIT 1), coalesce(max(n), 0) FROM ({present})"""
+
+
+_LANDED = {**BUSINESS_COLUMNS, "returns": RETURNS_COLUMNS}
+COLUMN_PROFILE_SQL = "\nUNION ALL ".join(_profile(name, column) for name, columns in _LANDED.items() for column in columns)
+
+LANDING_FILE_AUDIT_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{name}', source_file, count(*), count(*) - count(DISTINCT line_no), max(line_no),
+       len(list_filter(range(2, max(line_no) + 1), lambda i: NOT list_contains(list(line_no), i))) FROM raw_{name} GROUP BY source_file"""
+    for name in _LANDED
+)
+
+CUSTOMER_IDENTITY_GROUPS_SQL = f"""
+WITH RECURSIVE known AS (SELECT DISTINCT customer_id, email FROM raw_customers WHERE {_email_ok(_tok('email'))}),
+links AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM known a JOIN known b USING (email)),
+reach AS (SELECT DISTINCT customer_id AS a, customer_id AS b FROM raw_customers UNION SELECT r.a, l.b FROM reach r JOIN links l ON l.a = r.b),
+groups_ AS (SELECT a AS customer_id, min(b) AS group_id, count(*) AS group_size FROM reach GROUP BY a)
+SELECT * FROM groups_"""

@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import quality
-from tillroll.operators.revenue import REVENUE_COLUMNS, customer_profile
-from tillroll.plans.batch import SUMMARY_KEYS, SUMMARY_TITLE, run_batch, store_clean_tables
+from tillroll.operators import quality, returns
+from tillroll.operators.revenue import REVENUE_COLUMNS, customer_profile, customer_revenue
+from tillroll.operators.versions import latest_by_key
+from tillroll.plans.batch import SUMMARY_KEYS, SUMMARY_TITLE, BatchRun, run_batch, store_clean_tables
 from tillroll.plans.star import Star, star_from
-from tillroll.session import work_location
+from tillroll.session import staged, work_location
 from tillroll.sinks.store import RunStore
 from tillroll.sinks.tables import (
     create_if_absent,
@@ -29,7 +30,7 @@ from tillroll.sinks.tables import (
     write_json_document,
 )
 from tillroll.functions import month_label
-from tillroll.sources.raw import BatchWindow, read_raw_tables
+from tillroll.sources.raw import BatchWindow, RawTables, read_raw_tables, read_returns
 
 # Run dates of the two-run scenario: mid-year, then year end.
 FIRST_RUN_DATE = dt.date(2024, 6, 30)
@@ -91,6 +92,55 @@ def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def corrected_star_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch job on the last version of each customer, product and sales line; returns the stored revenue table.
+
+    The star replaces the current one only if no declared constraint is broken.
+    """
+    store = _store(spark, "corrected-star")
+    return run_corrected_batch(spark, read_raw_tables(spark, data_dir), store, "full").revenue
+
+
+def run_corrected_batch(spark: SparkSession, raw: RawTables, store: RunStore, run_id: str, **options) -> BatchRun:
+    """``run_batch`` where re-sent rows replace their older versions, with enforced constraints.
+
+    An id counts once, in the version last in file order, whether or not that
+    version is valid. ``options`` are those of ``run_batch``.
+    """
+    keys = {"customers": "customer_id", "products": "product_id", "transactions": "transaction_id"}
+    latest = RawTables(**{name: staged(latest_by_key(getattr(raw, name), key), f"latest-{name}") for name, key in keys.items()})
+    return run_batch(spark, latest, store, run_id, mode="replace", with_constraints=True, **options)
+
+
+def net_revenue_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue net of returned goods, per customer; returns the stored table.
+
+    Returns that belong to no valid sales line are stored beside it as
+    ``quarantined_returns``.
+    """
+    location = work_location(spark, "net-revenue")
+    return net_returns(spark, read_raw_tables(spark, data_dir), read_returns(spark, data_dir), location)
+
+
+def net_returns(spark: SparkSession, raw: RawTables, raw_returns: DataFrame, location: str) -> DataFrame:
+    """Store valid lines, assigned and quarantined returns and net revenue under ``location``; returns the latter.
+
+    Fails if the refunds netted and quarantined don't add up to those of all
+    returns that count.
+    """
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        replace_table(df, f"{location}/{name}")
+        return read_table(spark, f"{location}/{name}", df.schema)
+
+    valid = stored(Star(raw).valid_with_landing, "transactions")
+    assigned = stored(returns.assign_returns(returns.counted_returns(raw_returns), valid), "returns")
+    quarantined = stored(assigned.filter("customer_id is null").drop("customer_id", "product_id"), "quarantined_returns")
+    net = stored(returns.net_revenue(customer_revenue(valid), assigned), "net_revenue")
+    returns.require_balance(assigned, net, quarantined)
+    return net
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the revenue table as headed CSV and read the files back as text."""
     store = _store(spark, "csv-export")

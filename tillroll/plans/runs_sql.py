@@ -7,7 +7,7 @@ expressions with a prefix so two runs fit in one statement.
 
 import re
 
-from tillroll.plans.reports_sql import CLEAN_STAR
+from tillroll.plans.reports_sql import ASSIGNED_RETURNS, CLEAN_STAR
 
 _CORE = CLEAN_STAR[: CLEAN_STAR.index("customer_segments AS (")].rstrip().rstrip(",")
 _NAMES = [
@@ -62,3 +62,19 @@ UNION ALL SELECT 'transactions', count(*) FROM a_valid_transactions"""
 CSV_EXPORT_SQL = _FULL + """
 SELECT CAST(customer_id AS VARCHAR), CAST(total_amount AS VARCHAR), CAST(transaction_count AS VARCHAR) FROM a_customer_revenue"""
 CLUSTERED_LAYOUT_SQL = _FULL + "SELECT *, strftime(transaction_date, '%Y-%m') AS month FROM a_valid_transactions"
+
+
+def _latest(statement: str) -> str:
+    """The statement over the last version of each landed id."""
+    for table, key in (("raw_customers", "customer_id"), ("raw_products", "product_id"), ("raw_transactions", "transaction_id")):
+        latest = f"(SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY source_file DESC, line_no DESC) = 1)"
+        statement = statement.replace(f"FROM {table}", f"FROM {latest}")
+    return statement
+
+
+CORRECTED_STAR_RUN_SQL = _latest(CLEAN_STAR) + "SELECT * FROM customer_revenue"
+NET_REVENUE_RUN_SQL = CLEAN_STAR + ASSIGNED_RETURNS + """
+, back AS (SELECT customer_id, sum(amount) AS refund, count(DISTINCT transaction_id) AS n FROM assigned GROUP BY customer_id)
+SELECT customer_id, total_amount AS gross_amount, CAST(coalesce(refund, 0) AS DECIMAL(20,2)) AS refund_amount,
+       CAST(total_amount - coalesce(refund, 0) AS DECIMAL(20,2)) AS net_amount, coalesce(n, 0) AS returned_lines
+FROM customer_revenue LEFT JOIN back USING (customer_id)"""

@@ -36,6 +36,11 @@ class Star:
     def valid(self) -> DataFrame:
         return integrity.valid_transactions(self.transactions, self.customers, self.products)
 
+    @cached_property
+    def valid_with_landing(self) -> DataFrame:
+        """The valid lines with their place in the landed files."""
+        return integrity.valid_transactions(cleaning.clean_transactions(self.raw.transactions, with_landing=True), self.customers, self.products)
+
     @cached_property
     def revenue(self) -> DataFrame:
         return revenue.customer_revenue(self.valid)

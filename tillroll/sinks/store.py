@@ -9,8 +9,9 @@ Layout under ``root``::
 A run becomes current only when it is published, which happens after its
 quality gates pass. A failed or stopped run is never published, so readers
 keep seeing the previous run. A published run is never written again: a rerun
-of its date takes a new run id. Of dated runs the latest date is current, so a
-run for an earlier date, made later, doesn't displace newer outputs.
+of its date takes a new run id. The run of the latest date is current, so a run
+for an earlier date, made later, doesn't displace newer outputs. A run without a
+date counts as one of the day it was published on.
 """
 
 from __future__ import annotations
@@ -45,7 +46,8 @@ class RunStore:
     def _published(self) -> DataFrame:
         if not child_names(self.spark, self._log_path()):
             return self.spark.createDataFrame([], PUBLISH_LOG_SCHEMA)
-        return self.spark.read.schema(PUBLISH_LOG_SCHEMA).parquet(self._log_path())
+        log = self.spark.read.schema(PUBLISH_LOG_SCHEMA).parquet(self._log_path())
+        return log.withColumn("run_date", F.coalesce("run_date", F.to_date("published_at")))
 
     def publish(self, run_id: str, run_date: dt.date | None = None) -> None:
         """Make ``run_id`` available as current (append-only)."""
@@ -64,7 +66,7 @@ class RunStore:
         log = self._published()
         if before is not None:
             log = log.filter(F.col("run_date") < F.lit(before))
-        latest = log.orderBy(F.desc_nulls_last("run_date"), F.desc("published_at")).select("run_id").take(1)
+        latest = log.orderBy(F.desc("run_date"), F.desc("published_at")).select("run_id").take(1)
         return latest[0]["run_id"] if latest else None
 
     def read(self, run_id: str, table: str) -> DataFrame:

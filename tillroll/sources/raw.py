@@ -30,6 +30,10 @@ BUSINESS_COLUMNS = {
     "transactions": ["transaction_id", "customer_id", "product_id", "transaction_date", "quantity", "amount"],
 }
 
+# Goods that came back. They are netted against sales, and no part of the star.
+RETURNS_TABLE = "raw_returns"
+RETURNS_COLUMNS = ["return_id", "transaction_id", "return_date", "quantity", "amount", "reason"]
+
 LANDING_COLUMNS = ("batch_date", "source_file", "line_no", "ingested_at")
 FILE_ORDER = ("source_file", "line_no")
 
@@ -72,6 +76,16 @@ def read_raw(spark: SparkSession, data_dir: str, dataset: str, window: BatchWind
     return window.apply(spark.read.parquet(path))
 
 
+def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{RETURNS_TABLE}.parquet")
+
+
+def read_extracts_and_columns(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Every landed table, returns included, with its own columns."""
+    tables = {name: (read_raw(spark, data_dir, name), columns) for name, columns in BUSINESS_COLUMNS.items()}
+    return tables | {"returns": (read_returns(spark, data_dir), RETURNS_COLUMNS)}
+
+
 @dataclass(frozen=True)
 class RawTables:
     customers: DataFrame
