@@ -101,7 +101,8 @@ class AlignedWords:
     """The words of the texts seen lately, each aligned once.
 
     Per word (rows of ``sums``): A tokens, B tokens, groups, links, best links
-    and summed counts. ``links`` are token pairs that end together.
+    and summed counts. A word that can't be spelled has none. The last two, and
+    the lists of ``groups``, need the ``pair_counts`` of all texts.
     """
 
     def __init__(self, vocabulary: dict[bytes, int], model: bytes, pair_counts: tuple[np.ndarray, np.ndarray] | None = None):
@@ -121,7 +122,7 @@ class AlignedWords:
 
     def _clear(self) -> None:
         self.number = defaultdict(count().__next__)
-        self.groups: list[str | None] = []  # None: the word can't be spelled
+        self.groups: list[str] = []
         self.sums = np.zeros((0, 6), np.int64)
         self.link_of, self.link_pair = [], []  # words and pairs of links, in parts
 
@@ -136,7 +137,7 @@ class AlignedWords:
 
     def _add(self, words: list[str]) -> None:
         first = len(self.groups)
-        self.groups += [None] * len(words)
+        self.groups += [""] * len(words)
         self.sums = np.concatenate([self.sums, np.zeros((len(words), 6), np.int64)])
         # A word that ends a text in white space would join the next one's, and the sign for a space isn't spelled as itself.
         alone = [i for i, w in enumerate(words) if w[-1].isspace() or PIECE_SPACE in w]
@@ -164,12 +165,6 @@ class AlignedWords:
         left, right = left[together], right[together]
         # Each link of tokens that end together ends a group.
         word = np.searchsorted(word_end, a_end[left])
-        a_texts, b_texts = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        a_cuts, b_cuts = [0, *(left + 1).tolist()], [0, *(right + 1).tolist()]
-        groups = [",".join(a_texts[i:j]) + "|" + ",".join(b_texts[k:m]) for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
-        borders = np.searchsorted(word, np.arange(len(words) + 1)).tolist()
-        for number, start, end in zip(numbers.tolist(), borders, borders[1:]):
-            self.groups[number] = ";".join(groups[start:end])
         pair = a[left] * len(self.b_bytes) + b[right]
         self.link_of.append(numbers[word]), self.link_pair.append(pair)
         per_word = lambda places, weights=None: np.bincount(places, weights, len(words)).astype(np.int64)
@@ -179,8 +174,19 @@ class AlignedWords:
             sums = np.zeros(len(words), np.int64)
             np.add.at(sums, word, found)
             columns += [per_word(word[found == self.highest[b[right]]]), sums]
+            self._list_groups(numbers, a.tolist(), b.tolist(), left + 1, right + 1, word)
         self.sums[numbers, : len(columns)] = np.stack(columns, axis=1)
 
+    def _list_groups(self, numbers: np.ndarray, a: list[int], b: list[int], a_cuts: np.ndarray, b_cuts: np.ndarray, word: np.ndarray) -> None:
+        """Write down the groups of each word. They end at the cuts and are in the given words."""
+        groups = [f"{a[i - 1]}|{b[j - 1]}" for i, j in zip(a_cuts.tolist(), b_cuts.tolist())]
+        a_start, b_start = np.append(0, a_cuts[:-1]), np.append(0, b_cuts[:-1])
+        for g in np.flatnonzero((a_cuts - a_start > 1) | (b_cuts - b_start > 1)).tolist():
+            groups[g] = ",".join(map(str, a[a_start[g] : a_cuts[g]])) + "|" + ",".join(map(str, b[b_start[g] : b_cuts[g]]))
+        borders = np.searchsorted(word, np.arange(len(numbers) + 1)).tolist()
+        for number, start, end in zip(numbers.tolist(), borders, borders[1:]):
+            self.groups[number] = ";".join(groups[start:end])
+
     def pair_counts(self, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Linked pairs and their links, if each word occurs so many ``times``."""
         if not self.link_of:
@@ -192,7 +198,7 @@ class AlignedWords:
 
     def spelled(self, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Whether each text has words, all of which both vocabularies spell."""
-        odd = np.fromiter((self.groups[n] is None for n in numbers.tolist()), bool, len(numbers))
+        odd = self.sums[numbers, 0] == 0
         return (np.diff(np.append(0, np.cumsum(odd))[starts]) == 0) & (np.diff(starts) > 0)
 
 
