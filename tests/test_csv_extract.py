@@ -1,9 +1,11 @@
 """Headed CSV extracts built here (made-up rows): names by header, rejects, tokens, line numbers."""
 
+import datetime as dt
 import os
 
 import pytest
 
+from tillroll.plans.runs import load_sales_files
 from tillroll.sources.csv_extract import MissingExtractError, read_extract, read_extracts
 
 
@@ -51,3 +53,57 @@ def test_missing_inputs_are_all_named(spark, tmp_path):
     with pytest.raises(MissingExtractError) as err:
         read_extracts(spark, {"customers": str(tmp_path / "nope1"), "products": present, "transactions": str(tmp_path / "nope2")})
     assert "customers" in str(err.value) and "transactions" in str(err.value) and "products (" not in str(err.value)
+
+
+def _quoted(value):
+    return '"' + value.replace('"', '""') + '"'
+
+
+@pytest.mark.parametrize("split_bytes", ["134217728", "300"])
+def test_quoted_line_breaks_stay_in_their_field(spark, tmp_path, split_bytes):
+    """Also where a record, or its quoted field, reaches over several file splits."""
+    folder = str(tmp_path / "notes")
+    odd = ["plain", "two\nlines", 'a "quoted"\nword, and more\r\n', "\n\n\n", "x" * 900 + "\n" + "y" * 900, "ends in a return\r", '"', "", "é\n,\n漢"]
+    values = [odd[i % len(odd)] for i in range(90)]
+    text, line, want = "id,note,more\r\n", 2, {}
+    for i, value in enumerate(values):
+        record = f"{i},{_quoted(value)},{i % 7}"
+        want[line] = {"id": str(i), "note": value or None, "more": str(i % 7)}
+        text += record + ("\r\n" if i % 5 == 0 else "\n")
+        line += 1 + value.count("\n")
+    text += '90,"too\nmany",1,2\n'
+    _write(folder, "a.csv", text)
+    _write(folder, "b.csv", 'note,id\n"b\nc",1\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        extract = read_extract(spark, "notes", folder)
+        got = {(r.source_file, r.line_no): r.col_values for r in extract.rows.collect()}
+        rejects = [(r.source_file, r.line_no, r.raw_line) for r in extract.rejects.collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {k[1]: v for k, v in got.items() if k[0] == "a.csv"} == want
+    assert got[("b.csv", 2)] == {"note": "b\nc", "id": "1"}
+    assert rejects == [("a.csv", line, '90,"too\nmany",1,2')]
+    assert extract.columns == {"notes": ["id", "note", "more"]}
+
+
+def test_record_with_an_open_quote_is_rejected_alone(spark, tmp_path):
+    folder = str(tmp_path / "t")
+    _write(folder, "a.csv", 'id,"na\nme"\n1,a\n2,"b\n3,c\n')
+    _write(folder, "b.csv", "id,name\n4,d\n")
+    extract = read_extract(spark, "t", folder)
+    rows = {(r.source_file, r.line_no): r.col_values for r in extract.rows.collect()}
+    assert rows == {("a.csv", 3): {"id": "1", "na\nme": "a"}, ("a.csv", 5): {"id": "3", "na\nme": "c"}, ("b.csv", 2): {"id": "4", "name": "d"}}
+    assert [(r.line_no, r.reason, r.raw_line) for r in extract.rejects.collect()] == [(4, "unclosed_quote", '2,"b')]
+
+
+def test_columns_of_any_header_reach_the_stored_table_and_stay(spark, tmp_path):
+    """A new column may be named like one that cleaning works with."""
+    folder, table = str(tmp_path / "sales"), str(tmp_path / "table")
+    head, lines = "transaction_id,customer_id,product_id,transaction_date,quantity,amount", ["1,1,100,2024-01-09,1,3.00", "2,1,100,2024-01-09,1,4.00"]
+    _write(folder, "dt=2024-01-10/a.csv", f"{head}\n{lines[0]}\n")
+    _write(folder, "dt=2024-01-11/a.csv", f"reason,{head}\ngift,{lines[1]}\nlate copy,{lines[0]}\n")
+    load = lambda source: {r.transaction_id: r.reason for r in load_sales_files(spark, source, table, dt.datetime(2024, 2, 1)).collect()}
+    assert load(folder) == {1: None, 2: "gift"}
+    _write(str(tmp_path / "next"), "a.csv", f"{head}\n{lines[1]}\n")
+    assert load(str(tmp_path / "next")) == {2: None}

@@ -32,6 +32,7 @@ from tillroll.functions import (
     strict_ymd_date,
     whole_number,
 )
+from tillroll.sources.raw import EXTRA_COLUMNS
 
 CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "registration_date"]
 PRODUCT_COLUMNS = ["product_id", "product_name", "category", "price"]
@@ -54,6 +55,16 @@ PRODUCT_REASONS = ("invalid_price",)
 TRANSACTION_REASONS = ("unparseable_measure", "invalid_date", "duplicate", "non_positive_measure")
 
 
+def _extra(df: DataFrame) -> list[str]:
+    """The column with further columns of the landed files, if there is one."""
+    return [EXTRA_COLUMNS] if EXTRA_COLUMNS in df.columns else []
+
+
+def _unpacked(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` followed by the further columns of the landed files."""
+    return df.select(*columns, *(f"{c}.*" for c in _extra(df)))
+
+
 # ---------------------------------------------------------------- customers
 
 
@@ -69,6 +80,7 @@ def tag_customers(raw: DataFrame) -> DataFrame:
         email.alias("email"),
         registered.alias("registration_date"),
         *LANDING,
+        *_extra(raw),
         F.when(~email_ok, F.lit("invalid_email"))
         .when(registered.isNull(), F.lit("invalid_registration_date"))
         .alias("reason"),
@@ -80,7 +92,7 @@ def tag_customers(raw: DataFrame) -> DataFrame:
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Customers with a valid email and registration date; no deduplication."""
-    return tag_customers(raw).filter(F.col("reason").isNull()).select(*CUSTOMER_COLUMNS)
+    return tag_customers(raw).filter(F.col("reason").isNull()).transform(_unpacked, CUSTOMER_COLUMNS)
 
 
 # ---------------------------------------------------------------- products
@@ -94,6 +106,7 @@ def tag_products(raw: DataFrame) -> DataFrame:
         normalize_category(null_if_token("category")).alias("category"),
         price.alias("price"),
         *LANDING,
+        *_extra(raw),
         F.when(F.coalesce(price > 0, F.lit(False)), F.lit(None).cast("string"))
         .otherwise(F.lit("invalid_price"))
         .alias("reason"),
@@ -105,7 +118,7 @@ def tag_products(raw: DataFrame) -> DataFrame:
 
 def clean_products(raw: DataFrame) -> DataFrame:
     """Products with a positive price and a normalized category; no deduplication."""
-    return tag_products(raw).filter(F.col("reason").isNull()).select(*PRODUCT_COLUMNS)
+    return tag_products(raw).filter(F.col("reason").isNull()).transform(_unpacked, PRODUCT_COLUMNS)
 
 
 # ---------------------------------------------------------------- transactions
@@ -129,6 +142,7 @@ def parse_transactions(raw: DataFrame) -> DataFrame:
         null_if_token("quantity").alias("_qty_text"),
         null_if_token("amount").alias("_amount_text"),
         *LANDING,
+        *_extra(raw),
     )
     typed = texts.select(
         "*",
@@ -143,6 +157,7 @@ def parse_transactions(raw: DataFrame) -> DataFrame:
         *TRANSACTION_COLUMNS,
         *LANDING,
         "raw_transaction_date",
+        *_extra(typed),
         (~bad_measure).alias("entry_ok"),
         F.col("transaction_date").isNotNull().alias("date_ok"),
     )
@@ -178,7 +193,8 @@ def dedup_keep_first(raw: DataFrame, columns: list[str] = TRANSACTION_COLUMNS +
 
 def clean_transactions(raw: DataFrame, with_landing: bool = False) -> DataFrame:
     """Date filter, keep-first duplicate removal, then positive quantity and amount."""
-    return dedup_keep_first(raw, TRANSACTION_COLUMNS + (LANDING if with_landing else [])).filter(_positive())
+    columns = TRANSACTION_COLUMNS + (LANDING if with_landing else [])
+    return dedup_keep_first(raw, columns + _extra(raw)).filter(_positive()).transform(_unpacked, columns)
 
 
 def duplicate_groups(raw: DataFrame) -> DataFrame:

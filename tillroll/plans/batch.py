@@ -170,9 +170,10 @@ def run_csv_batch(spark: SparkSession, folders: dict[str, str], store: RunStore,
 
     ``folders`` names the folder of 'customers', 'products' and
     'transactions'. Lines that don't fit their header are stored as the run's
-    ``csv_rejects``. ``options`` are those of ``run_batch``.
+    ``csv_rejects``. Further columns of the files are kept in the clean tables.
+    ``options`` are those of ``run_batch``.
     """
     extracts = read_extracts(spark, folders)
     if not store.is_published(run_id):
         replace_table(extracts.rejects, store.run_path(run_id, "csv_rejects"))
-    return run_batch(spark, landing_tables(extracts.rows, landed_at), store, run_id, **options)
+    return run_batch(spark, landing_tables(extracts, landed_at), store, run_id, **options)

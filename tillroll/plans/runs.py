@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import quality, returns
+from tillroll.operators.cleaning import clean_transactions
 from tillroll.operators.revenue import REVENUE_COLUMNS, customer_profile, customer_revenue
 from tillroll.operators.versions import latest_by_key
 from tillroll.plans.batch import SUMMARY_KEYS, SUMMARY_TITLE, BatchRun, run_batch, store_clean_tables
@@ -25,11 +26,13 @@ from tillroll.sinks.tables import (
     export_csv,
     read_csv_as_text,
     read_table,
+    replace_rows,
     replace_table,
     write_clustered,
     write_json_document,
 )
 from tillroll.functions import month_label
+from tillroll.sources.csv_extract import landing_table, read_extract
 from tillroll.sources.raw import BatchWindow, RawTables, read_raw_tables, read_returns
 
 # Run dates of the two-run scenario: mid-year, then year end.
@@ -141,6 +144,17 @@ def net_returns(spark: SparkSession, raw: RawTables, raw_returns: DataFrame, loc
     return net
 
 
+def load_sales_files(spark: SparkSession, folder: str, path: str, landed_at: dt.datetime) -> DataFrame:
+    """Clean the sales lines of headed CSV files into the table at ``path``, with all columns of any header.
+
+    The files' headers may differ in order and number of columns. Columns
+    beside the known ones play no part in cleaning.
+    """
+    lines = landing_table(read_extract(spark, "transactions", folder), "transactions", landed_at)
+    replace_rows(clean_transactions(lines), path)
+    return read_table(spark, path)
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the revenue table as headed CSV and read the files back as text."""
     store = _store(spark, "csv-export")

@@ -23,6 +23,17 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def replace_rows(df: DataFrame, path: str) -> None:
+    """Replace the rows of the table at ``path``, but keep its columns.
+
+    Columns that ``df`` brings for the first time are added, and those it lacks
+    stay, with NULL for all rows.
+    """
+    spark = df.sparkSession
+    known = spark.read.parquet(path).schema if is_committed_table(spark, path) else []
+    replace_table(df.select("*", *(F.lit(None).cast(c.dataType).alias(c.name) for c in known if c.name not in df.columns)), path)
+
+
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)

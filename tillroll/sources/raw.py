@@ -34,6 +34,9 @@ BUSINESS_COLUMNS = {
 RETURNS_TABLE = "raw_returns"
 RETURNS_COLUMNS = ["return_id", "transaction_id", "return_date", "quantity", "amount", "reason"]
 
+# A landing table may have a struct of this name, with further columns of its files. Cleaning carries them on.
+EXTRA_COLUMNS = "_extra"
+
 LANDING_COLUMNS = ("batch_date", "source_file", "line_no", "ingested_at")
 FILE_ORDER = ("source_file", "line_no")
 
