@@ -216,3 +216,40 @@ def test_batch_job_from_csv_files(spark, tmp_path):
     assert rejects == {("customers", 2, "invalid_email"), ("transactions", 4, "invalid_date")}
     for table, kept, rows in (("customers", "customers", 2), ("products", "products", 1), ("transactions", "clean_transactions", 4)):
         assert run.table(kept).count() + run.table("rejects").filter(F.col("table_name") == table).count() == rows
+
+
+def _clean_without(spark, landing, withdrawn):
+    return clean_transactions(read_raw_tables(spark, landing).transactions.filter(~F.col("transaction_id").isin(withdrawn))).collect()
+
+
+@pytest.mark.parametrize("step", ["day", "month"])
+def test_withdrawn_lines_give_way_to_their_duplicates(spark, tmp_path, step, monkeypatch):
+    """Of the same day and of later days, in any order of reruns, after a stop, and only where something changes."""
+    day2, key = dt.date(2024, 6, 2), (1, 100, "2024-05-30")
+    landing = _landing(
+        spark, str(tmp_path / "landing"),
+        [(1, *key, "1", "1.00"), (2, *key, "0", "2.00"), (3, *key, "1", "3.00"), (4, *key, "1", "3.00"), (5, None, 100, "2024-05-30", "1", "5.00")],
+        [(21, *key, "1", "1.00"), (22, *key, "1", "2.00"), (23, None, 100, "2024-05-30", "1", "5.00"), (24, 2, 100, "2024-06-30", "1", "9.00")],
+    )
+    _add_lines(_day(spark, day2, (11, *key, "1", "1.00"), (12, 2, 100, "2024-06-01", "1", "8.00")), landing)
+    roots = [str(tmp_path / name) for name in ("a", "b")]
+    for root in roots:
+        incremental.incremental_load(spark, landing, root, step)
+    raw = read_raw_tables(spark, landing).transactions
+    again = {D1: raw.filter(~F.col("transaction_id").isin(1, 2, 3, 5)), day2: raw.filter("transaction_id != 11")}
+    rerun = lambda root, *days: incremental.rerun_days(spark, again[days[0]], list(days), root).collect()
+    assert_same(rerun(roots[0], D1), _clean_without(spark, landing, [1, 2, 3, 5]))
+    want = _clean_without(spark, landing, [1, 2, 3, 5, 11])
+    assert sorted(r.transaction_id for r in want) == [4, 12, 21, 22, 23, 24]
+    assert_same(rerun(roots[0], day2), want)
+    rerun(roots[1], day2)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(incremental.DayLog, "record", lambda *_, **__: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError, match="stopped"):
+            rerun(roots[1], D1)
+    assert_same(rerun(roots[1], D1), want)
+    assert_same(rerun(roots[1], D1), want)
+    for root in roots:
+        assert incremental.DayLog(spark, f"{root}/processed_days").pending([D1, day2, D2]) == []
+    with pytest.raises(ValueError, match="2024-06-03"):
+        incremental.rerun_days(spark, raw, [dt.date(2024, 6, 3)], roots[0])

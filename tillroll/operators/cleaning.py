@@ -171,10 +171,11 @@ def _positive():
     return F.coalesce((F.col("quantity") > 0) & (F.col("amount") > 0), F.lit(False))
 
 
-def dedup_keep_first(raw: DataFrame, columns: list[str] = TRANSACTION_COLUMNS + LANDING) -> DataFrame:
+def dedup_keep_first(raw: DataFrame, columns: list[str] = TRANSACTION_COLUMNS + LANDING, per: tuple[str, ...] = ()) -> DataFrame:
     """Date-valid, parseable lines, first of each duplicate group in file order.
 
-    Only the ``columns`` asked for are read and shuffled with the key.
+    Only the ``columns`` asked for are read and shuffled with the key. With
+    ``per``, lines that differ in those columns are no duplicates.
 
     A ``min_by`` aggregate per duplicate key keeps the line with the smallest
     file position. It aggregates map-side first, so even a duplicate group
@@ -185,10 +186,11 @@ def dedup_keep_first(raw: DataFrame, columns: list[str] = TRANSACTION_COLUMNS +
     below the parsing projection.
     """
     parsed = parse_transactions(raw)
-    carried = [c for c in columns if c not in DUPLICATE_KEY]
+    key = [*per, *DUPLICATE_KEY]
+    carried = [c for c in columns if c not in key]
     position = F.when(_candidate(), F.struct(*FILE_ORDER))
-    winners = parsed.groupBy(*DUPLICATE_KEY).agg(F.min_by(F.struct(*carried), position).alias("_first"))
-    return winners.filter(F.col("_first").isNotNull()).select(*DUPLICATE_KEY, "_first.*").select(*columns)
+    winners = parsed.groupBy(*key).agg(F.min_by(F.struct(*carried), position).alias("_first"))
+    return winners.filter(F.col("_first").isNotNull()).select(*key, "_first.*").select(*columns)
 
 
 def clean_transactions(raw: DataFrame, with_landing: bool = False) -> DataFrame:

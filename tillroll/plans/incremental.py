@@ -13,7 +13,10 @@ after it, which may depend on it, are redone.
 ``incremental_load`` cleans each day's sales lines into the stored clean
 table. Duplicate removal sees every earlier day: landing files sort by landing
 day, so a line is first in its duplicate group exactly when no earlier day
-holds its key and it is first within its own day.
+holds its key and it is first within its own day. Each day keeps the first line
+of every key in it, whether or not that line counts. So when a day is delivered
+again with lines withdrawn, ``rerun_days`` finds the lines that come back into
+their own on that day or later, without reading other days' files again.
 
 ``replay`` replays the daily revenue upsert: each day's lines are cleaned on
 their own, checked against the dimensions as they stood that day (a customer
@@ -26,7 +29,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import (
@@ -85,9 +88,12 @@ class DayLog:
         """Position and attempt by landing day (one small row per day)."""
         return {r["batch_date"]: (r["position"], r["attempt"]) for r in self.current().collect()}
 
-    def record(self, days: list[dt.date], attempt: str) -> None:
-        position = max((p for p, _ in self.attempts().values()), default=0) + 1
-        rows = self.spark.createDataFrame([(d, attempt, position) for d in days], LOG_SCHEMA)
+    def record(self, days: list[dt.date], attempt: str, confirm_later: bool = False) -> None:
+        """Make ``attempt`` current for the days; ``confirm_later`` if later days have taken it into account."""
+        before = self.attempts()
+        position = max((p for p, _ in before.values()), default=0) + 1
+        current = {d: a for d, (_, a) in before.items() if confirm_later and d > min(days)} | dict.fromkeys(days, attempt)
+        rows = self.spark.createDataFrame([(d, a, position) for d, a in current.items()], LOG_SCHEMA)
         rows.coalesce(1).write.mode("append").parquet(self.path)
 
     def pending(self, days: list[dt.date], redo_from: dt.date | None = None) -> list[dt.date]:
@@ -119,13 +125,15 @@ def _null_safe_keys(left: DataFrame, right: DataFrame):
 
 
 def load_step(raw_step: DataFrame, earlier_keys: DataFrame | None) -> DataFrame:
-    """The first line of each duplicate key within a step, flagged ``is_first`` when
-    no earlier step holds the key, and ``kept`` when it is also positive.
+    """The first line of each duplicate key on each day of a step, flagged ``is_first``
+    when no earlier day holds the key, and ``kept`` when it is also positive.
 
-    Every key with a candidate line in a step has exactly one row in that
-    step's partitions, so later steps find all keys seen so far there.
+    Every key with a candidate line on a day has exactly one row in that day's
+    partition, so later steps find all keys seen so far there. A key has no more
+    rows in a step than the step has days.
     """
-    firsts = dedup_keep_first(raw_step)
+    in_step = F.row_number().over(Window.partitionBy(*DUPLICATE_KEY).orderBy(*FILE_ORDER))
+    firsts = dedup_keep_first(raw_step, per=("batch_date",)).withColumn("_in_step", in_step)
     if earlier_keys is not None:
         seen = earlier_keys.select(*DUPLICATE_KEY).distinct().withColumn("_seen", F.lit(True))
         firsts = firsts.join(seen, _null_safe_keys(firsts, seen), "left").select(
@@ -133,15 +141,12 @@ def load_step(raw_step: DataFrame, earlier_keys: DataFrame | None) -> DataFrame:
         )
     else:
         firsts = firsts.withColumn("_seen", F.lit(False))
+    return _flagged(firsts, ~F.col("_seen") & (F.col("_in_step") == 1))
+
+
+def _flagged(firsts: DataFrame, is_first: Column) -> DataFrame:
     positive = F.coalesce((F.col("quantity") > 0) & (F.col("amount") > 0), F.lit(False))
-    return firsts.select(
-        *TRANSACTION_COLUMNS,
-        "batch_date",
-        "source_file",
-        "line_no",
-        (~F.col("_seen")).alias("is_first"),
-        (~F.col("_seen") & positive).alias("kept"),
-    )
+    return firsts.select(*TRANSACTION_COLUMNS, "batch_date", *FILE_ORDER, is_first.alias("is_first"), (is_first & positive).alias("kept"))
 
 
 def incremental_load(
@@ -166,6 +171,44 @@ def incremental_load(
     return read_clean_load(spark, root)
 
 
+def rerun_days(spark: SparkSession, delivered: DataFrame, days: list[dt.date], root: str) -> DataFrame:
+    """Load chosen landing days anew from ``delivered``, their complete files; returns the stored clean table.
+
+    The days' earlier rows are replaced, withdrawn lines with them. Only keys
+    whose lines changed are decided again, over all days, and only the days
+    where that changes a line are written again. The other days stay as they
+    are, and stay done. Days may be rerun in any order, and again.
+    """
+    log = DayLog(spark, f"{root}/processed_days")
+    if missing := sorted(set(days) - set(log.attempts())):
+        raise ValueError(f"not loaded yet: {', '.join(map(str, missing))}")
+    chosen, identity = F.col("batch_date").isin(days), ["batch_date", *TRANSACTION_COLUMNS, *FILE_ORDER]
+    stored = _current_firsts(spark, root, log)
+    new = staged(dedup_keep_first(delivered.filter(chosen), identity, per=("batch_date",)), "delivered-firsts")
+    sides = stored.filter(chosen).select(*identity, F.lit(1).alias("side")).unionByName(new.withColumn("side", F.lit(-1)))
+    changed = staged(sides.groupBy(*identity).agg(F.sum("side").alias("side")).filter("side != 0").select(*DUPLICATE_KEY).distinct(), "changed-keys")
+    first_date, last_date = changed.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    if first_date is None:
+        return read_clean_load(spark, root)
+
+    # Equal keys have equal sale dates, so files without any of these dates are passed over.
+    others = stored.filter(~chosen & F.col("transaction_date").between(first_date, last_date))
+    others = others.join(changed, _null_safe_keys(others, changed), "left_semi")
+    rivals = others.select(*identity, "is_first").unionByName(new.join(changed, _null_safe_keys(new, changed), "left_semi").withColumn("is_first", F.lit(None).cast("boolean")))
+    winners = rivals.groupBy(*(F.col(k).alias(f"_{k}") for k in DUPLICATE_KEY)).agg(F.min(F.struct(*FILE_ORDER)).alias("_first"))
+    decided = rivals.join(winners, [rivals[k].eqNullSafe(winners[f"_{k}"]) for k in DUPLICATE_KEY])
+    decided = staged(decided.withColumn("_wins", F.struct(*FILE_ORDER) == F.col("_first")).select(*identity, "is_first", "_wins"), "decided-lines")
+
+    affected = [r[0] for r in decided.filter("is_first != _wins").select("batch_date").distinct().collect()]
+    written = F.col("batch_date").isin([*days, *affected])
+    same = stored.filter(written).join(changed, _null_safe_keys(stored, changed), "left_anti").select(*identity, "is_first", "kept")
+    attempt = new_attempt()
+    result = same.unionByName(_flagged(decided.filter(written), F.col("_wins")))
+    result.write.partitionBy("batch_date").parquet(f"{root}/step_firsts/attempt={attempt}")
+    log.record([*days, *affected], attempt, confirm_later=True)
+    return read_clean_load(spark, root)
+
+
 def _current_firsts(spark: SparkSession, root: str, log: DayLog) -> DataFrame | None:
     """The first lines of every done day, from the attempts that the log names."""
     current = log.current()
