@@ -17,9 +17,9 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # No piece holds a space after another character, so a lattice never crosses the border of two stretches.
 STRETCHES = re.compile(" *[^ ]+| +")
-# Both bound the memory of a Python worker: about 0.4 GB with these.
+# Both bound the memory of a Python worker: about 0.6 GB with these.
 CHARACTERS_AT_ONCE = 1 << 18
-MAX_NODES = 1 << 20
+MAX_NODES = 3 << 20
 BYTES_WEIGHT = -23.0  # log-weight of a character spelled in bytes, less than any piece's
 SAMPLES = "array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>"
 
@@ -119,8 +119,12 @@ class PieceLattice:
                 at = self._extend(at, ord(character))
                 beginnings.setdefault(at, -1)
             beginnings[at] = i
-        self.beginnings = np.array(sorted(beginnings), np.uint64)
-        self.piece_of = np.array([beginnings[h] for h in self.beginnings.tolist()], np.int32)
+        by_key = {self._key(h): piece for h, piece in beginnings.items()}
+        # A key larger than all hashes of text ends the list.
+        self.beginnings = np.array([*sorted(by_key), (1 << 64) - 1], np.uint64)
+        self.piece_of = np.array([by_key.get(k, -1) for k in self.beginnings.tolist()], np.int32)
+        # Where the keys with the same first 20 bits begin in the list: mostly the place of the key itself.
+        self.bucket = np.searchsorted(self.beginnings, np.arange(1 << 20, dtype=np.uint64) << np.uint64(44))
         self.weight_of = np.array([self.weights.get(i, 0.0) for i in self.piece_of.tolist()])
         self.first = np.empty(1 << 12, np.int32)  # arc of each node; its arcs lie together
         # Of each arc: its node plus the probability of it and the arcs before it; log-probability; piece; next node or -1.
@@ -135,6 +139,23 @@ class PieceLattice:
             return (at * 0x9E3779B97F4A7C15 + character + 1) % (1 << 64)
         return at * np.uint64(0x9E3779B97F4A7C15) + character + np.uint64(1)
 
+    @staticmethod
+    def _key(hashes):
+        """The hashes of beginnings spread evenly, for whole numbers and arrays."""
+        return hashes * 0xD1342543DE82EF95 % (1 << 64) if isinstance(hashes, int) else hashes * np.uint64(0xD1342543DE82EF95)
+
+    def _find_beginnings(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each beginning would be in the list, and whether it is there."""
+        keys = self._key(hashes)
+        slot = self.bucket[keys >> np.uint64(44)]
+        at_slot = self.beginnings[slot]
+        before = np.flatnonzero(at_slot < keys)
+        while len(before):
+            slot[before] += 1
+            at_slot[before] = self.beginnings[slot[before]]
+            before = before[at_slot[before] < keys[before]]
+        return slot, at_slot == keys
+
     def _clear(self) -> None:
         self.starts: dict[str, int] = {}
         self.node_count = self.arc_count = 0
@@ -152,8 +173,7 @@ class PieceLattice:
         while len(at):
             hashes = self._extend(hashes, codes[at + length])
             length += 1
-            slot = np.minimum(np.searchsorted(self.beginnings, hashes), len(self.beginnings) - 1)
-            known = self.beginnings[slot] == hashes
+            slot, known = self._find_beginnings(hashes)
             whole = known & (self.piece_of[slot] >= 0)
             found.append((at[whole], np.full(whole.sum(), length), self.piece_of[slot[whole]], self.weight_of[slot[whole]]))
             if length == 1:
@@ -273,8 +293,8 @@ class PieceLattice:
         split = [STRETCHES.findall(" " + t) if t else [] for t in texts]
         if self.node_count > MAX_NODES:
             self._clear()
-        if new := list({s for stretches in split for s in stretches if s not in self.starts}):
-            self._add(new)
+        if new := set(chain.from_iterable(split)).difference(self.starts):
+            self._add(list(new))
         searches = []
         for stretches, seed, chance in zip(split, keys := np.array(keys, np.uint64), uniform(keys, 0)):
             starts = np.fromiter(map(self.starts.__getitem__, stretches), np.int64, len(stretches))
@@ -302,7 +322,7 @@ class PieceLattice:
         return ids, log_p, above if above < -30 else math.log(-math.expm1(-math.exp(min(above, 50.0))))
 
 
-def sample_segmentations(docs: DataFrame, id_col: str, text_col: str, samples: int = 2, model_file: str | None = None, temperature: float = 1.0, seed: int = 0) -> DataFrame:
+def sample_segmentations(docs: DataFrame, id_col: str, text_col: str, samples: int = 2, model_file: str | None = None, temperature: float = 1.0, seed: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
     """``id_col`` with ``samples``: distinct segmentations of the text, the highest perturbed probability first.
 
     Each sample has piece ``ids``, its ``log_probability`` and
@@ -311,8 +331,9 @@ def sample_segmentations(docs: DataFrame, id_col: str, text_col: str, samples: i
     for, all are returned with log_inclusion 0. Null and empty texts have the
     single empty segmentation. Draws depend on ``seed`` and the row's id only,
     so repeated rows and reruns give the same samples, with the same numbers up
-    to rounding; a null id has a seed of its own. Other columns are ignored. The model must keep texts as they are
-    (no Unicode normalization), and begin them with a space.
+    to rounding; a null id has a seed of its own. Of the other columns, those to
+    ``keep`` follow. The model must keep texts as they are (no Unicode
+    normalization), and begin them with a space.
     """
     with open(model_file or default_model(), "rb") as f:
         model = f.read()
@@ -335,10 +356,11 @@ def sample_segmentations(docs: DataFrame, id_col: str, text_col: str, samples: i
         ids = pa.ListArray.from_arrays(offsets([ids for ids, _, _ in found]), pa.array(np.concatenate([np.empty(0, np.int32), *(ids for ids, _, _ in found)])))
         numbers = [pa.array([sample[i] for sample in found], pa.float64()) for i in (1, 2)]
         flat = pa.StructArray.from_arrays([ids, *numbers], ["ids", "log_probability", "log_inclusion"])
-        return pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(offsets(drawn), flat)], ["id", "samples"])
+        return pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(offsets(drawn), flat), *rows.columns[3:]], [id_col, "samples", *keep])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("key"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, f"id {dict(docs.dtypes)[id_col]}, samples {SAMPLES}").withColumnRenamed("id", id_col)
+    rows = docs.select(id_col, F.xxhash64(id_col).alias("_key"), F.col(text_col).alias("_text"), *keep)
+    kept = "".join(f", `{c}` {dict(docs.dtypes)[c]}" for c in keep)
+    return rows.mapInArrow(encode, f"`{id_col}` {dict(docs.dtypes)[id_col]}, samples {SAMPLES}{kept}")
 
 
 def decode_pieces(ids: Column, model_file: str | None = None) -> Column:
@@ -353,9 +375,25 @@ def decode_pieces(ids: Column, model_file: str | None = None) -> Column:
         return b"" if vocabulary.is_control(i) or vocabulary.is_unknown(i) else vocabulary.id_to_piece(i).replace(SPACE, " ").encode()
 
     spellings = [spelled(i) for i in range(vocabulary.get_piece_size())]
-
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if r is None else b"".join(map(spellings.__getitem__, r.tolist())).decode(errors="replace")[1:] for r in rows])
+    ends = np.cumsum(list(map(len, spellings)))
+    sizes, letters = np.diff(ends, prepend=0), np.frombuffer(b"".join(spellings), np.uint8)
+
+    @F.arrow_udf("string")
+    def decode(rows: pa.Array) -> pa.Array:
+        """Spellings are copied for all rows at once."""
+        pieces, rows_ends = rows.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())
+        places = np.append(0, np.cumsum(sizes[pieces]))
+        text = letters[np.repeat((ends - sizes)[pieces] - places[:-1], sizes[pieces]) + np.arange(places[-1])]
+        borders = places[np.append(0, rows_ends)]
+        # The space that a text begins with is left out.
+        first = borders[:-1][np.diff(borders) > 0]
+        spaces = first[text[first] == ord(" ")]
+        borders = borders - np.searchsorted(spaces, borders)
+        spelled = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(np.delete(text, spaces))])
+        try:
+            texts = spelled.cast(pa.large_string())
+        except pa.ArrowInvalid:  # some row's ids end inside a character
+            texts = pa.array([t.decode(errors="replace") for t in spelled.to_pylist()], pa.large_string())
+        return pc.if_else(rows.is_valid(), texts, None).cast(pa.string())
 
     return decode(ids)
