@@ -181,3 +181,19 @@ def test_rates_reach_the_target_shares(spark, odd):
     mixed = mix_documents(docs, rates)
     assert mixed.columns == docs.columns and 0.4 < mixed.filter("doc_id % 4 = 0").count() / mixed.count() < 0.6
     assert domain_members(docs.union(odd), labels, ["news", "code"]).count() == 400 + odd.count()
+
+
+def test_rare_domains_reach_large_targets(spark):
+    """However often their few documents have to appear."""
+    members = spark.createDataFrame([(i, 100, [0.95, 0.05] if i % 20 else [0.1, 0.9]) for i in range(400)], "doc_id long, tokens int, membership array<double>")
+    rates = document_rates(members, [0.3, 0.7])
+    reached = rates.agg(*(F.sum(F.col("rate") * F.col("tokens") * F.col("membership")[i]) for i in range(2))).first()
+    assert abs(reached[1] / sum(reached) - 0.7) < 0.01 and rates.agg(F.max("rate")).first()[0] > 8
+
+
+def test_memberships_without_a_choice_of_domains(spark, odd):
+    labels = odd.select("doc_id", F.lit("news").alias("domain"))
+    for docs, known, chances in ((odd, labels, [1.0, 0.0]), (odd, labels.limit(0), [0.5, 0.5]), (odd.limit(0), labels, None)):
+        members = domain_members(docs, known, ["news", "code"])
+        assert {tuple(r.membership) for r in members.collect()} == ({tuple(chances)} if chances else set())
+        assert document_rates(members, [0.5, 0.5]).count() == docs.count()

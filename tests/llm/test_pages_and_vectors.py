@@ -67,3 +67,15 @@ def test_vector_links_equal_comparing_all_pairs(spark):
     assert all(got[i][0] <= links[i] for i in range(len(rows)))
     assert sum(got[i][1] == least[i] for i in range(len(rows))) >= 0.97 * len(rows)
     assert all(got[i] == (0, i) for i, *_ in odd)
+
+
+def test_planted_pairs_just_above_the_threshold_are_found(spark):
+    rng = np.random.default_rng(2)
+    base, other = rng.normal(size=(2, 1500, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    other -= (other * base).sum(axis=1, keepdims=True) * base
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = 0.9801 * base + np.sqrt(1 - 0.9801**2) * other
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.vstack([base, near]))]
+    got = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert got.filter("n_links = 1 and component_id = vec_id % 1500").count() >= 0.98 * len(rows)

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.labels import pick_labels, with_texts
 from tillroll.session import staged
 
-WORD_BUCKETS = 1 << 15
+WORD_BUCKETS = 1 << 16
 # Upper bound of the labelled documents that the classifier is fitted on.
 LABELLED_ROWS = 20_000
-FIT_ROUNDS = 15
-MOST_COPIES = 4.0
+FIT_ROUNDS = 40
 ROUNDS = 25
 TOLERANCE = 1e-4
 
@@ -38,28 +37,36 @@ def domain_members(docs: DataFrame, labels: DataFrame, domains: list[str], id_co
 
     ``labels`` gives the ``domain`` of some documents. Other domains and null
     texts are passed over, and a hash of the id picks at most ``LABELLED_ROWS``
-    of them. At least two domains need labelled texts. The result is stored, as
-    its users read it several times and every text costs a classification.
+    of them. If texts of only one domain are labelled, every document belongs to
+    that one; without any labelled text, to all domains alike. The result is
+    stored, as its users read it several times and every text costs a
+    classification.
     """
     number = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     picked = pick_labels(labels.select(id_col, number.cast("double").alias("domain")).filter("domain >= 0"), id_col, LABELLED_ROWS)
     sample = with_texts(picked, docs, id_col, text_col).select("text", "domain")
-    model = LogisticRegression(labelCol="domain", family="multinomial", regParam=1e-4, maxIter=FIT_ROUNDS).fit(staged(_word_vectors(sample), "labelled-words"))
-    vectors = model.transform(_word_vectors(docs.select(F.col(id_col), F.col(text_col).alias("text"))))
+    labelled = staged(_word_vectors(sample), "labelled-words")
+    vectors = _word_vectors(docs.select(F.col(id_col), F.col(text_col).alias("text")))
+    known = [int(r[0]) for r in labelled.select("domain").distinct().collect()]
+    if len(known) < 2:
+        chances = F.array(*(F.lit(1.0 if i in known else 0.0 if known else 1 / len(domains)) for i in range(len(domains))))
+        return staged(vectors.select(id_col, "tokens", chances.alias("membership")), "domain-members")
+    model = LogisticRegression(labelCol="domain", family="multinomial", regParam=1e-4, maxIter=FIT_ROUNDS).fit(labelled)
+    vectors = model.transform(vectors)
     # A domain behind the last labelled one has no chance of its own in the model.
     padded = F.transform(F.sequence(F.lit(0), F.lit(len(domains) - 1)), lambda i: F.coalesce(F.get(vector_to_array(vectors["probability"]), i), F.lit(0.0)))
     return staged(vectors.select(id_col, "tokens", padded.alias("membership")), "domain-members")
 
 
 def _rate(steps: list[np.ndarray]) -> Column:
-    """A document's rate after the gradient ``steps`` so far, each followed by the projection onto 0 to ``MOST_COPIES``."""
+    """A document's rate after the gradient ``steps`` so far, each followed by the projection onto 0 and above."""
     if not steps:
         return F.lit(1.0)
     taken = F.array(*(F.array(*map(F.lit, s.tolist())) for s in steps))
 
     def move(rate: Column, step: Column) -> Column:
         slope = sum((F.col("membership")[i] * step[i] for i in range(len(steps[0]))), F.lit(0.0))
-        return F.least(F.greatest(rate - slope, F.lit(0.0)), F.lit(MOST_COPIES))
+        return F.greatest(rate - slope, F.lit(0.0))
 
     return F.aggregate(taken, F.lit(1.0), move)
 
