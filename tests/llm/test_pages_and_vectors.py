@@ -1,11 +1,13 @@
 """Operators on pages, captures and vectors. All pages, URLs and vectors are made up."""
 
 import datetime as dt
+import time
 
 import numpy as np
+import pytest
 
 from tillroll.llm.lattice_neighbours import similar_vectors
-from tillroll.llm.main_text import extract_main_text
+from tillroll.llm.main_text import extract_main_text, main_text
 from tillroll.llm.revisits import resolve_revisits
 
 
@@ -79,3 +81,30 @@ def test_planted_pairs_just_above_the_threshold_are_found(spark):
     rows = [(i, v.tolist(), 1) for i, v in enumerate(np.vstack([base, near]))]
     got = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
     assert got.filter("n_links = 1 and component_id = vec_id % 1500").count() >= 0.98 * len(rows)
+
+
+STORY = "The council approved the new budget on Monday after a long debate about roads and schools, and members said that work on the bridge would begin soon. " * 2
+
+
+@pytest.mark.parametrize(
+    "start,title,after,end",
+    [
+        ("<article>", "Budget approved", "<p><a href=x>Read the full report</a></p>", "</article>"),
+        ("<div>", "Budget approved", "</div><ul><li><a href=x>Another story</a><li><a href=y>One more</a></ul>", ""),
+        ("<form action=x><div>", "Budget approved", "", "</div></form>"),
+        ("<div class='content has-sidebar'>", "Budget approved", "<div class=sidebar><p>Subscribe to our letter today</p></div>", "</div>"),
+        ("<div class=share-price-report>", "Budget approved", "", "</div>"),
+        ("<article>", "<a href=/b>Budget approved by council</a>", "<section class=comments><p>" + STORY * 5 + "</p></section>", "</article>"),
+    ],
+)
+def test_names_and_links_around_an_article_do_not_hide_it(start, title, after, end):
+    page = f"<body><nav><a href=/>Home</a></nav>{start}<h1>{title}</h1><p>{STORY}</p><p>{STORY}</p>{after}{end}<footer>Imprint</footer></body>"
+    headline = title.split(">")[1].split("<")[0] if ">" in title else title
+    assert main_text(page) == "\n".join([headline, STORY.strip(), STORY.strip()])
+
+
+@pytest.mark.parametrize("odd", ["if a<b then ", "<!x ", "<div></p>", '<b "x ', "<form>", "<!--"])
+def test_long_odd_markup_is_read_in_one_pass(odd):
+    start = time.perf_counter()
+    main_text(odd * (1_000_000 // len(odd)))
+    assert time.perf_counter() - start < 10
