@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # No piece holds a space after another character, so a lattice never crosses the border of two stretches.
 STRETCHES = re.compile(" *[^ ]+| +")
-# Both bound the memory of a Python worker: about 0.6 GB with these.
+# All bound the memory of a Python worker: about 0.5 GB with these.
 CHARACTERS_AT_ONCE = 1 << 18
-MAX_NODES = 3 << 20
+MAX_NODES = 2 << 20
+DECODED_AT_ONCE = 128  # rows
 BYTES_WEIGHT = -23.0  # log-weight of a character spelled in bytes, less than any piece's
 SAMPLES = "array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>"
 
@@ -380,7 +381,10 @@ def decode_pieces(ids: Column, model_file: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        """Spellings are copied for all rows at once."""
+        return pa.concat_arrays([decode_together(rows.slice(start, DECODED_AT_ONCE)) for start in range(0, max(1, len(rows)), DECODED_AT_ONCE)])
+
+    def decode_together(rows: pa.Array) -> pa.Array:
+        """Copies the spellings of all rows at once."""
         pieces, rows_ends = rows.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())
         places = np.append(0, np.cumsum(sizes[pieces]))
         text = letters[np.repeat((ends - sizes)[pieces] - places[:-1], sizes[pieces]) + np.arange(places[-1])]
