@@ -148,7 +148,8 @@ def test_samples_are_distinct_and_spell_the_text(spark, odd):
         assert r.log_probability <= 1e-9 and r.log_inclusion <= 1e-9
         found[r.doc_id].add(tuple(r.ids))
     assert len(found[100]) == 4 and len(found[0]) == len(found[1]) == 1
-    again = sample_segmentations(docs.repartition(3), "doc_id", "text", samples=4)
+    again = sample_segmentations(docs.repartition(3), "doc_id", "text", samples=4, verify=True)
+    assert again.filter("not forall(decoded, d -> d) or size(decoded) != size(samples)").count() == 0
     ids = F.col("samples.ids")
     assert again.select("doc_id", ids).exceptAll(samples.select("doc_id", ids)).count() == 0
 

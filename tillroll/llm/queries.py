@@ -14,7 +14,7 @@ from tillroll.llm.line_templates import drop_recurring_lines
 from tillroll.llm.main_text import extract_main_text
 from tillroll.llm.ranked_search import best_texts
 from tillroll.llm.robust_outliers import quality_verdicts
-from tillroll.llm.segmentation_sampling import decode_pieces, sample_segmentations
+from tillroll.llm.segmentation_sampling import sample_segmentations
 from tillroll.llm.simhash_trees import near_duplicates
 from tillroll.llm.token_alignment import align_tokens
 
@@ -34,11 +34,7 @@ def domains_of_labels(labels: DataFrame) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled encodings of every document, and whether each of them decodes to its text."""
-    checksum = lambda text: F.crc32(F.coalesce(text, F.lit("")))
-    docs = _table(spark, folder, "documents").select("doc_id", "text", checksum(F.col("text")).alias("checksum"))
-    sampled = sample_segmentations(docs, "doc_id", "text", samples=2, keep=("checksum",))
-    decoded = [checksum(decode_pieces(F.get("samples.ids", F.lit(i)))) == F.col("checksum") for i in range(2)]
-    return sampled.withColumn("decoded", F.slice(F.array(*decoded), 1, F.size("samples"))).drop("checksum")
+    return sample_segmentations(_table(spark, folder, "documents"), "doc_id", "text", samples=2, verify=True)
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ SPACE = "▁"
 STRETCHES = re.compile(" *[^ ]+| +")
 # All bound the memory of a Python worker: about 0.5 GB with these.
 CHARACTERS_AT_ONCE = 1 << 18
-MAX_NODES = 2 << 20
+MAX_NODES = 3 << 19
 DECODED_AT_ONCE = 128  # rows
 BYTES_WEIGHT = -23.0  # log-weight of a character spelled in bytes, less than any piece's
 SAMPLES = "array<struct<ids:array<int>,log_probability:double,log_inclusion:double>>"
@@ -323,7 +323,7 @@ class PieceLattice:
         return ids, log_p, above if above < -30 else math.log(-math.expm1(-math.exp(min(above, 50.0))))
 
 
-def sample_segmentations(docs: DataFrame, id_col: str, text_col: str, samples: int = 2, model_file: str | None = None, temperature: float = 1.0, seed: int = 0, keep: tuple[str, ...] = ()) -> DataFrame:
+def sample_segmentations(docs: DataFrame, id_col: str, text_col: str, samples: int = 2, model_file: str | None = None, temperature: float = 1.0, seed: int = 0, verify: bool = False) -> DataFrame:
     """``id_col`` with ``samples``: distinct segmentations of the text, the highest perturbed probability first.
 
     Each sample has piece ``ids``, its ``log_probability`` and
@@ -332,24 +332,25 @@ def sample_segmentations(docs: DataFrame, id_col: str, text_col: str, samples: i
     for, all are returned with log_inclusion 0. Null and empty texts have the
     single empty segmentation. Draws depend on ``seed`` and the row's id only,
     so repeated rows and reruns give the same samples, with the same numbers up
-    to rounding; a null id has a seed of its own. Of the other columns, those to
-    ``keep`` follow. The model must keep texts as they are (no Unicode
-    normalization), and begin them with a space.
+    to rounding; a null id has a seed of its own. Other columns are ignored. The
+    model must keep texts as they are (no Unicode normalization), and begin them
+    with a space. With ``verify`` every sample is decoded again, and ``decoded``
+    tells for each whether that gave the text.
     """
     with open(model_file or default_model(), "rb") as f:
         model = f.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = PieceLattice(model, temperature)
+        lattice, spellings = PieceLattice(model, temperature), PieceSpellings(model)
         for batch in batches:
             # Texts are taken together up to a number of characters; a longer one is taken alone.
             sums = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(2)), 0).to_numpy()) // CHARACTERS_AT_ONCE
             borders = [0, *(np.flatnonzero(np.diff(sums)) + 1).tolist(), len(sums)]
             for start, end in zip(borders[:-1], borders[1:]):
                 if end > start:
-                    yield encode_together(lattice, batch.slice(start, end - start))
+                    yield encode_together(lattice, spellings, batch.slice(start, end - start))
 
-    def encode_together(lattice: PieceLattice, rows: pa.RecordBatch) -> pa.RecordBatch:
+    def encode_together(lattice: PieceLattice, spellings: PieceSpellings, rows: pa.RecordBatch) -> pa.RecordBatch:
         texts = [t or "" for t in rows.column(2).to_pylist()]
         drawn = lattice.sample(texts, [(key ^ seed) % (1 << 64) for key in rows.column(1).to_pylist()], samples)
         found = [sample for of_text in drawn for sample in of_text]
@@ -357,47 +358,55 @@ def sample_segmentations(docs: DataFrame, id_col: str, text_col: str, samples: i
         ids = pa.ListArray.from_arrays(offsets([ids for ids, _, _ in found]), pa.array(np.concatenate([np.empty(0, np.int32), *(ids for ids, _, _ in found)])))
         numbers = [pa.array([sample[i] for sample in found], pa.float64()) for i in (1, 2)]
         flat = pa.StructArray.from_arrays([ids, *numbers], ["ids", "log_probability", "log_inclusion"])
-        return pa.RecordBatch.from_arrays([rows.column(0), pa.ListArray.from_arrays(offsets(drawn), flat), *rows.columns[3:]], [id_col, "samples", *keep])
+        columns = {"id": rows.column(0), "samples": pa.ListArray.from_arrays(offsets(drawn), flat)}
+        if verify:
+            wanted = pa.array([t.encode() for t, of_text in zip(texts, drawn) for _ in of_text], pa.large_binary())
+            columns["decoded"] = pa.ListArray.from_arrays(offsets(drawn), pc.equal(spellings.spell(ids), wanted))
+        return pa.RecordBatch.from_pydict(columns)
 
-    rows = docs.select(id_col, F.xxhash64(id_col).alias("_key"), F.col(text_col).alias("_text"), *keep)
-    kept = "".join(f", `{c}` {dict(docs.dtypes)[c]}" for c in keep)
-    return rows.mapInArrow(encode, f"`{id_col}` {dict(docs.dtypes)[id_col]}, samples {SAMPLES}{kept}")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col).alias("key"), F.col(text_col).alias("text"))
+    schema = f"id {dict(docs.dtypes)[id_col]}, samples {SAMPLES}" + (", decoded array<boolean>" if verify else "")
+    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_col)
+
+
+class PieceSpellings:
+    """What the pieces of a model spell."""
+
+    def __init__(self, model: bytes):
+        vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
+
+        def spelled(i: int) -> bytes:
+            if vocabulary.is_byte(i):
+                return bytes([int(vocabulary.id_to_piece(i)[3:5], 16)])
+            return b"" if vocabulary.is_control(i) or vocabulary.is_unknown(i) else vocabulary.id_to_piece(i).replace(SPACE, " ").encode()
+
+        spellings = [spelled(i) for i in range(vocabulary.get_piece_size())]
+        self.sizes = np.array(list(map(len, spellings)))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.letters = np.frombuffer(b"".join(spellings), np.uint8)
+
+    def spell(self, rows: pa.ListArray) -> pa.LargeBinaryArray:
+        """The bytes of each row of ids, without the space that a text begins with; all rows are copied at once."""
+        pieces, row_ends = rows.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())
+        places = np.append(0, np.cumsum(self.sizes[pieces]))
+        text = self.letters[np.repeat(self.starts[pieces] - places[:-1], self.sizes[pieces]) + np.arange(places[-1])]
+        borders = places[np.append(0, row_ends)]
+        first = borders[:-1][np.diff(borders) > 0]
+        spaces = first[text[first] == ord(" ")]
+        borders = borders - np.searchsorted(spaces, borders)
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(np.delete(text, spaces))])
 
 
 def decode_pieces(ids: Column, model_file: str | None = None) -> Column:
     """The text that an array of piece ids spells; null for null. Exact for texts without U+2581, the sign for a space."""
     with open(model_file or default_model(), "rb") as f:
         model = f.read()
-    vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
-
-    def spelled(i: int) -> bytes:
-        if vocabulary.is_byte(i):
-            return bytes([int(vocabulary.id_to_piece(i)[3:5], 16)])
-        return b"" if vocabulary.is_control(i) or vocabulary.is_unknown(i) else vocabulary.id_to_piece(i).replace(SPACE, " ").encode()
-
-    spellings = [spelled(i) for i in range(vocabulary.get_piece_size())]
-    ends = np.cumsum(list(map(len, spellings)))
-    sizes, letters = np.diff(ends, prepend=0), np.frombuffer(b"".join(spellings), np.uint8)
 
     @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        return pa.concat_arrays([decode_together(rows.slice(start, DECODED_AT_ONCE)) for start in range(0, max(1, len(rows)), DECODED_AT_ONCE)])
-
-    def decode_together(rows: pa.Array) -> pa.Array:
-        """Copies the spellings of all rows at once."""
-        pieces, rows_ends = rows.flatten().to_numpy(), np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())
-        places = np.append(0, np.cumsum(sizes[pieces]))
-        text = letters[np.repeat((ends - sizes)[pieces] - places[:-1], sizes[pieces]) + np.arange(places[-1])]
-        borders = places[np.append(0, rows_ends)]
-        # The space that a text begins with is left out.
-        first = borders[:-1][np.diff(borders) > 0]
-        spaces = first[text[first] == ord(" ")]
-        borders = borders - np.searchsorted(spaces, borders)
-        spelled = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(np.delete(text, spaces))])
-        try:
-            texts = spelled.cast(pa.large_string())
-        except pa.ArrowInvalid:  # some row's ids end inside a character
-            texts = pa.array([t.decode(errors="replace") for t in spelled.to_pylist()], pa.large_string())
-        return pc.if_else(rows.is_valid(), texts, None).cast(pa.string())
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        spellings = PieceSpellings(model)
+        for rows in batches:
+            parts = [rows.slice(start, DECODED_AT_ONCE) for start in range(0, len(rows), DECODED_AT_ONCE)]
+            yield pa.array([t.decode(errors="replace") if valid else None for part in parts for t, valid in zip(spellings.spell(part).to_pylist(), part.is_valid().to_pylist())], pa.string())
 
     return decode(ids)
