@@ -2,6 +2,10 @@
 
 Each stage takes the documents that the one before it kept. ``run`` writes every
 stage's result to the shared folder and reads it back for the next one.
+
+Documents are told apart by their id. If rows share an id, a stage that drops one
+of them drops all. Rows without an id can't be named, so the quality and
+near-duplicate stages keep them.
 """
 
 from __future__ import annotations
@@ -32,8 +36,8 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest id."""
-    first = near_duplicates(docs, shingle_words=3, max_bits=3).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    others = near_duplicates(docs, shingle_words=3, max_bits=3).filter("doc_id != component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
