@@ -1,18 +1,22 @@
 """Prices, returns, trends and audits on small tables with results worked out by hand (all rows made up)."""
 
 import datetime as dt
+import json
 from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
 import builders as b
+from helpers import assert_same, duck
 from tillroll.operators import cleaning, profile, quality, returns, revenue
 from tillroll.operators.ranking import with_running_total
 from tillroll.operators.versions import versions_by_day
+from tillroll.plans import adhoc, adhoc_sql
 from tillroll.plans.batch import run_batch
 from tillroll.plans.runs import net_returns, run_corrected_batch
 from tillroll.sinks.store import RunStore
+from tillroll.sinks.tables import write_json_document
 from tillroll.sources.raw import RawTables
 
 JAN, FEB = dt.date(2024, 1, 10), dt.date(2024, 2, 10)
@@ -137,3 +141,27 @@ def test_reports_come_in_their_order(spark):
     assert column(revenue.monthly_revenue(lines), "month") == ["2024-01", "2024-02"]
     assert column(revenue.inactive_customers(customers, lines), "customer_id") == [7, 8, 9, 6]
     assert column(revenue.recent_transactions(lines, customers, products), "transaction_id") == [4, 1, 3, 2]
+
+
+def test_summary_lines_and_json_report_of_a_run(spark, tmp_path):
+    lines = [(1, 1, 100, "2024-01-09", "1", "10.00"), (2, 2, 100, "2024-01-09", "1", "3.01"), (3, 2, 200, "2024-01-09", "1", "2.00")]
+    store = RunStore(spark, str(tmp_path / "s"))
+    run = run_batch(spark, shop(spark, lines), store, "r1", generated_at=dt.datetime(2024, 1, 11, 6))
+    report = [r.value for r in spark.read.text(store.run_path("r1", "reports/summary_report")).collect()]
+    assert report[0].endswith("2024-01-11 06:00:00") and report[2:] == [
+        "customers_count: 2", "products_count: 2", "transactions_count: 3", "revenue_records_count: 2",
+        "avg_customer_revenue: 7.50", "max_customer_revenue: 10.00", "min_customer_revenue: 5.01", "total_revenue: 15.01",
+    ]  # the mean of 7.505 rounds half to even
+    write_json_document(quality.quality_report(run.summary, JAN, dt.datetime(2024, 1, 11, 6)), str(tmp_path / "json"))
+    (text,) = spark.read.text(str(tmp_path / "json")).collect()
+    document = json.loads(text.value)
+    assert document["execution_date"] == "2024-01-10" and document["report_generated"].startswith("2024-01-11T06:00:00")
+    assert {name: t["record_count"] for name, t in document["tables"].items()} == {"customers": 2, "products": 2, "transactions": 3, "customer_revenue": 2}
+    assert document["revenue_metrics"] == {"avg_customer_revenue": 7.5, "max_customer_revenue": 10.0, "min_customer_revenue": 5.01, "total_revenue": 15.01}
+
+
+def test_adhoc_statements_see_the_loaded_tables(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    assert_same(adhoc.adhoc_sql(spark, path).collect(), duck(path).sql(adhoc_sql.ADHOC_SQL_SQL).fetchall())
+    count = adhoc.adhoc_sql(spark, path, "SELECT COUNT(*) AS n FROM customer_profile p JOIN customers c USING (customer_id)").first().n
+    assert count > 0
