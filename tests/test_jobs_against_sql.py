@@ -3,11 +3,11 @@
 import pytest
 
 from helpers import assert_same, duck
-from tillroll.plans import daily, daily_sql, runs, runs_sql, versions, versions_sql
+from tillroll.plans import daily, daily_sql, monthly, monthly_sql, runs, runs_sql, versions, versions_sql
 
 CASES = [
     (mod, sql_mod, n[: -len("_SQL")].lower())
-    for mod, sql_mod in [(runs, runs_sql), (versions, versions_sql), (daily, daily_sql)]
+    for mod, sql_mod in [(runs, runs_sql), (versions, versions_sql), (daily, daily_sql), (monthly, monthly_sql)]
     for n in dir(sql_mod)
     if n.endswith("_SQL")
 ]

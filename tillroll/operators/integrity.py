@@ -29,6 +29,11 @@ def valid_transactions(transactions: DataFrame, customers: DataFrame, products:
     )
 
 
+def first_clean_day(tagged: DataFrame, key: str) -> DataFrame:
+    """Per key, the first landing day on which a clean row of it existed."""
+    return tagged.filter(F.col("reason").isNull()).groupBy(key).agg(F.min("batch_date").alias(f"{key}_from"))
+
+
 def customer_orphans(transactions: DataFrame, customers: DataFrame) -> DataFrame:
     """Lines whose customer is NULL or not among the clean customers."""
     return transactions.join(_keys(customers, "customer_id"), "customer_id", "left_anti").select(*transactions.columns)

@@ -115,6 +115,43 @@ def monthly_revenue(valid: DataFrame) -> DataFrame:
     ).orderBy("month")
 
 
+def reported_revenue_history(lines: DataFrame, closes: DataFrame) -> DataFrame:
+    """Revenue per sale month as each month's close reported it, and the change since the close before.
+
+    ``lines`` have the day they ``counted_from``. They are summed up by that
+    day's month and the sale month, and each close adds up the sums so far.
+    """
+    sums = lines.groupBy(month_label("counted_from").alias("counted_from"), month_label("transaction_date").alias("month")).agg(
+        _money_sum().alias("amount"), F.count(F.lit(1)).alias("lines")
+    )
+    # The closes are broadcast: there is one row per calendar month, however many lines there are.
+    reported = sums.join(F.broadcast(closes), F.col("counted_from") <= F.col("closing_month"))
+    return reported.groupBy("closing_month", "month").agg(
+        _money_sum().alias("monthly_revenue"),
+        F.sum("lines").alias("transaction_count"),
+        F.coalesce(F.sum(F.when(F.col("counted_from") == F.col("closing_month"), F.col("amount"))), F.lit(0)).cast(MONEY).alias("revenue_change"),
+    )
+
+
+def products_bought_together(valid: DataFrame, shared_accounts: list[int]) -> DataFrame:
+    """For each product, the others in the same baskets: what one customer bought on one day.
+
+    Accounts that many people share form no baskets. Each pair is counted once
+    and then listed in both directions.
+    """
+    own = valid.filter(~F.col("customer_id").isin(shared_accounts))
+    baskets = own.groupBy("customer_id", "transaction_date").agg(F.array_sort(F.collect_set("product_id")).alias("products"))
+    counts = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("product_baskets"))
+    firsts = baskets.select("products", F.posexplode("products").alias("place", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("b"))
+    together = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets"))
+    directions = [F.struct(F.col(x).alias("product_id"), F.col(y).alias("other_product_id")) for x, y in ("ab", "ba")]
+    listed = together.select(F.explode(F.array(*directions)).alias("pair"), "baskets").select("pair.*", "baskets")
+    return listed.join(counts, "product_id").select(
+        "product_id", "other_product_id", "baskets", "product_baskets", (F.col("baskets") / F.col("product_baskets")).alias("share")
+    )
+
+
 def category_monthly_revenue(valid: DataFrame, products: DataFrame) -> DataFrame:
     out = (
         _with_category(valid, products)

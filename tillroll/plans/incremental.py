@@ -41,6 +41,7 @@ from tillroll.operators.cleaning import (
     tag_customers,
     tag_products,
 )
+from tillroll.operators.integrity import first_clean_day
 from tillroll.session import staged, work_location
 from tillroll.sinks.files import child_names
 from tillroll.sinks.tables import read_table, replace_table, upsert_by_key
@@ -270,8 +271,8 @@ def replay(
     all_days = landing_days(raw_tx)
     steps = plan_steps(log.pending(all_days, redo_from), step)[:stop_after]
     if steps:
-        customers = staged(_first_clean_day(tag_customers(read_raw(spark, data_dir, "customers")), "customer_id"), "customers-from")
-        products = staged(_first_clean_day(tag_products(read_raw(spark, data_dir, "products")), "product_id"), "products-from")
+        customers = staged(first_clean_day(tag_customers(read_raw(spark, data_dir, "customers")), "customer_id"), "customers-from")
+        products = staged(first_clean_day(tag_products(read_raw(spark, data_dir, "products")), "product_id"), "products-from")
     for days in steps:
         per_day = day_revenue(BatchWindow.between(days[0], days[-1]).apply(raw_tx), customers, products)
         latest = per_day.groupBy("customer_id").agg(
@@ -289,11 +290,6 @@ def replay(
     return _revenue_after(spark, root, log, all_days)
 
 
-def _first_clean_day(tagged: DataFrame, key: str) -> DataFrame:
-    """Per key, the first landing day on which a clean row of it existed."""
-    return tagged.filter(F.col("reason").isNull()).groupBy(key).agg(F.min("batch_date").alias(f"{key}_from"))
-
-
 def _revenue_after(spark: SparkSession, root: str, log: DayLog, days: list[dt.date]) -> DataFrame:
     """The revenue table as the last done day of ``days`` left it."""
     done = log.attempts()

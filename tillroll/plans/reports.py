@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import email_is_valid, null_if_token
+from tillroll.functions import email_is_valid, month_label, null_if_token
 from tillroll.operators import cleaning, integrity, profile, quality, ranking, returns, revenue
 from tillroll.operators.components import connected_components
 from tillroll.operators.versions import change_history, versions_by_day
 from tillroll.plans.star import star_from
 from tillroll.sources.raw import read_extracts_and_columns, read_raw, read_raw_tables, read_returns
 
+# Customer id of the guest checkout, which many people share.
+GUEST_ACCOUNT = 1
+
 
 # ---------------------------------------------------------------- single rules
 
@@ -222,6 +225,26 @@ def category_revenue_daily_trend(spark: SparkSession, data_dir: str) -> DataFram
     return revenue.category_revenue_daily_trend(s.valid, s.products)
 
 
+def reported_revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue as it stood at the end of each month in which rows landed.
+
+    Files sort by landing day, so a line that is first among its duplicates was so
+    at every close since it landed. It counts from the day on which it, its
+    customer and its product had all landed, and one pass gives all closes.
+    """
+    raw = read_raw_tables(spark, data_dir)
+    customers = integrity.first_clean_day(cleaning.tag_customers(raw.customers), "customer_id")
+    products = integrity.first_clean_day(cleaning.tag_products(raw.products), "product_id")
+    lines = cleaning.clean_transactions(raw.transactions, with_landing=True).join(customers, "customer_id").join(products, "product_id")
+    months = [df.select(month_label("batch_date").alias("closing_month")).distinct() for df in (raw.customers, raw.products, raw.transactions)]
+    closes = months[0].union(months[1]).union(months[2]).distinct()
+    return revenue.reported_revenue_history(lines.withColumn("counted_from", F.greatest("batch_date", "customer_id_from", "product_id_from")), closes)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue.products_bought_together(star_from(spark, data_dir).valid, [GUEST_ACCOUNT])
+
+
 def customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.customer_repeat_rate(star_from(spark, data_dir).valid)
 

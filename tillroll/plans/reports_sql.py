@@ -354,6 +354,28 @@ SELECT d.category, d.transaction_date, CAST(any_value(d.revenue) AS DECIMAL(20,2
 FROM daily d JOIN daily e ON e.category = d.category AND e.transaction_date BETWEEN d.transaction_date - 6 AND d.transaction_date
 GROUP BY d.category, d.transaction_date"""
 
+REPORTED_REVENUE_HISTORY_SQL = CLEAN_STAR + """
+, closes AS (
+  SELECT strftime(batch_date, '%Y-%m') AS closing_month FROM raw_customers UNION SELECT strftime(batch_date, '%Y-%m') FROM raw_products
+  UNION SELECT strftime(batch_date, '%Y-%m') FROM raw_transactions),
+landed AS (
+  SELECT strftime(t.transaction_date, '%Y-%m') AS month, t.amount, strftime(t.batch_date, '%Y-%m') AS line_month,
+         (SELECT strftime(min(batch_date), '%Y-%m') FROM tag_c2 c WHERE reason IS NULL AND c.customer_id = t.customer_id) AS customer_month,
+         (SELECT strftime(min(batch_date), '%Y-%m') FROM tag_p2 p WHERE reason IS NULL AND p.product_id = t.product_id) AS product_month
+  FROM tag_t t WHERE t.reason IS NULL),
+reported AS (
+  SELECT closing_month, month, sum(amount) AS revenue, count(*) AS n
+  FROM closes JOIN landed ON line_month <= closing_month AND customer_month <= closing_month AND product_month <= closing_month GROUP BY ALL)
+SELECT closing_month, month, CAST(revenue AS DECIMAL(20,2)), n,
+       CAST(revenue - coalesce(lag(revenue) OVER (PARTITION BY month ORDER BY closing_month), 0) AS DECIMAL(20,2)) FROM reported"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = CLEAN_STAR + """
+, items AS (SELECT DISTINCT customer_id, transaction_date, product_id FROM valid_transactions WHERE customer_id <> 1),
+baskets AS (SELECT product_id, count(*) AS n FROM items GROUP BY product_id)
+SELECT a.product_id, b.product_id AS other_product_id, count(*) AS baskets, any_value(n) AS product_baskets, count(*) / any_value(n) AS share
+FROM items a JOIN items b ON a.customer_id = b.customer_id AND a.transaction_date = b.transaction_date AND a.product_id <> b.product_id
+JOIN baskets ON baskets.product_id = a.product_id GROUP BY a.product_id, b.product_id"""
+
 CUSTOMER_REPEAT_RATE_SQL = CLEAN_STAR + """
 , months AS (
   SELECT customer_id, strftime(min(transaction_date), '%Y-%m') AS cohort_month, count(DISTINCT strftime(transaction_date, '%Y-%m')) AS n
