@@ -30,11 +30,11 @@ def multiset(rows):
     return collections.Counter(tuple(norm(x) for x in r) for r in rows)
 
 
-def duck(data_dir, tables=("raw_customers", "raw_products", "raw_transactions", "raw_returns")):
+def duck(data_dir, tables=("raw_customers", "raw_products", "raw_transactions", "raw_returns"), files=""):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in tables:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet{files}')")
     return con
 
 

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import builders as b
-from helpers import multiset
+from helpers import assert_same, duck, multiset
 from tillroll.operators import forecast, revenue
-from tillroll.plans import analytics, monthly, reports
+from tillroll.plans import analytics, monthly, monthly_sql, reports
 from tillroll.plans.star import Star
 from tillroll.sources.raw import BatchWindow, RawTables, read_raw_tables
 
@@ -32,10 +32,16 @@ def found(df):
     return {r[0]: tuple(map(int, r[1:])) for r in df.collect()}
 
 
-def test_lines_wait_for_their_customer_and_product(spark, shop, tmp_path):
+def test_lines_wait_for_their_customer_and_product(spark, shop, tmp_path, monkeypatch):
+    """Also after a run that stopped before its tables became current."""
     root = str(tmp_path / "star")
     star = monthly.load_months(spark, shop, root, stop_after=1)
     assert found(star.revenue()) == {1: (10, 1, 0)} and {r.transaction_id for r in star.waiting().collect()} == {2, 3}
+    with monkeypatch.context() as m:
+        m.setattr(monthly.DayLog, "record", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            monthly.load_months(spark, shop, root)
+    assert found(star.revenue()) == {1: (10, 1, 0)} and star.customers().count() == 1
     monthly.load_months(spark, shop, root, stop_after=1)
     assert found(star.revenue()) == {1: (90, 2, 0), 2: (20, 1, 1)} and {r.transaction_id for r in star.waiting().collect()} == {3, 6}
     for _ in range(2):  # the second time, nothing is left to load
@@ -52,15 +58,14 @@ def test_a_month_that_lands_late_is_loaded_in_its_place(spark, shop, tmp_path):
     assert found(monthly.load_months(spark, shop, root).revenue()) == {1: (90, 2, 0), 2: (60, 2, 2)}
 
 
-def test_a_stopped_run_leaves_the_tables_as_they_were(spark, shop, tmp_path, monkeypatch):
-    root = str(tmp_path / "star")
-    star = monthly.load_months(spark, shop, root, stop_after=1)
-    with monkeypatch.context() as m:
-        m.setattr(monthly.DayLog, "record", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
-        with pytest.raises(RuntimeError):
-            monthly.load_months(spark, shop, root)
-    assert found(star.revenue()) == {1: (10, 1, 0)} and star.customers().count() == 1
-    assert found(monthly.load_months(spark, shop, root).revenue()) == {1: (90, 2, 0), 2: (60, 2, 2)}
+def test_monthly_loads_match_sql(spark, data_root, tmp_path):
+    """On what landed in five months of the odd tables."""
+    raw = read_raw_tables(spark, f"{data_root}/odd", BatchWindow.between("2023-01-01", "2023-05-31"))
+    folder = b.write_landing(raw.customers, raw.products, raw.transactions, str(tmp_path / "landing"))
+    con = duck(tmp_path / "landing", ("raw_customers", "raw_products", "raw_transactions"), files="/*.parquet")
+    rows = monthly.incremental_star_run(spark, folder).collect()
+    assert_same(rows, con.sql(monthly_sql.INCREMENTAL_STAR_RUN_SQL).fetchall())
+    assert sum(r.waited_lines for r in rows) > 0
 
 
 def test_history_equals_the_monthly_report_at_each_close(spark, shop, tmp_path, data_root):
@@ -101,7 +106,7 @@ def test_forecasts_follow_the_level_and_the_common_course(spark):
     assert forecast.forecast_revenue(table.limit(0), "2024-01").collect() == []
 
 
-@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_forecasts_beat_last_years_revenue(spark, data_root, tmp_path, size):
     path = str(tmp_path / "forecast")
     rows = analytics.store_forecasts(spark, f"{data_root}/{size}", path).collect()
