@@ -10,7 +10,7 @@ import builders as b
 from helpers import assert_same
 from tillroll.operators import quality
 from tillroll.operators.cleaning import clean_transactions
-from tillroll.plans import daily, incremental
+from tillroll.plans import daily, incremental, runs
 from tillroll.plans.batch import run_batch, run_csv_batch
 from tillroll.sinks.store import RunStore
 from tillroll.sinks.tables import create_if_absent, read_table
@@ -253,3 +253,9 @@ def test_withdrawn_lines_give_way_to_their_duplicates(spark, tmp_path, step, mon
         assert incremental.DayLog(spark, f"{root}/processed_days").pending([D1, day2, D2]) == []
     with pytest.raises(ValueError, match="2024-06-03"):
         incremental.rerun_days(spark, raw, [dt.date(2024, 6, 3)], roots[0])
+
+
+def test_runs_that_fail_their_gates_publish_nothing(spark, tmp_path):
+    """The first run has no sales yet; the second has, or has none either."""
+    for name, later, want in (("some", [(1, 1, 100, "2024-06-30", "1", "10.00")], {1: (Decimal("10.00"), 1)}), ("none", [], {})):
+        assert _revenue(runs.publish_after_gates(spark, _landing(spark, str(tmp_path / name), [], later))) == want

@@ -231,25 +231,22 @@ def customer_profile_create_once(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def publish_after_gates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two gated runs; the current revenue table afterwards.
+    """Two gated runs, the second on all landed rows; the current revenue table afterwards.
 
-    Each run writes its own folder and is published only when its gates pass,
-    so a failing second run leaves the first run's revenue current.
+    Each run writes its own folder and is published only when its gates pass.
+    One that fails leaves the revenue before it current, which has no rows if
+    there was none.
     """
     store = _store(spark, "publish-after-gates")
-    run1 = read_raw_tables(spark, data_dir, BatchWindow.through(FIRST_RUN_DATE))
-    run2 = read_raw_tables(
-        spark,
-        data_dir,
-        dimensions=BatchWindow.through(SECOND_RUN_DATE),
-        transactions=BatchWindow.between(FIRST_RUN_DATE + dt.timedelta(days=1), SECOND_RUN_DATE),
-    )
-    run_batch(spark, run1, store, "run-1")
-    try:
-        run_batch(spark, run2, store, "run-2")
-    except quality.QualityGateError:
-        pass
-    return store.current("customer_revenue").select(*REVENUE_COLUMNS)
+    for run_id, raw in (("run-1", _first_run(spark, data_dir)), ("run-2", read_raw_tables(spark, data_dir))):
+        try:
+            run_batch(spark, raw, store, run_id)
+        except quality.QualityGateError:
+            continue
+    current = store.current("customer_revenue")
+    if current is None:
+        return spark.createDataFrame([], "customer_id bigint, total_amount decimal(20,2), transaction_count bigint")
+    return current.select(*REVENUE_COLUMNS)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,8 +37,10 @@ CUSTOMER_REVENUE_UPSERT_SQL = TWO_RUNS + """
 SELECT * FROM r2_customer_revenue
 UNION ALL SELECT * FROM r1_customer_revenue o WHERE NOT EXISTS (SELECT 1 FROM r2_customer_revenue n WHERE n.customer_id = o.customer_id)"""
 CUSTOMER_REVENUE_REPLACE_SQL = TWO_RUNS + "SELECT * FROM r2_customer_revenue"
-# With both runs' gates passing, the current table is the upserted one.
-PUBLISH_AFTER_GATES_SQL = CUSTOMER_REVENUE_UPSERT_SQL
+# With both runs' gates passing, the second run's revenue replaces the first one's by customer.
+PUBLISH_AFTER_GATES_SQL = "WITH " + run_star("r1", _FIRST, _FIRST) + ",\n" + run_star("r2", _ALL, _ALL) + """
+SELECT * FROM r2_customer_revenue
+UNION ALL SELECT * FROM r1_customer_revenue o WHERE NOT EXISTS (SELECT 1 FROM r2_customer_revenue n WHERE n.customer_id = o.customer_id)"""
 
 DATED_SNAPSHOT_SQL = "WITH " + run_star("r1", _FIRST, _FIRST) + """
 SELECT DATE '2024-12-31' AS snapshot_date, * FROM r1_customer_revenue"""
