@@ -55,6 +55,15 @@ def test_revenue_stream_retracts_displaced_lines(spark, tmp_path):
     assert_same(st.read_customer_revenue(spark, table, customers, products).collect(), batch.collect())
 
 
+def test_clean_stream_holds_no_state_between_batches(spark, tmp_path):
+    landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "clean", "ckpt"))
+    for shard in _files(spark):
+        shard.coalesce(1).write.mode("append").parquet(landing)
+    st.stream_clean_transactions(spark, landing, table, ckpt, files_per_trigger=1)
+    assert sorted(r.transaction_id for r in st.read_clean_table(spark, table).collect()) == [2, 3, 13]
+    assert not (tmp_path / "ckpt" / "state").exists()
+
+
 def test_redelivered_lines_dropped(spark, tmp_path):
     landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "lines", "ckpt"))
     late_shard, early_shard = _files(spark)

@@ -3,10 +3,10 @@
 Sales lines arrive as a stream of landed files. Arrival order is not file
 order (shards of one landing day interleave), yet duplicates must keep the line
 that is *first in file order*, and the positivity filter applies after
-duplicate removal. So a streaming aggregate holds the first line so far of each
-duplicate key, and every micro-batch stores the keys whose first line it
-changed or touched. Readers take the first stored line of each key, and revenue
-is summed up from those lines.
+duplicate removal. So every micro-batch stores the first of its lines for each
+duplicate key. Readers take the first stored line of each key, and revenue is
+summed up from those lines. No state is held between micro-batches, so their
+cost doesn't rise with the lines that have arrived before.
 
 Stored tables are partitioned by micro-batch id and a replayed batch overwrites
 its own partitions, so a restart from the checkpoint neither loses nor
@@ -60,24 +60,24 @@ def _run(stream: DataFrame, sink_writer, checkpoint: str, name: str) -> None:
 # ---------------------------------------------------------------- clean lines
 
 
-def first_lines(raw_stream: DataFrame) -> DataFrame:
+def first_lines(raw: DataFrame) -> DataFrame:
     """The first line in file order of each duplicate key.
 
     Only lines that pass the entry and date rules compete, as in batch
-    cleaning. State holds one small row per duplicate key. The file position
-    leads the struct, so its minimum is the first line.
+    cleaning. The file position leads the struct, so its minimum is the first
+    line.
     """
-    candidates = parse_transactions(raw_stream).filter(F.col("entry_ok") & F.col("date_ok"))
-    return candidates.groupBy(*DUPLICATE_KEY).agg(F.min(F.struct(*FILE_ORDER, "transaction_id", "quantity", "batch_date")).alias("first"))
+    line = F.when(F.col("entry_ok") & F.col("date_ok"), F.struct(*FILE_ORDER, "transaction_id", "quantity", "batch_date"))
+    return parse_transactions(raw).groupBy(*DUPLICATE_KEY).agg(F.min(line).alias("first")).filter(F.col("first").isNotNull())
 
 
 def stream_clean_transactions(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
     """Clean landed lines into ``table``, restartable from ``checkpoint``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, ["batch_id"])
+        overwrite_partitions(first_lines(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, ["batch_id"])
 
-    _run(first_lines(read_landing_stream(spark, landing, files_per_trigger)), write, checkpoint, "clean_transactions")
+    _run(read_landing_stream(spark, landing, files_per_trigger), write, checkpoint, "clean_transactions")
 
 
 def read_clean_table(spark: SparkSession, table: str, with_landing_day: bool = False) -> DataFrame:
