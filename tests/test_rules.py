@@ -160,6 +160,19 @@ def test_transaction_reasons_in_rule_order(spark):
     }
 
 
+def test_only_lines_that_may_have_duplicates_are_compared(spark):
+    rows = [(i, i, 100, "2024-01-05", "1", "5.00") for i in range(200)]
+    rows += [(200, 7, 100, "2024-01-05", "2", "5.00"), (201, 7, 100, "bad", "2", "5.00"), (202, None, 100, "2024-01-05", "1", "5.00")]
+    lines = cleaning.stored_lines(b.transactions(spark, rows))
+    lone, shared = cleaning._lone_and_shared(lines, cleaning.DUPLICATE_KEY)
+    assert sorted(r.transaction_id for r in shared.collect()) == [7, 200]
+    assert lone.count() == 201
+    kept = sorted(r.transaction_id for r in cleaning.clean_transactions(lines).collect())
+    assert kept == [*range(200), 202]
+    reasons = {r.transaction_id: r.reason for r in cleaning.tag_transactions(lines).collect() if r.reason}
+    assert reasons == {200: "duplicate", 201: "invalid_date"}
+
+
 def test_customers_rules_and_rejects(spark):
     rows = [
         (1, "NA", None, "a@x.com", "2020-01-01"),

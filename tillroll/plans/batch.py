@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import integrity, quality
-from tillroll.operators.cleaning import rejected_rows
+from tillroll.operators.cleaning import rejected_rows, stored_lines
 from tillroll.operators.revenue import REVENUE_COLUMNS, customer_revenue
 from tillroll.plans.star import Star
 from tillroll.sinks.store import RunStore
@@ -93,11 +93,12 @@ def write_summary_report(summary: DataFrame, path: str, generated_at: dt.datetim
 
 def store_clean_tables(raw: RawTables, store: RunStore, run_id: str) -> None:
     """Write the clean tables of a run and, beside them, the rows that cleaning dropped."""
-    star = Star(raw)
+    lines = stored_lines(raw.transactions)
+    star = Star(RawTables(raw.customers, raw.products, lines))
     replace_table(star.customers, store.run_path(run_id, "customers"))
     replace_table(star.products, store.run_path(run_id, "products"))
     replace_table(star.transactions, store.run_path(run_id, "clean_transactions"))
-    replace_table(rejected_rows(raw.customers, raw.products, raw.transactions), store.run_path(run_id, "rejects"))
+    replace_table(rejected_rows(raw.customers, raw.products, lines), store.run_path(run_id, "rejects"))
 
 
 def run_batch(
