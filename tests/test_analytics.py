@@ -55,6 +55,11 @@ def test_top_customers_bounds(star):
         assert exact[c] >= 0.01 * n
 
 
+def test_models_read_stored_features(star):
+    # Fitting reads its input many times, and must not clean all lines each time.
+    assert all("customer-totals" in f for f in models.customer_value_features(star.valid).inputFiles())
+
+
 def test_clusters_assign_nearest_centre(star):
     out = models.customer_value_clusters(star.valid, k=4).toPandas()
     x = np.array(out["scaled_features"].tolist())
