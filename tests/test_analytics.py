@@ -58,6 +58,7 @@ def test_top_customers_bounds(star):
 def test_models_read_stored_features(star):
     # Fitting reads its input many times, and must not clean all lines each time.
     assert all("customer-totals" in f for f in models.customer_value_features(star.valid).inputFiles())
+    assert all("line-amounts" in f for f in models.amount_anomaly_scores(star.valid, star.products).inputFiles())
 
 
 def test_clusters_assign_nearest_centre(star):
