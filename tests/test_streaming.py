@@ -4,6 +4,7 @@ import datetime as dt
 
 import builders as b
 from helpers import assert_same
+from tillroll.operators import cleaning
 from tillroll.operators.cleaning import clean_customers, clean_products, clean_transactions
 from tillroll.operators.integrity import valid_transactions
 from tillroll.operators.revenue import customer_revenue
@@ -82,3 +83,14 @@ def test_new_line_that_lands_days_late_is_kept(spark, tmp_path):
     b.transactions(spark, [(DAY.day, 1, 100, "2024-01-01", "1", "5.00")], day=DAY).coalesce(1).write.mode("append").parquet(landing)
     st.stream_redelivery_dedup(spark, landing, table, ckpt)
     assert sorted(r.transaction_id for r in st.read_lines_table(spark, table).collect()) == [2, 11]
+
+
+def test_micro_batches_compare_only_lines_that_may_have_duplicates(spark, tmp_path, monkeypatch):
+    landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "clean", "ckpt"))
+    rows = [(i, i, 100, "2024-01-01", "1", "5.00") for i in range(50)] + [(50, 7, 100, "2024-01-01", "2", "5.00")]
+    b.transactions(spark, rows).coalesce(1).write.parquet(landing)
+    compared, first_per_key = [], cleaning.first_per_key
+    monkeypatch.setattr(cleaning, "first_per_key", lambda lines, *a: compared.append(lines.count()) or first_per_key(lines, *a))
+    st.stream_clean_transactions(spark, landing, table, ckpt)
+    assert sorted(r.transaction_id for r in st.read_clean_table(spark, table).collect()) == [*range(50)]
+    assert compared == [2, 0]

@@ -5,7 +5,7 @@ order (shards of one landing day interleave), yet duplicates must keep the line
 that is *first in file order*, and the positivity filter applies after
 duplicate removal. So every micro-batch stores the first of its lines for each
 duplicate key. Readers take the first stored line of each key, and revenue is
-summed up from those lines. No state is held between micro-batches, so their
+summed up from those lines. Both move only lines that may have a duplicate. No state is held between micro-batches, so their
 cost doesn't rise with the lines that have arrived before.
 
 Stored tables are partitioned by micro-batch id and a replayed batch overwrites
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_label
-from tillroll.operators.cleaning import DUPLICATE_KEY, FILE_ORDER, TRANSACTION_COLUMNS, parse_transactions
+from tillroll.operators.cleaning import FILE_ORDER, TRANSACTION_COLUMNS, clean_transactions, dedup_keep_first, stored_lines
 from tillroll.operators.integrity import valid_transactions
 from tillroll.operators.revenue import customer_revenue
 from tillroll.sinks.files import child_names
@@ -30,8 +30,8 @@ RAW_TRANSACTION_SCHEMA = (
     "amount string, batch_date date, source_file string, line_no bigint, ingested_at timestamp"
 )
 FIRST_LINE_SCHEMA = (
-    "customer_id bigint, product_id bigint, transaction_date date, amount decimal(10,2), "
-    "first struct<source_file: string, line_no: bigint, transaction_id: bigint, quantity: bigint, batch_date: date>, batch_id bigint"
+    "transaction_id bigint, customer_id bigint, product_id bigint, transaction_date date, quantity bigint, amount decimal(10,2), "
+    "batch_date date, source_file string, line_no bigint, ingested_at timestamp, batch_id bigint"
 )
 
 
@@ -60,31 +60,19 @@ def _run(stream: DataFrame, sink_writer, checkpoint: str, name: str) -> None:
 # ---------------------------------------------------------------- clean lines
 
 
-def first_lines(raw: DataFrame) -> DataFrame:
-    """The first line in file order of each duplicate key.
-
-    Only lines that pass the entry and date rules compete, as in batch
-    cleaning. The file position leads the struct, so its minimum is the first
-    line.
-    """
-    line = F.when(F.col("entry_ok") & F.col("date_ok"), F.struct(*FILE_ORDER, "transaction_id", "quantity", "batch_date"))
-    return parse_transactions(raw).groupBy(*DUPLICATE_KEY).agg(F.min(line).alias("first")).filter(F.col("first").isNotNull())
-
-
 def stream_clean_transactions(spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
     """Clean landed lines into ``table``, restartable from ``checkpoint``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(first_lines(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, ["batch_id"])
+        overwrite_partitions(dedup_keep_first(stored_lines(batch)).withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, ["batch_id"])
 
     _run(read_landing_stream(spark, landing, files_per_trigger), write, checkpoint, "clean_transactions")
 
 
 def read_clean_table(spark: SparkSession, table: str, with_landing_day: bool = False) -> DataFrame:
     """The clean lines in a table that ``stream_clean_transactions`` keeps."""
-    stored = spark.read.schema(FIRST_LINE_SCHEMA).parquet(table)
-    lines = stored.groupBy(*DUPLICATE_KEY).agg(F.min("first").alias("first")).select(*DUPLICATE_KEY, "first.*")
-    return lines.filter((F.col("quantity") > 0) & (F.col("amount") > 0)).select(*TRANSACTION_COLUMNS, *(["batch_date"] if with_landing_day else []))
+    stored = spark.read.schema(FIRST_LINE_SCHEMA).parquet(table).withColumns({"entry_ok": F.lit(True), "date_ok": F.lit(True)})
+    return clean_transactions(stored, with_landing=with_landing_day).select(*TRANSACTION_COLUMNS, *(["batch_date"] if with_landing_day else []))
 
 
 # ---------------------------------------------------------------- revenue
