@@ -259,3 +259,11 @@ def test_runs_that_fail_their_gates_publish_nothing(spark, tmp_path):
     """The first run has no sales yet; the second has, or has none either."""
     for name, later, want in (("some", [(1, 1, 100, "2024-06-30", "1", "10.00")], {1: (Decimal("10.00"), 1)}), ("none", [], {})):
         assert _revenue(runs.publish_after_gates(spark, _landing(spark, str(tmp_path / name), [], later))) == want
+
+
+def test_replay_gathers_no_customers_or_products(spark):
+    known = lambda name: spark.createDataFrame([(1, dt.date(2024, 1, 1))], f"{name} bigint, {name}_from date")
+    lines = b.transactions(spark, [(1, 1, 1, "2024-01-05", "1", "5.00"), (2, 2, 1, "2024-01-05", "1", "5.00")])
+    revenue = incremental.day_revenue(lines, known("customer_id"), known("product_id"))
+    assert [(r.customer_id, r.total_amount, r.transaction_count) for r in revenue.collect()] == [(1, Decimal("5.00"), 1)]
+    assert "Broadcast" not in revenue._jdf.queryExecution().executedPlan().toString()

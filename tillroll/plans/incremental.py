@@ -37,7 +37,6 @@ from tillroll.operators.cleaning import (
     FILE_ORDER,
     TRANSACTION_COLUMNS,
     dedup_keep_first,
-    parse_transactions,
     tag_customers,
     tag_products,
 )
@@ -234,28 +233,20 @@ def incremental_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def day_revenue(raw_tx: DataFrame, customers_from: DataFrame, products_from: DataFrame) -> DataFrame:
-    """Per (customer, landing day): total and count of that day's valid lines."""
-    parsed = parse_transactions(raw_tx)
-    candidate = F.col("entry_ok") & F.col("date_ok")
-    keys = ["batch_date", *DUPLICATE_KEY]
-    carried = [c for c in parsed.columns if c not in keys]
-    # First line per landing day and duplicate key, combined map-side.
-    firsts = (
-        parsed.groupBy(*keys)
-        .agg(F.min_by(F.struct(*carried), F.when(candidate, F.struct(*FILE_ORDER))).alias("_first"))
-        .filter(F.col("_first").isNotNull())
-        .select(*keys, "_first.*")
-    )
-    positive = F.coalesce((F.col("quantity") > 0) & (F.col("amount") > 0), F.lit(False))
-    clean = firsts.filter(positive)
-    valid = (
-        clean.join(customers_from, "customer_id")
-        .join(products_from, "product_id")
-        .filter((F.col("customer_id_from") <= F.col("batch_date")) & (F.col("product_id_from") <= F.col("batch_date")))
-    )
-    return valid.groupBy("customer_id", "batch_date").agg(
+    """Per (customer, landing day): total and count of that day's valid lines.
+
+    A customer is valid for a day or isn't, so customers are looked up once the
+    lines are summed up. Ids and days pack so well in files that a small file may
+    hold millions of them, too many to gather for each step. So the hints keep
+    both lookups distributed.
+    """
+    firsts = dedup_keep_first(raw_tx, ["batch_date", *DUPLICATE_KEY, "quantity"], per=("batch_date",))
+    sold = firsts.filter("quantity > 0 and amount > 0").join(products_from.hint("shuffle_hash"), "product_id")
+    per_day = sold.filter("product_id_from <= batch_date").groupBy("customer_id", "batch_date").agg(
         F.sum("amount").cast("decimal(20,2)").alias("total_amount"), F.count(F.lit(1)).alias("transaction_count")
     )
+    known = per_day.join(customers_from.hint("merge"), "customer_id").filter("customer_id_from <= batch_date")
+    return known.select("customer_id", "batch_date", "total_amount", "transaction_count")
 
 
 def replay(
