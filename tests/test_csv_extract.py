@@ -6,6 +6,7 @@ import os
 import pytest
 
 from tillroll.plans.runs import load_sales_files
+from tillroll.sources import csv_extract
 from tillroll.sources.csv_extract import MissingExtractError, read_extract, read_extracts
 
 
@@ -107,3 +108,9 @@ def test_columns_of_any_header_reach_the_stored_table_and_stay(spark, tmp_path):
     assert load(folder) == {1: None, 2: "gift"}
     _write(str(tmp_path / "next"), "a.csv", f"{head}\n{lines[1]}\n")
     assert load(str(tmp_path / "next")) == {2: None}
+
+
+def test_each_record_is_parsed_once(spark):
+    records = csv_extract.with_fields(spark.range(3).selectExpr("concat(id, ',b,\"c,d\"') as text"), 4)
+    assert [r.fields for r in records.collect()] == [[str(i), "b", "c,d", None] for i in range(3)]
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1

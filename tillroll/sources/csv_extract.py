@@ -129,12 +129,15 @@ def scan_files(spark: SparkSession, folder: str) -> CsvFiles:
     return CsvFiles(lines, staged(splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0))).withColumn("odd", numbers), "csv-splits"))
 
 
-def _fields(text_col: str, width: int) -> Column:
-    """The first ``width`` fields of a CSV record by position (NULL when empty or absent)."""
+def with_fields(records: DataFrame, width: int) -> DataFrame:
+    """``records`` and the first ``width`` fields of their text by position (NULL when empty or absent), as ``fields``.
+
+    The record is parsed in a column of its own. Spark would parse it again for each field taken from the expression itself.
+    """
     schema = ", ".join(f"c{i} string" for i in range(width))
     options = {"quote": '"', "escape": '"', "nullValue": _NO_NULL_MARKER, "multiLine": "true", "lineSep": "\n", "maxCharsPerColumn": "-1"}
-    parsed = F.from_csv(F.col(text_col), schema, options)
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+    parsed = records.withColumn("_parsed", F.from_csv("text", schema, options))
+    return parsed.withColumn("fields", F.array(*[F.col(f"_parsed.c{i}") for i in range(width)])).drop("_parsed")
 
 
 def _field_count(text_col: str) -> Column:
@@ -158,15 +161,15 @@ def read_extract(spark: SparkSession, table_name: str, folder: str, tokens=NULL_
         first = found.filter("line_no = 1")
     first = staged(first.withColumn("n_fields", _field_count("text")), "csv-headers")
     width = first.agg(F.max("n_fields")).first()[0] or 0
-    headers = first.select("source_file", F.slice(_fields("text", width), 1, F.col("n_fields")).alias("header"))
+    headers = with_fields(first, width).select("source_file", F.slice("fields", 1, F.col("n_fields")).alias("header"))
     # Files share a few headers, however many files there are.
     columns = [r[0] for r in headers.select(F.posexplode("header")).groupBy("col").agg(F.min("pos").alias("pos")).orderBy("pos", "col").select("col").collect()]
     data = found.filter((F.col("line_no") > 1) & (F.col("text") != "")).join(headers, "source_file")
     reason = F.when(_odd_quotes("text"), "unclosed_quote").when(_field_count("text") > F.size("header"), "extra_fields")
-    values = F.transform(F.slice(_fields("text", width), 1, F.size("header")), lambda v: F.when(~v.isin(list(tokens)), v))
+    values = F.transform(F.slice("fields", 1, F.size("header")), lambda v: F.when(~v.isin(list(tokens)), v))
     # Every record is parsed once and stored; rows and rejects are taken from there.
     parsed = staged(
-        data.withColumn("reason", reason).select(
+        with_fields(data, width).withColumn("reason", reason).select(
             F.lit(table_name).alias("table_name"), "source_file", "line_no", "reason",
             F.when(F.col("reason").isNull(), F.map_from_arrays("header", values)).alias("col_values"),
             F.when(F.col("reason").isNotNull(), F.col("text")).alias("raw_line"),
