@@ -261,6 +261,16 @@ def test_runs_that_fail_their_gates_publish_nothing(spark, tmp_path):
         assert _revenue(runs.publish_after_gates(spark, _landing(spark, str(tmp_path / name), [], later))) == want
 
 
+def test_step_moves_only_earlier_keys_that_it_may_hold(spark, monkeypatch):
+    line = lambda i, date: (i, i, 100, date, "1", "5.00")
+    earlier = incremental.load_step(b.transactions(spark, [line(i, f"2024-0{1 + i % 2}-05") for i in range(200)]), None)
+    moved, staged = {}, incremental.staged
+    monkeypatch.setattr(incremental, "staged", lambda df, label: moved.setdefault(label, staged(df, label)))
+    step = incremental.load_step(b.transactions(spark, [line(7, "2024-02-05"), line(300, "2024-02-05")], day=D2), earlier)
+    assert {r.transaction_id: r.is_first for r in step.collect()} == {7: False, 300: True}
+    assert [r.customer_id for r in moved["earlier-keys"].collect()] == [7]
+
+
 def test_replay_gathers_no_customers_or_products(spark):
     known = lambda name: spark.createDataFrame([(1, dt.date(2024, 1, 1))], f"{name} bigint, {name}_from date")
     lines = b.transactions(spark, [(1, 1, 1, "2024-01-05", "1", "5.00"), (2, 2, 1, "2024-01-05", "1", "5.00")])

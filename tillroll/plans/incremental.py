@@ -37,10 +37,15 @@ from tillroll.operators.cleaning import (
     FILE_ORDER,
     TRANSACTION_COLUMNS,
     dedup_keep_first,
+    first_per_key,
+    is_candidate,
+    _lone_and_shared,
+    stored_lines,
     tag_customers,
     tag_products,
 )
 from tillroll.operators.integrity import first_clean_day
+from tillroll.operators.keys import dated_key_hash, key_bits, may_share
 from tillroll.session import staged, work_location
 from tillroll.sinks.files import child_names
 from tillroll.sinks.tables import read_table, replace_table, upsert_by_key
@@ -131,11 +136,24 @@ def load_step(raw_step: DataFrame, earlier_keys: DataFrame | None) -> DataFrame:
     Every key with a candidate line on a day has exactly one row in that day's
     partition, so later steps find all keys seen so far there. A key has no more
     rows in a step than the step has days.
+
+    Earlier keys are tested where they are stored. Only those that may be in the
+    step are moved, and only lines that may have a duplicate are compared.
     """
+    lines = stored_lines(raw_step)
+    if earlier_keys is not None:
+        place = dated_key_hash("transaction_date", DUPLICATE_KEY)
+        in_step = key_bits(lines.filter(is_candidate()).select(place.alias("_hash")))
+        earlier_keys = staged(may_share(earlier_keys.select(*DUPLICATE_KEY), place, in_step)[1], "earlier-keys")
+    lone, shared = _lone_and_shared(lines, DUPLICATE_KEY, earlier_keys)
+    return _flagged(lone.filter(is_candidate()), F.lit(True)).unionByName(_compared(shared, earlier_keys))
+
+
+def _compared(lines: DataFrame, earlier_keys: DataFrame | None) -> DataFrame:
     in_step = F.row_number().over(Window.partitionBy(*DUPLICATE_KEY).orderBy(*FILE_ORDER))
-    firsts = dedup_keep_first(raw_step, per=("batch_date",)).withColumn("_in_step", in_step)
+    firsts = first_per_key(lines, [*TRANSACTION_COLUMNS, "batch_date", *FILE_ORDER], ["batch_date", *DUPLICATE_KEY]).withColumn("_in_step", in_step)
     if earlier_keys is not None:
-        seen = earlier_keys.select(*DUPLICATE_KEY).distinct().withColumn("_seen", F.lit(True))
+        seen = earlier_keys.distinct().withColumn("_seen", F.lit(True))
         firsts = firsts.join(seen, _null_safe_keys(firsts, seen), "left").select(
             *[firsts[c] for c in firsts.columns], F.coalesce(seen["_seen"], F.lit(False)).alias("_seen")
         )
