@@ -238,6 +238,20 @@ def test_integrity_null_and_unknown_keys(spark):
     assert loss == {"customer": (1, Decimal("6.00")), "product": (1, Decimal("8.00")), "both": (1, Decimal("7.00"))}
 
 
+def test_only_lines_whose_customer_or_product_may_be_missing_are_looked_up(spark, monkeypatch):
+    cust = cleaning.clean_customers(b.customers(spark, [(i, "A", "B", "a@x.com", "2020-01-01") for i in range(50)] * 2))
+    prod = cleaning.clean_products(b.products(spark, [(100, "P", "toys", "5.00")]))
+    rows = [(i, i, 100, "2024-01-05", "1", "5.00") for i in range(50)]
+    rows += [(50, None, 100, "2024-01-05", "1", "6.00"), (51, 99, 999, "2024-01-05", "1", "7.00"), (52, 1, None, "2024-01-05", "1", "8.00")]
+    tx = cleaning.clean_transactions(b.transactions(spark, rows))
+    looked_up, in_full = [], integrity.valid_transactions
+    monkeypatch.setattr(integrity, "valid_transactions", lambda lines, *dims: looked_up.append(lines.count()) or in_full(lines, *dims))
+    valid = integrity.valid_stored_transactions(tx, cust, prod)
+    assert sorted(r.transaction_id for r in valid.collect()) == [*range(50)]
+    assert looked_up == [3]
+    assert integrity.stored_integrity_report(tx, valid, cust, prod).collect() == integrity.integrity_report(tx, cust, prod).collect()
+
+
 def test_profile_defaults_and_rounding(spark):
     cust = cleaning.clean_customers(b.customers(spark, [(1, "A", "B", "a@x.com", "2020-01-01"), (2, "C", "D", "c@x.com", "2021-05-05")]))
     prod = cleaning.clean_products(b.products(spark, [(100, "P", "toys", "5.00")]))

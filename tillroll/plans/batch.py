@@ -29,9 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import integrity, quality
-from tillroll.operators.cleaning import rejected_rows, stored_lines
+from tillroll.operators.cleaning import clean_transactions, rejected_rows, repeated_keys, stored_lines
 from tillroll.operators.revenue import REVENUE_COLUMNS, customer_revenue
 from tillroll.plans.star import Star
+from tillroll.session import staged
 from tillroll.sinks.store import RunStore
 from tillroll.sinks.tables import export_csv, replace_table, upsert_by_key, write_text_lines
 from tillroll.sources.csv_extract import landing_tables, read_extracts
@@ -94,11 +95,12 @@ def write_summary_report(summary: DataFrame, path: str, generated_at: dt.datetim
 def store_clean_tables(raw: RawTables, store: RunStore, run_id: str) -> None:
     """Write the clean tables of a run and, beside them, the rows that cleaning dropped."""
     lines = stored_lines(raw.transactions)
-    star = Star(RawTables(raw.customers, raw.products, lines))
+    repeated = staged(repeated_keys(lines), "repeated-keys")
+    star = Star(raw)
     replace_table(star.customers, store.run_path(run_id, "customers"))
     replace_table(star.products, store.run_path(run_id, "products"))
-    replace_table(star.transactions, store.run_path(run_id, "clean_transactions"))
-    replace_table(rejected_rows(raw.customers, raw.products, lines), store.run_path(run_id, "rejects"))
+    replace_table(clean_transactions(lines, repeated=repeated), store.run_path(run_id, "clean_transactions"))
+    replace_table(rejected_rows(raw.customers, raw.products, lines, repeated=repeated), store.run_path(run_id, "rejects"))
 
 
 def run_batch(
@@ -129,7 +131,7 @@ def run_batch(
 
     store_clean_tables(raw, store, run_id)
     customers, products, clean = (store.read(run_id, t) for t in ("customers", "products", "clean_transactions"))
-    replace_table(integrity.valid_transactions(clean, customers, products), store.run_path(run_id, "transactions"))
+    replace_table(integrity.valid_stored_transactions(clean, customers, products), store.run_path(run_id, "transactions"))
     valid = store.read(run_id, "transactions")
 
     new_revenue = customer_revenue(valid)
@@ -147,7 +149,7 @@ def run_batch(
     summary = store.read(run_id, "data_summary")
     write_summary_report(summary, store.run_path(run_id, "reports/summary_report"), generated_at)
     replace_table(
-        integrity.integrity_report(clean, customers, products),
+        integrity.stored_integrity_report(clean, valid, customers, products),
         store.run_path(run_id, "integrity_report"),
     )
     gates = quality.output_quality_gates(customers, products, valid, revenue)
