@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import builders as b
 from helpers import assert_same, duck
-from tillroll.operators import cleaning, profile, quality, returns, revenue
+from tillroll.operators import cleaning, profile, quality, returns, revenue, versions
 from tillroll.operators.ranking import with_running_total
 from tillroll.operators.versions import versions_by_day
 from tillroll.plans import adhoc, adhoc_sql
@@ -70,6 +70,15 @@ def test_corrected_rows_replace_older_versions(spark, tmp_path):
     assert [tuple(r) for r in run.revenue.collect()] == [(1, D("8.00"), 1)]
 
 
+def test_only_rows_with_several_versions_are_compared(spark, monkeypatch):
+    rows = b.transactions(spark, [(i % 50, i, 100, "2024-01-09", "1", "10.00") for i in range(52)])
+    compared, latest = [], versions.latest_by_key
+    monkeypatch.setattr(versions, "latest_by_key", lambda df, *a: compared.append(df.count()) or latest(df, *a))
+    got = {r.transaction_id: r.customer_id for r in versions.latest_of_stored(rows, "transaction_id").collect()}
+    assert got == {i: i for i in range(50)} | {0: 50, 1: 51}
+    assert compared == [4]
+
+
 def test_broken_constraints_leave_the_previous_tables(spark, tmp_path):
     store = RunStore(spark, str(tmp_path))
     run_corrected_batch(spark, shop(spark, [(1, 1, 100, "2024-01-09", "1", "10.00")]), store, "r1")

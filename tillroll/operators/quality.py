@@ -168,9 +168,10 @@ def _unique_violations(df: DataFrame, table: str, key: str) -> DataFrame:
 
 
 def _fk_violations(df: DataFrame, dim: DataFrame, table: str, key: str) -> DataFrame:
-    missing = df.join(dim.select(key).filter(F.col(key).isNotNull()), key, "left_anti")
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    missing = per_key.join(dim.select(key).filter(F.col(key).isNotNull()), key, "left_anti")
     name = "fk_customer" if key == "customer_id" else "fk_product"
-    return missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
         F.lit(table).alias("table_name"), F.lit(name).alias("check_name"), "violations"
     )
 

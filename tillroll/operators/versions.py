@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.keys import key_bits, key_hash, may_share
+
 FILE_ORDER = ["source_file", "line_no"]
 
 
@@ -24,6 +26,18 @@ def latest_by_key(df: DataFrame, key: str, order: list[str] = FILE_ORDER) -> Dat
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
+def latest_of_stored(df: DataFrame, key: str, order: list[str] = FILE_ORDER) -> DataFrame:
+    """``latest_by_key`` for stored rows, which are cheap to read again.
+
+    Most keys have one row. Those rows stay where they are, and only rows that
+    may have other versions are moved to be compared.
+    """
+    versions = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    single, several = may_share(df, key_hash([key]), key_bits(versions.select(key_hash([key]).alias("_hash"))))
+    columns = [key, *(c for c in df.columns if c != key)]
+    return single.select(*columns).unionByName(latest_by_key(several, key, order))
+
+
 def merge_latest(stored: DataFrame | None, incoming: DataFrame, key: str, order: list[str] = FILE_ORDER) -> DataFrame:
     """Merge new versions into a stored latest-per-key table; later versions win."""
     both = incoming if stored is None else stored.unionByName(incoming.select(*stored.columns))

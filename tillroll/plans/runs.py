@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import quality, returns
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.operators.revenue import REVENUE_COLUMNS, customer_profile, customer_revenue
-from tillroll.operators.versions import latest_by_key
+from tillroll.operators.versions import latest_by_key, latest_of_stored
 from tillroll.plans.batch import SUMMARY_KEYS, SUMMARY_TITLE, BatchRun, run_batch, store_clean_tables
 from tillroll.plans.star import Star, star_from
 from tillroll.session import staged, work_location
@@ -110,8 +110,10 @@ def run_corrected_batch(spark: SparkSession, raw: RawTables, store: RunStore, ru
     An id counts once, in the version last in file order, whether or not that
     version is valid. ``options`` are those of ``run_batch``.
     """
-    keys = {"customers": "customer_id", "products": "product_id", "transactions": "transaction_id"}
-    latest = RawTables(**{name: staged(latest_by_key(getattr(raw, name), key), f"latest-{name}") for name, key in keys.items()})
+    customers = staged(latest_by_key(raw.customers, "customer_id"), "latest-customers")
+    products = staged(latest_by_key(raw.products, "product_id"), "latest-products")
+    # The batch job stores the sales lines itself before it reads them several times.
+    latest = RawTables(customers, products, latest_of_stored(raw.transactions, "transaction_id"))
     return run_batch(spark, latest, store, run_id, mode="replace", with_constraints=True, **options)
 
 
