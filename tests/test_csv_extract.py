@@ -7,7 +7,7 @@ import pytest
 
 from tillroll.plans.runs import load_sales_files
 from tillroll.sources import csv_extract
-from tillroll.sources.csv_extract import MissingExtractError, read_extract, read_extracts
+from tillroll.sources.csv_extract import MissingExtractError, read_extract, read_extracts, with_fields
 
 
 def _write(folder, name, text):
@@ -114,3 +114,10 @@ def test_each_record_is_parsed_once(spark):
     records = csv_extract.with_fields(spark.range(3).selectExpr("concat(id, ',b,\"c,d\"') as text"), 4)
     assert [r.fields for r in records.collect()] == [[str(i), "b", "c,d", None] for i in range(3)]
     assert records._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+
+
+def test_records_with_and_without_quotes_give_the_same_fields(spark):
+    plain = ["1,a b, c ", "2,,NA", "3", "4,x,y,too many", ",\\,#"]
+    quoted = [",".join(f'"{field}"' if field else field for field in text.split(",")) for text in plain]
+    fields = [[r.fields for r in with_fields(spark.createDataFrame([(t,) for t in texts], "text string"), 3, ["NA"]).collect()] for texts in (plain, quoted)]
+    assert fields[0] == fields[1] == [["1", "a b", " c "], ["2", None, None], ["3", None, None], ["4", "x", "y"], [None, "\\", "#"]]

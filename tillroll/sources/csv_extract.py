@@ -129,20 +129,25 @@ def scan_files(spark: SparkSession, folder: str) -> CsvFiles:
     return CsvFiles(lines, staged(splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0))).withColumn("odd", numbers), "csv-splits"))
 
 
-def with_fields(records: DataFrame, width: int) -> DataFrame:
-    """``records`` and the first ``width`` fields of their text by position (NULL when empty or absent), as ``fields``.
+def with_fields(records: DataFrame, width: int, tokens=()) -> DataFrame:
+    """``records`` and the first ``width`` fields of their text by position (NULL when empty, absent or one of ``tokens``), as ``fields``.
 
     The record is parsed in a column of its own. Spark would parse it again for each field taken from the expression itself.
+    Only a record with quotes needs the CSV parser. Any other is split at its commas, which is several times faster.
     """
     schema = ", ".join(f"c{i} string" for i in range(width))
     options = {"quote": '"', "escape": '"', "nullValue": _NO_NULL_MARKER, "multiLine": "true", "lineSep": "\n", "maxCharsPerColumn": "-1"}
-    parsed = records.withColumn("_parsed", F.from_csv("text", schema, options))
-    return parsed.withColumn("fields", F.array(*[F.col(f"_parsed.c{i}") for i in range(width)])).drop("_parsed")
+    has_quote = F.col("text").contains('"')
+    parsed = records.withColumns({"_parsed": F.when(has_quote, F.from_csv("text", schema, options)), "_split": F.when(~has_quote, F.split("text", ","))})
+    named = parsed.withColumns({f"_c{i}": F.coalesce(F.col(f"_parsed.c{i}"), F.get("_split", F.lit(i))) for i in range(width)})
+    values = (F.when(~F.col(f"_c{i}").isin("", *tokens), F.col(f"_c{i}")) for i in range(width))
+    return named.select(*records.columns, F.array(*values).alias("fields"))
 
 
 def _field_count(text_col: str) -> Column:
     """Number of fields: delimiters outside quoted sections, plus one. A doubled quote ends one section and starts the next."""
-    unquoted = F.regexp_replace(F.col(text_col), r'"[^"]*"', "")
+    text = F.col(text_col)
+    unquoted = F.when(text.contains('"'), F.regexp_replace(text, r'"[^"]*"', "")).otherwise(text)
     return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
 
 
@@ -166,12 +171,11 @@ def read_extract(spark: SparkSession, table_name: str, folder: str, tokens=NULL_
     columns = [r[0] for r in headers.select(F.posexplode("header")).groupBy("col").agg(F.min("pos").alias("pos")).orderBy("pos", "col").select("col").collect()]
     data = found.filter((F.col("line_no") > 1) & (F.col("text") != "")).join(headers, "source_file")
     reason = F.when(_odd_quotes("text"), "unclosed_quote").when(_field_count("text") > F.size("header"), "extra_fields")
-    values = F.transform(F.slice("fields", 1, F.size("header")), lambda v: F.when(~v.isin(list(tokens)), v))
     # Every record is parsed once and stored; rows and rejects are taken from there.
     parsed = staged(
-        with_fields(data, width).withColumn("reason", reason).select(
+        with_fields(data, width, tokens).withColumn("reason", reason).select(
             F.lit(table_name).alias("table_name"), "source_file", "line_no", "reason",
-            F.when(F.col("reason").isNull(), F.map_from_arrays("header", values)).alias("col_values"),
+            F.when(F.col("reason").isNull(), F.map_from_arrays("header", F.slice("fields", 1, F.size("header")))).alias("col_values"),
             F.when(F.col("reason").isNotNull(), F.col("text")).alias("raw_line"),
         ),
         "csv-rows",
