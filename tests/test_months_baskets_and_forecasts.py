@@ -51,6 +51,15 @@ def test_lines_wait_for_their_customer_and_product(spark, shop, tmp_path, monkey
     assert (star.customers().count(), star.products().count()) == (3, 2)
 
 
+def test_lines_with_keys_of_earlier_months_are_left_out(spark):
+    sale = "transaction_id bigint, customer_id bigint, product_id bigint, transaction_date date, amount decimal(10,2)"
+    lines = lambda rows: spark.createDataFrame([(i, c, 100, dt.date(2024, 1, 5), a) for i, c, a in rows], sale)
+    firsts = lines([(1, 1, None), (2, 2, None), (3, None, None), (4, 4, None)])
+    seen = lines([(8, 2, None), (8, 2, None), (9, None, None), (10, 50, None)])
+    assert sorted(r.transaction_id for r in monthly._without_seen(firsts, seen).collect()) == [1, 4]
+    assert monthly._without_seen(firsts, seen.limit(0)).count() == 4
+
+
 def test_a_month_that_lands_late_is_loaded_in_its_place(spark, shop, tmp_path):
     root = str(tmp_path / "star")
     since_february = RawTables(*(df.filter(F.col("batch_date") >= FEB) for df in (shop.customers, shop.products, shop.transactions)))

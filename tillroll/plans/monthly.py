@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from tillroll.functions import month_label
 from tillroll.functions.money import MONEY
 from tillroll.operators.cleaning import CUSTOMER_COLUMNS, DUPLICATE_KEY, PRODUCT_COLUMNS, TRANSACTION_COLUMNS, clean_customers, clean_products, dedup_keep_first
+from tillroll.operators.keys import dated_key_hash, key_bits, key_hash, may_share
 from tillroll.plans.incremental import DayLog, new_attempt
-from tillroll.session import work_location
+from tillroll.session import staged, work_location
 from tillroll.sources.raw import BatchWindow, RawTables, read_raw_tables
 
 _LINE = "transaction_id bigint, customer_id bigint, product_id bigint, transaction_date date, quantity bigint, amount decimal(10,2)"
@@ -96,6 +97,19 @@ def load_months(spark: SparkSession, raw: RawTables, root: str, stop_after: int
     return star
 
 
+def _without_seen(firsts: DataFrame, seen: DataFrame) -> DataFrame:
+    """The stored lines whose duplicate key isn't among ``seen``, those of earlier months.
+
+    Earlier keys are tested where they are stored, and only those that this
+    month may hold are moved. Then only lines that may have one of them are compared.
+    """
+    place = dated_key_hash("transaction_date", DUPLICATE_KEY)
+    this_month = key_bits(firsts.select(place.alias("_hash")))
+    seen = staged(may_share(seen.select(*DUPLICATE_KEY), place, this_month)[1], "seen-keys")
+    fresh, compared = may_share(firsts, key_hash(DUPLICATE_KEY), key_bits(seen.select(key_hash(DUPLICATE_KEY).alias("_hash"))))
+    return fresh.unionByName(compared.join(seen, [compared[k].eqNullSafe(seen[k]) for k in DUPLICATE_KEY], "left_anti"))
+
+
 def _load_month(star: MonthlyStar, landed: RawTables, earlier: list[str], attempt: str) -> None:
     star.write(clean_customers(landed.customers).select(*CUSTOMER_COLUMNS), "customers", attempt)
     star.write(clean_products(landed.products).select(*PRODUCT_COLUMNS), "products", attempt)
@@ -105,7 +119,7 @@ def _load_month(star: MonthlyStar, landed: RawTables, earlier: list[str], attemp
     # Duplicates share their sale date, so only files of these sale months can hold earlier ones.
     sale_months = [r["sale_month"] for r in firsts.select("sale_month").distinct().collect()]
     seen = star.rows("first_lines", earlier).filter(F.col("sale_month").isin(sale_months))
-    new = firsts.join(seen, [firsts[k].eqNullSafe(seen[k]) for k in DUPLICATE_KEY], "left_anti").filter("quantity > 0 and amount > 0")
+    new = _without_seen(firsts, seen).filter("quantity > 0 and amount > 0")
 
     waiting = star.rows("lines", earlier[-1:]).filter("not loaded")
     lines = new.select(*TRANSACTION_COLUMNS, F.lit(False).alias("waited")).union(waiting.select(*TRANSACTION_COLUMNS, F.lit(True)))
