@@ -17,6 +17,9 @@ from tillroll.functions import (
     whole_number,
 )
 from tillroll.operators import cleaning, integrity, quality, revenue
+from tillroll.plans.batch import store_clean_tables
+from tillroll.sinks.store import RunStore
+from tillroll.sources.raw import RawTables
 
 
 def _one_col(spark, values, expr):
@@ -173,6 +176,19 @@ def test_only_lines_that_may_have_duplicates_are_compared(spark):
     assert reasons == {200: "duplicate", 201: "invalid_date"}
 
 
+def test_only_doubtful_lines_are_stored_apart_from_the_clean_tables(spark, tmp_path, monkeypatch):
+    rows = [(i, i, 100, "2024-01-05", "1", "5.00") for i in range(50)]
+    rows += [(50, 7, 100, "2024-01-05", "2", "5.00"), (51, 60, 100, "bad", "2", "5.00"), (52, 61, 100, "2024-01-05", "0", "5.00")]
+    raw = RawTables(b.customers(spark, []), b.products(spark, []), b.transactions(spark, rows))
+    stored, staged = [], cleaning.staged
+    monkeypatch.setattr(cleaning, "staged", lambda df, label: stored.append(staged(df, label)) or stored[-1])
+    store = RunStore(spark, str(tmp_path))
+    store_clean_tables(raw, store, "r1")
+    assert [sorted(r.transaction_id for r in df.collect()) for df in stored if "transaction_id" in df.columns] == [[7, 50, 51, 52]]
+    assert sorted(r.transaction_id for r in store.read("r1", "clean_transactions").collect()) == [*range(50)]
+    assert {r.record_id: r.reason for r in store.read("r1", "rejects").collect()} == {50: "duplicate", 51: "invalid_date", 52: "non_positive_measure"}
+
+
 def test_customers_rules_and_rejects(spark):
     rows = [
         (1, "NA", None, "a@x.com", "2020-01-01"),

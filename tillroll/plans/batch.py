@@ -23,16 +23,15 @@ outputs may be current.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import integrity, quality
-from tillroll.operators.cleaning import clean_transactions, rejected_rows, repeated_keys, stored_lines
+from tillroll.operators.cleaning import clean_transactions, parse_transactions, rejected_rows, sorted_out, stored_lines
 from tillroll.operators.revenue import REVENUE_COLUMNS, customer_revenue
 from tillroll.plans.star import Star
-from tillroll.session import staged
 from tillroll.sinks.store import RunStore
 from tillroll.sinks.tables import export_csv, replace_table, upsert_by_key, write_text_lines
 from tillroll.sources.csv_extract import landing_tables, read_extracts
@@ -93,14 +92,17 @@ def write_summary_report(summary: DataFrame, path: str, generated_at: dt.datetim
 
 
 def store_clean_tables(raw: RawTables, store: RunStore, run_id: str) -> None:
-    """Write the clean tables of a run and, beside them, the rows that cleaning dropped."""
-    lines = stored_lines(raw.transactions)
-    repeated = staged(repeated_keys(lines), "repeated-keys")
+    """Write the clean tables of a run and, beside them, the rows that cleaning dropped.
+
+    The sales lines are read several times, so they should come straight from stored ones.
+    """
+    lines = parse_transactions(raw.transactions)
+    valid, invalid, shared = sorted_out(lines)
     star = Star(raw)
     replace_table(star.customers, store.run_path(run_id, "customers"))
     replace_table(star.products, store.run_path(run_id, "products"))
-    replace_table(clean_transactions(lines, repeated=repeated), store.run_path(run_id, "clean_transactions"))
-    replace_table(rejected_rows(raw.customers, raw.products, lines, repeated=repeated), store.run_path(run_id, "rejects"))
+    replace_table(clean_transactions(lines, parts=(valid, shared)), store.run_path(run_id, "clean_transactions"))
+    replace_table(rejected_rows(raw.customers, raw.products, lines, parts=(valid, invalid, shared)), store.run_path(run_id, "rejects"))
 
 
 def run_batch(
@@ -131,7 +133,8 @@ def run_batch(
 
     store_clean_tables(raw, store, run_id)
     customers, products, clean = (store.read(run_id, t) for t in ("customers", "products", "clean_transactions"))
-    replace_table(integrity.valid_stored_transactions(clean, customers, products), store.run_path(run_id, "transactions"))
+    orphans = integrity.stored_orphan_keys(clean, customers, products)
+    replace_table(integrity.valid_stored_transactions(clean, customers, products, orphans), store.run_path(run_id, "transactions"))
     valid = store.read(run_id, "transactions")
 
     new_revenue = customer_revenue(valid)
@@ -149,7 +152,7 @@ def run_batch(
     summary = store.read(run_id, "data_summary")
     write_summary_report(summary, store.run_path(run_id, "reports/summary_report"), generated_at)
     replace_table(
-        integrity.stored_integrity_report(clean, valid, customers, products),
+        integrity.stored_integrity_report(clean, valid, customers, products, orphans),
         store.run_path(run_id, "integrity_report"),
     )
     gates = quality.output_quality_gates(customers, products, valid, revenue)
@@ -179,4 +182,6 @@ def run_csv_batch(spark: SparkSession, folders: dict[str, str], store: RunStore,
     extracts = read_extracts(spark, folders)
     if not store.is_published(run_id):
         replace_table(extracts.rejects, store.run_path(run_id, "csv_rejects"))
-    return run_batch(spark, landing_tables(extracts, landed_at), store, run_id, **options)
+    raw = landing_tables(extracts, landed_at)
+    # Fields are looked up by name in every record, which takes longer than to store the lines.
+    return run_batch(spark, replace(raw, transactions=stored_lines(raw.transactions)), store, run_id, **options)

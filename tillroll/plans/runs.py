@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import quality, returns
-from tillroll.operators.cleaning import clean_transactions
+from tillroll.operators.cleaning import clean_transactions, stored_lines
 from tillroll.operators.revenue import REVENUE_COLUMNS, customer_profile, customer_revenue
 from tillroll.operators.versions import latest_by_key, latest_of_stored
 from tillroll.plans.batch import SUMMARY_KEYS, SUMMARY_TITLE, BatchRun, run_batch, store_clean_tables
@@ -112,8 +112,8 @@ def run_corrected_batch(spark: SparkSession, raw: RawTables, store: RunStore, ru
     """
     customers = staged(latest_by_key(raw.customers, "customer_id"), "latest-customers")
     products = staged(latest_by_key(raw.products, "product_id"), "latest-products")
-    # The batch job stores the sales lines itself before it reads them several times.
-    latest = RawTables(customers, products, latest_of_stored(raw.transactions, "transaction_id"))
+    lines = stored_lines(latest_of_stored(raw.transactions, "transaction_id"))
+    latest = RawTables(customers, products, lines)
     return run_batch(spark, latest, store, run_id, mode="replace", with_constraints=True, **options)
 
 
