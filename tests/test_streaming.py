@@ -65,6 +65,16 @@ def test_clean_stream_holds_no_state_between_batches(spark, tmp_path):
     assert not (tmp_path / "ckpt" / "state").exists()
 
 
+def test_clean_stream_stores_each_line_once(spark, tmp_path, monkeypatch):
+    landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "clean", "ckpt"))
+    b.transactions(spark, [(1, 1, 100, "2024-01-01", "1", "5.00")]).write.parquet(landing)
+    stored = []
+    monkeypatch.setattr(cleaning, "staged", lambda df, label: stored.append(label) or df)
+    st.stream_clean_transactions(spark, landing, table, ckpt)
+    assert st.read_clean_table(spark, table).count() == 1
+    assert stored == []
+
+
 def test_redelivered_lines_dropped(spark, tmp_path):
     landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "lines", "ckpt"))
     late_shard, early_shard = _files(spark)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_label
-from tillroll.operators.cleaning import FILE_ORDER, TRANSACTION_COLUMNS, clean_transactions, dedup_keep_first, stored_lines
+from tillroll.operators.cleaning import FILE_ORDER, TRANSACTION_COLUMNS, clean_transactions, dedup_keep_first, parse_transactions, parsed_once
 from tillroll.operators.integrity import valid_transactions
 from tillroll.operators.revenue import customer_revenue
 from tillroll.sinks.files import child_names
@@ -64,7 +64,7 @@ def stream_clean_transactions(spark: SparkSession, landing: str, table: str, che
     """Clean landed lines into ``table``, restartable from ``checkpoint``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_partitions(dedup_keep_first(stored_lines(batch)).withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, ["batch_id"])
+        overwrite_partitions(dedup_keep_first(parsed_once(parse_transactions(batch))).withColumn("batch_id", F.lit(batch_id).cast("bigint")), table, ["batch_id"])
 
     _run(read_landing_stream(spark, landing, files_per_trigger), write, checkpoint, "clean_transactions")
 
