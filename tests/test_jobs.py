@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import builders as b
 from helpers import assert_same
-from tillroll.operators import quality
+from tillroll.operators import cleaning, quality
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.plans import daily, incremental, runs
 from tillroll.plans.batch import run_batch, run_csv_batch
@@ -104,6 +104,14 @@ def test_snapshot_same_date_overwrites(spark, two_days, tmp_path):
     assert snap.count() == 2 and snap.select("snapshot_date").distinct().count() == 1
 
 
+def test_load_step_stores_no_ingestion_times(spark, monkeypatch):
+    stored, staged = [], cleaning.staged
+    monkeypatch.setattr(cleaning, "staged", lambda df, label: stored.append(staged(df, label)) or stored[-1])
+    firsts = incremental.load_step(b.transactions(spark, [(1, 1, 100, "2024-01-01", "1", "5.00")]), None)
+    assert [(r.transaction_id, r.kept) for r in firsts.collect()] == [(1, True)]
+    assert [r.ingested_at for df in stored for r in df.collect()] == [None]
+
+
 def test_incremental_load_resumes_and_equals_batch_cleaning(spark, tmp_path):
     rows1 = [(1, 1, 100, "2024-05-30", "0", "10.00"), (2, 2, 100, "2024-05-30", "1", "20.00")]
     rows2 = [(3, 1, 100, "2024-05-30", "2", "10.00"), (4, 2, 100, "2024-06-30", "1", "7.00"), (5, 2, 100, "2024-06-30", "1", "7.00")]

@@ -46,7 +46,7 @@ from tillroll.operators.cleaning import (
 )
 from tillroll.operators.integrity import first_clean_day
 from tillroll.operators.keys import dated_key_hash, key_bits, may_share
-from tillroll.session import staged, work_location
+from tillroll.session import COMPRESSION, staged, work_location
 from tillroll.sinks.files import child_names
 from tillroll.sinks.tables import read_table, replace_table, upsert_by_key
 from tillroll.sources.raw import BatchWindow, read_raw
@@ -140,7 +140,8 @@ def load_step(raw_step: DataFrame, earlier_keys: DataFrame | None) -> DataFrame:
     Earlier keys are tested where they are stored. Only those that may be in the
     step are moved, and only lines that may have a duplicate are compared.
     """
-    lines = stored_lines(raw_step)
+    # No step asks when a line was ingested. These times pack badly, a fifth of what is stored.
+    lines = stored_lines(raw_step.withColumn("ingested_at", F.lit(None).cast("timestamp")))
     if earlier_keys is not None:
         place = dated_key_hash("transaction_date", DUPLICATE_KEY)
         in_step = key_bits(lines.filter(is_candidate()).select(place.alias("_hash")))
@@ -184,7 +185,7 @@ def incremental_load(
             earlier = earlier.filter(F.col("batch_date") < F.lit(days[0]))
         attempt = new_attempt()
         firsts = load_step(BatchWindow.between(days[0], days[-1]).apply(raw), earlier)
-        firsts.write.partitionBy("batch_date").parquet(f"{root}/step_firsts/attempt={attempt}")
+        _store_firsts(firsts, root, attempt)
         log.record(days, attempt)
     return read_clean_load(spark, root)
 
@@ -222,11 +223,15 @@ def rerun_days(spark: SparkSession, delivered: DataFrame, days: list[dt.date], r
     same = stored.filter(written).join(changed, _null_safe_keys(stored, changed), "left_anti").select(*identity, "is_first", "kept")
     attempt = new_attempt()
     result = same.unionByName(_flagged(decided.filter(written), F.col("_wins")))
-    result.write.partitionBy("batch_date").parquet(f"{root}/step_firsts/attempt={attempt}")
+    _store_firsts(result, root, attempt)
     log.record([*days, *affected], attempt, confirm_later=True)
     return read_clean_load(spark, root)
 
 
+def _store_firsts(firsts: DataFrame, root: str, attempt: str) -> None:
+    firsts.write.option("compression", COMPRESSION).partitionBy("batch_date").parquet(f"{root}/step_firsts/attempt={attempt}")
+
+
 def _current_firsts(spark: SparkSession, root: str, log: DayLog) -> DataFrame | None:
     """The first lines of every done day, from the attempts that the log names."""
     current = log.current()
